@@ -1,0 +1,190 @@
+"""Rendering: section tables, report digests and the outbox.
+
+Sections are rendered as HTML in parts of at most ``PART_ROWS`` rows, so no
+single value (and no single group) grows with the data; a digest carries the
+ordered section titles with their sizes, and the outbox pairs each digest
+with its active recipients.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pestwatch import config
+from pestwatch.functions import columns as C
+from pestwatch.operators import sections, watchlists
+from pestwatch.operators.versions import latest_where
+from pestwatch.plans import comment_report as CR
+from pestwatch.plans import reports as R
+from pestwatch.session import job_dir
+from pestwatch.sources import stored
+from pestwatch.sources.tables import read_table
+
+PART_ROWS = 500
+
+
+def escape_html(text: Column) -> Column:
+    """HTML-escape a string column (&, <, >, double and single quotes)."""
+    out = F.replace(text, F.lit("&"), F.lit("&amp;"))
+    for raw, entity in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
+        out = F.replace(out, F.lit(raw), F.lit(entity))
+    return out
+
+
+def cell(value: Column, link: bool = False) -> Column:
+    text = escape_html(F.coalesce(value.cast("string"), F.lit("")))
+    if link:
+        text = F.when(
+            value.isNull() | (value == ""), text
+        ).otherwise(F.concat(F.lit('<a href="'), text, F.lit('" target="_blank">'), text, F.lit("</a>")))
+    return F.concat(F.lit("<td>"), text, F.lit("</td>"))
+
+
+def shorten_links_html(html: Column) -> Column:
+    """Rewrite every link so that its text is ' URL ' and it no longer opens a new window."""
+    return F.regexp_replace(html, r'(?s)(<a\b[^>]*?)\s*target="_blank"([^>]*)>.*?</a>', "$1$2> URL </a>")
+
+
+US_COLUMNS = (
+    ("Quality Grade", "quality_grade", False),
+    ("Common Name", "name", False),
+    ("Scientific Name", "name_alt", False),
+    ("City", "city", False),
+    ("Province", "province", False),
+    ("Observation URL", "uri", True),
+    ("Image URLs", "first_image", True),
+    ("Posted On", "posted_at", False),
+    ("Observed On", "observed_at", False),
+    ("User", "username", False),
+    ("Taxon Group", "taxon_group", False),
+    ("Observation ID", "id", False),
+)
+
+
+def render_sections(rows: DataFrame, columns=US_COLUMNS, part_rows: int = PART_ROWS) -> DataFrame:
+    """One HTML table per (report_date, leg, section, part) from numbered report rows.
+
+    Rows are grouped into parts of ``part_rows`` by their row number; within a
+    part they are ordered by row number, so the rendering is deterministic.
+    """
+    header = "<tr><th></th>" + "".join(f"<th>{title}</th>" for title, _, _ in columns) + "</tr>"
+    row_html = F.concat(
+        F.lit("<tr><th>"), F.col("row_no").cast("string"), F.lit("</th>"),
+        *[cell(F.col(name), link) for _, name, link in columns],
+        F.lit("</tr>"),
+    )
+    parts = rows.select(
+        "report_date", "leg", "section_no", "title", F.floor(F.col("row_no") / part_rows).cast("int").alias("part_no"),
+        F.struct("row_no", row_html.alias("html")).alias("r"),
+    )
+    grouped = parts.groupBy("report_date", "leg", "section_no", "title", "part_no").agg(
+        F.array_sort(F.collect_list("r")).alias("rs"), F.count(F.lit(1)).alias("n_rows")
+    )
+    table = F.concat(
+        F.lit('<table border="1" class="dataframe"><thead>' + header + "</thead><tbody>"),
+        F.array_join(F.transform("rs", lambda r: r["html"]), ""),
+        F.lit("</tbody></table>"),
+    )
+    return grouped.select("report_date", "leg", "section_no", "title", "part_no", "n_rows", table.alias("html"))
+
+
+def us_section_rows(spark: SparkSession, base: str, day) -> DataFrame:
+    rows = R.us_leg_rows(spark, base, day, day).withColumn("leg", F.lit("US")).withColumn("verdict", F.lit(None).cast("string"))
+    out = R.report_columns(rows)
+    return out.withColumn("title", F.concat(F.lit("US iconic_taxa: "), F.col("section")))
+
+
+def section_tables(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF, part_rows: int = PART_ROWS) -> DataFrame:
+    """Titled HTML tables of the US sections for the day before ``as_of``; only non-empty sections appear."""
+    day = C.as_date(as_of) - dt.timedelta(days=1)
+    return render_sections(us_section_rows(spark, base, day), part_rows=part_rows)
+
+
+def shorten_links(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """The section tables with every link shortened to ' URL ' and no new-window target."""
+    tables = section_tables(spark, base, as_of)
+    return tables.select("report_date", "section_no", "part_no", shorten_links_html(F.col("html")).alias("html"))
+
+
+def observations_digest_rows(spark: SparkSession, base: str, day) -> DataFrame:
+    """US-listed rows posted on ``day`` in the US box, with their section."""
+    ids = F.broadcast(
+        watchlists.listed_ids(read_table(spark, base, "species_roles"), config.LIST_US_WATCHLIST).withColumnRenamed("taxon_id", "_t")
+    )
+
+    def keep(df: DataFrame) -> DataFrame:
+        return df.filter(C.posted_on(day) & C.in_box(config.US_BOX)).join(ids, F.col("taxon.id") == F.col("_t"), "left_semi")
+
+    rows = latest_where(read_table(spark, base, "observations"), keep)
+    group = F.col("taxon.iconic_taxon_name")
+    return rows.select("id", sections.section_no(group).alias("section_no"), sections.section_name(group).alias("section"))
+
+
+def digest_body(titles: Column, counts: Column, empty_message: str) -> Column:
+    items = F.transform(
+        F.arrays_zip(titles.alias("t"), counts.alias("n")),
+        lambda z: F.concat(F.lit("<p><b>"), escape_html(z["t"]), F.lit("</b>: "), z["n"].cast("string"), F.lit(" rows</p>")),
+    )
+    body = F.when(F.size(titles) == 0, F.lit(f"<p>{empty_message}</p>")).otherwise(F.array_join(items, ""))
+    return shorten_links_html(F.concat(F.lit("<html><body>"), body, F.lit("</body></html>")))
+
+
+def report_digest(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Two rows: the observations digest for as_of-1 and the comments digest for the seven days before."""
+    day = C.as_date(as_of) - dt.timedelta(days=1)
+    obs_rows = observations_digest_rows(spark, base, day)
+    per_section = obs_rows.groupBy("section_no", "section").agg(F.count_distinct("id").alias("n"))
+    obs = per_section.agg(
+        F.array_sort(F.collect_list(F.struct("section_no", "section", "n"))).alias("s"),
+    ).select(
+        F.lit("observations").alias("report"),
+        F.lit(day).alias("period_start"),
+        F.lit(day).alias("period_end"),
+        F.transform("s", lambda x: F.concat(F.lit("US iconic_taxa: "), x["section"])).alias("section_titles"),
+        F.transform("s", lambda x: x["n"]).alias("section_sizes"),
+    )
+    n_obs = obs_rows.select(F.count_distinct("id")).scalar()
+    obs = obs.withColumn("n_rows", F.coalesce(n_obs, F.lit(0)).cast("long"))
+    first, last = CR.window_days(as_of)
+    n_comments = CR.stored_comment_report(spark, base, as_of).select(F.count(F.lit(1))).scalar()
+    com = spark.range(1).select(
+        F.lit("comments").alias("report"), F.lit(first).alias("period_start"), F.lit(last).alias("period_end"),
+        F.when(n_comments > 0, F.array(F.lit(config.COMMENTS_SECTION_TITLE))).otherwise(F.array().cast("array<string>")).alias("section_titles"),
+        F.when(n_comments > 0, F.array(n_comments)).otherwise(F.array().cast("array<bigint>")).alias("section_sizes"),
+        n_comments.cast("long").alias("n_rows"),
+    )
+    both = obs.unionByName(com)
+    status = F.when(F.col("n_rows") > 0, F.lit("ok")).otherwise(F.lit("empty"))
+    subject = F.when(
+        F.col("report") == "observations",
+        F.concat(F.lit("Observations of Invasive Species Submitted on "), F.col("period_end").cast("string")),
+    ).otherwise(
+        F.concat(
+            F.when(F.col("n_rows") > 0, F.lit("Flagged Comments from ")).otherwise(F.lit("No Flagged Comments from ")),
+            F.col("period_start").cast("string"), F.lit(" to "), F.col("period_end").cast("string"),
+        )
+    )
+    body = F.when(
+        F.col("report") == "observations", digest_body(F.col("section_titles"), F.col("section_sizes"), config.OBSERVATIONS_EMPTY_MESSAGE)
+    ).otherwise(digest_body(F.col("section_titles"), F.col("section_sizes"), config.COMMENTS_EMPTY_MESSAGE))
+    return both.select(
+        "report", "period_start", "period_end", status.alias("status"), "n_rows", "section_titles",
+        subject.alias("subject"), body.alias("body"),
+    )
+
+
+def outbox_messages(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """One message per active recipient address and report; the messages are written as a table."""
+    recipients = read_table(spark, base, "recipients").filter(F.col("active") & F.col("email").isNotNull())
+    addresses = recipients.select("report", F.lower(F.trim(F.col("email"))).alias("email")).distinct()
+    digest = report_digest(spark, base, as_of)
+    messages = addresses.join(digest, "report").select(
+        "report", "email", "period_end", F.lit(config.SENDER).alias("sender"), "subject", "body"
+    )
+    path = f"{job_dir(spark, 'outbox', base=base)}/messages"
+    stored.overwrite_partitions(messages, path, ["period_end"])
+    out = spark.read.option("basePath", path).parquet(f"{path}/period_end={C.as_date(as_of) - dt.timedelta(days=1)}")
+    return out.select("report", "email", F.col("period_end").cast("date"), "subject", "body")
