@@ -1,0 +1,96 @@
+"""A keyed parquet table that keeps one row per key and merges batches into it.
+
+The table is partitioned by a hash bucket of its key, so a key never moves
+between partitions and a merge rewrites only the buckets its batch touches
+(dynamic partition overwrite). New bucket contents are written as a reliable
+checkpoint first, which cuts their lineage from the files being replaced and
+makes a retried merge read a stable input. Merging is idempotent: a batch
+merged twice leaves the same table, so a stream that replays a batch after a
+failure neither loses nor doubles anything.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pestwatch.sources.stored import overwrite_partitions, try_read
+
+BUCKET = "_bucket"
+
+
+class KeyedStore:
+    """One row per ``keys``; on conflict the row with the larger ``order`` wins (smaller with ``keep='min'``).
+
+    ``replace_on`` names the columns compared against the stored row; by
+    default it is ``order``. A batch row replaces the stored one when it is
+    not worse on ``replace_on``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        buckets: int = 64,
+        keep: str = "max",
+        replace_on: Sequence[str] | None = None,
+    ):
+        if keep not in ("max", "min"):
+            raise ValueError("keep is 'max' or 'min'")
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.order = list(order)
+        self.buckets = buckets
+        self.keep = keep
+        self.replace_on = list(replace_on) if replace_on is not None else list(order)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame | None:
+        """The stored rows (without the bucket column), or None before the first write."""
+        df = try_read(self.spark, self.path)
+        return None if df is None else df.drop(BUCKET)
+
+    def best_per_key(self, batch: DataFrame) -> DataFrame:
+        """The winning row of each key inside one batch."""
+        direction = [F.col(c).desc() if self.keep == "max" else F.col(c).asc() for c in self.order]
+        w = Window.partitionBy(*self.keys).orderBy(*direction)
+        return batch.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the whole table by the best row per key of ``rows``."""
+        best = self.best_per_key(rows).withColumn(BUCKET, self.bucket())
+        best.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Merge a batch; returns (keys..., action) for keys whose row was inserted or updated."""
+        best = self.best_per_key(batch).withColumn(BUCKET, self.bucket())
+        existing = try_read(self.spark, self.path)
+        if existing is None:
+            winners = best.withColumn("_action", F.lit("inserted"))
+            stored_rows = None
+        else:
+            existing = existing.select(*best.columns)
+            old = existing.select(*self.keys, F.struct(*self.replace_on).alias("_old"))
+            new_key = F.struct(*[F.col(c) for c in self.replace_on])
+            not_worse = new_key >= F.col("_old") if self.keep == "max" else new_key <= F.col("_old")
+            joined = best.join(old, self.keys, "left")
+            winners = joined.filter(F.col("_old").isNull() | not_worse).withColumn(
+                "_action", F.when(F.col("_old").isNull(), F.lit("inserted")).otherwise(F.lit("updated"))
+            ).drop("_old")
+            stored_rows = existing
+        winners = winners.checkpoint()
+        touched = winners.select(BUCKET).distinct()
+        fresh = winners.drop("_action")
+        if stored_rows is not None:
+            kept = stored_rows.join(F.broadcast(touched), BUCKET, "left_semi").join(fresh.select(*self.keys), self.keys, "left_anti")
+            fresh = kept.unionByName(fresh)
+        new_buckets = fresh.checkpoint()
+        overwrite_partitions(new_buckets, self.path, [BUCKET])
+        return winners.select(*self.keys, F.col("_action").alias("action"))
