@@ -40,7 +40,7 @@ def place_shapes(places: DataFrame) -> DataFrame:
     """Places with bounding box, area and a flag for plain rectangles."""
     ring = F.col("boundary")
     xs, ys = geo.ring_xs(ring), geo.ring_ys(ring)
-    return places.select(
+    boxed = places.select(
         "place_id",
         *address_columns(),
         ring.alias("ring"),
@@ -48,9 +48,11 @@ def place_shapes(places: DataFrame) -> DataFrame:
         F.array_max(xs).alias("x1"),
         F.array_min(ys).alias("y0"),
         F.array_max(ys).alias("y1"),
-        geo.ring_area(ring).alias("area"),
         geo.ring_is_box(ring).alias("is_box"),
     )
+    # A rectangle's area is exact as width * height; other rings use the shoelace formula.
+    area = F.when(F.col("is_box"), (F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0"))).otherwise(geo.ring_area(F.col("ring")))
+    return boxed.withColumn("area", area)
 
 
 def place_cells(places: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:

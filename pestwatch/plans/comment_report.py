@@ -60,7 +60,7 @@ def comment_hits(
     return placed.select("id", "comment_pos", "comment_id", "term", "flagged_comment", "posted_day")
 
 
-def flagged_observations(spark: SparkSession, base: str, day=config.DEFAULT_DAY, terms: Sequence[str] = config.ALERT_TERMS) -> DataFrame:
+def flagged_observations(spark: SparkSession, base: str, day="2024-04-10", terms: Sequence[str] = config.ALERT_TERMS) -> DataFrame:
     """One row per Canadian insect observation posted on ``day`` with a flagged comment."""
     rows = screened(read_table(spark, base, "observations"), day, day).select("id", "comments", "geojson")
     flagged = CM.with_flags(rows, terms).filter(F.size("flagged_comments") > 0)

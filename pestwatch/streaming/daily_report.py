@@ -51,13 +51,14 @@ def daily_report_stream(spark: SparkSession, base: str, source: str, root: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("posted_day", C.posted_day())
-        before = store.read()
-        changed = store.merge(rows)
         days = rows.select("posted_day")
+        before = store.read()
         if before is not None:
-            moved = before.join(changed.select("id"), "id", "left_semi").select("posted_day")
-            days = days.unionByName(moved)
+            # Days the batch's ids were stored under before this merge; written out before the merge replaces them.
+            previous = before.join(rows.select("id").distinct(), "id", "left_semi").select("posted_day")
+            days = days.unionByName(previous)
         days = days.filter(F.col("posted_day").isNotNull()).distinct().checkpoint()
+        store.merge(rows)
         state = store.read()
         stored.overwrite_partitions(day_report(state, days, us_ids, places), f"{root}/report", ["report_date"])
 
