@@ -29,7 +29,9 @@ from pestwatch.session import job_dir
 from pestwatch.sources.tables import read_table
 from pestwatch.sources.stored import overwrite_partitions
 
-REPORT_ORDER = [F.col("province").asc(), F.col("id").asc()]
+def report_order() -> list:
+    """Order of rows inside a report section: province ('' first), then id."""
+    return [F.col("province").asc(), F.col("id").asc()]
 
 
 def place_and_keep(rows: DataFrame, places: DataFrame, countries=("ca", "us")) -> DataFrame:
@@ -56,7 +58,7 @@ def us_leg_rows(spark: SparkSession, base: str, first_day, last_day) -> DataFram
 
     rows = latest_where(read_table(spark, base, "observations"), keep).withColumn("report_date", C.posted_day())
     placed = place_and_keep(rows, read_table(spark, base, "places"))
-    return row_numbers(with_sections(placed), ["report_date", "section"], REPORT_ORDER)
+    return row_numbers(with_sections(placed), ["report_date", "section"], report_order())
 
 
 def us_leg_report(spark: SparkSession, base: str, report_date=config.DEFAULT_DAY) -> DataFrame:
@@ -110,7 +112,7 @@ def report_columns(rows: DataFrame) -> DataFrame:
 def ca_leg_report(spark: SparkSession, base: str, report_date=config.DEFAULT_DAY) -> DataFrame:
     """CA half of the daily report: one row per id with its verdict, numbered per section by province."""
     rows = place_and_keep(ca_leg_rows(spark, base, report_date), read_table(spark, base, "places"))
-    numbered = row_numbers(with_sections(rows).withColumn("leg", F.lit("CA")), ["report_date", "section_no"], REPORT_ORDER)
+    numbered = row_numbers(with_sections(rows).withColumn("leg", F.lit("CA")), ["report_date", "section_no"], report_order())
     return report_columns(numbered)
 
 
@@ -138,7 +140,7 @@ def clean_and_format(spark: SparkSession, base: str, day=config.DEFAULT_DAY) ->
         F.when(taxon.isNull(), "").otherwise(taxon["name"]).alias("name_alt"),
         "city", "province", "uri", C.first_image().alias("first_image"),
     )
-    return row_numbers(out, [], REPORT_ORDER).select("row_no", "id", "name", "name_alt", "city", "province", "uri", "first_image")
+    return row_numbers(out, [], report_order()).select("row_no", "id", "name", "name_alt", "city", "province", "uri", "first_image")
 
 
 def report_status(spark: SparkSession, base: str, first_day=config.SEASON_START, last_day=config.SEASON_END) -> DataFrame:

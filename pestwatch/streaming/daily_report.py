@@ -18,7 +18,7 @@ from pestwatch.functions import columns as C
 from pestwatch.operators import watchlists
 from pestwatch.operators.ordering import row_numbers
 from pestwatch.plans.ingest import current_state_store
-from pestwatch.plans.reports import REPORT_ORDER, place_and_keep, with_sections
+from pestwatch.plans.reports import place_and_keep, report_order, with_sections
 from pestwatch.session import job_dir
 from pestwatch.sources import stored
 from pestwatch.sources.tables import read_table
@@ -32,7 +32,7 @@ def day_report(state: DataFrame, days: DataFrame, us_ids: DataFrame, places: Dat
         F.broadcast(us_ids.withColumnRenamed("taxon_id", "_t")), F.col("taxon.id") == F.col("_t"), "left_semi"
     )
     placed = place_and_keep(rows.withColumn("report_date", F.col("posted_day")), places)
-    numbered = row_numbers(with_sections(placed), ["report_date", "section"], REPORT_ORDER)
+    numbered = row_numbers(with_sections(placed), ["report_date", "section"], report_order())
     report = numbered.select("report_date", "section", "row_no", "id", "province")
     markers = days.select(
         F.col("posted_day").alias("report_date"),
