@@ -20,16 +20,20 @@ LOCAL_BITS = 33
 def global_index(df: DataFrame, order: list[Column]) -> DataFrame:
     """Add ``_gidx``: 0-based position of each row in the total order ``order``.
 
-    ``order`` must be a total order (end it with a unique key) so the result
-    is deterministic.
+    ``order`` must be a total order (end it with a unique key). The sorted
+    rows are written once as a reliable checkpoint together with their
+    partition and in-partition position, so the input is computed once, the
+    positions cannot change on a retry, and the per-partition sizes are read
+    from the stored rows.
     """
     ranked = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), LOCAL_BITS))
+        .checkpoint()
     )
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a window over it is tiny.
+    # One row per partition: a window over it is tiny, and its size is bounded by the partition count.
     offsets = sizes.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),

@@ -57,24 +57,23 @@ def decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def decode_photos(files: DataFrame) -> DataFrame:
     """Size and mean colour of each stored photo; 'missing' without content, 'undecodable' for a broken file."""
     ship_package(files.sparkSession)
-    return files.select("url", "content").mapInPandas(decode_batches, DECODED_SCHEMA)
+    return spread(files.select("url", "content")).mapInPandas(decode_batches, DECODED_SCHEMA)
 
 
-def resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-    """Bilinear resampling with pixel centres aligned (half-pixel offsets)."""
-    h, w = img.shape[:2]
+def interpolation_matrix(n_in: int, n_out: int, start: int, count: int) -> np.ndarray:
+    """Rows ``start .. start+count`` of the bilinear resampling matrix from ``n_in`` to ``n_out`` samples.
 
-    def axis(n_in: int, n_out: int):
-        pos = np.clip((np.arange(n_out) + 0.5) * n_in / n_out - 0.5, 0, n_in - 1)
-        lo = np.floor(pos).astype(int)
-        hi = np.minimum(lo + 1, n_in - 1)
-        return lo, hi, pos - lo
-
-    y0, y1, wy = axis(h, out_h)
-    x0, x1, wx = axis(w, out_w)
-    top = img[y0][:, x0] * (1 - wx)[None, :, None] + img[y0][:, x1] * wx[None, :, None]
-    bottom = img[y1][:, x0] * (1 - wx)[None, :, None] + img[y1][:, x1] * wx[None, :, None]
-    return top * (1 - wy)[:, None, None] + bottom * wy[:, None, None]
+    Pixel centres are aligned (half-pixel offsets) and edges are clamped.
+    """
+    pos = np.clip((np.arange(start, start + count) + 0.5) * n_in / n_out - 0.5, 0, n_in - 1)
+    lo = np.floor(pos).astype(int)
+    hi = np.minimum(lo + 1, n_in - 1)
+    frac = (pos - lo).astype(np.float32)
+    m = np.zeros((count, n_in), dtype=np.float32)
+    rows = np.arange(count)
+    np.add.at(m, (rows, lo), 1 - frac)
+    np.add.at(m, (rows, hi), frac)
+    return m
 
 
 def to_tensor(
@@ -84,18 +83,39 @@ def to_tensor(
     mean=config.IMAGE_MEAN,
     std=config.IMAGE_STD,
 ) -> np.ndarray:
-    """Model input of one RGB image: shorter side to ``resize``, centre crop, 0..1, standardised, channel-first."""
+    """Model input of one RGB image: shorter side to ``resize``, centre crop, 0..1, standardised, channel-first.
+
+    Resizing is separable, and only the rows and columns inside the crop are
+    computed: two small matrix products per image.
+    """
     h, w = pix.shape[:2]
     if h <= w:
         new_h, new_w = resize, int(resize * w / h)
     else:
         new_h, new_w = int(resize * h / w), resize
-    img = resize_bilinear(pix.astype(np.float32), new_h, new_w)
     top = int(round((new_h - crop) / 2.0))
     left = int(round((new_w - crop) / 2.0))
-    img = img[top : top + crop, left : left + crop] / 255.0
-    img = (img - np.asarray(mean, dtype=np.float32)) / np.asarray(std, dtype=np.float32)
-    return np.ascontiguousarray(img.transpose(2, 0, 1), dtype=np.float32)
+    my = interpolation_matrix(h, new_h, top, crop)
+    mx = interpolation_matrix(w, new_w, left, crop)
+    img = pix.astype(np.float32)
+    rows = np.tensordot(my, img, axes=(1, 0))  # crop x w x 3
+    out = np.tensordot(rows, mx, axes=(1, 1))  # crop x 3 x crop
+    out = out.transpose(1, 0, 2) / 255.0  # 3 x crop x crop
+    m = np.asarray(mean, dtype=np.float32)[:, None, None]
+    sd = np.asarray(std, dtype=np.float32)[:, None, None]
+    return np.ascontiguousarray((out - m) / sd, dtype=np.float32)
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Spread photo rows over at least as many tasks as the cluster has cores.
+
+    Decoding and scoring cost far more than moving the bytes, and a photo
+    table can arrive as a few large files.
+    """
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < target:
+        return files.repartition(target)
+    return files
 
 
 def tensor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +136,7 @@ def tensor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def photo_tensor_summaries(files: DataFrame) -> DataFrame:
     """Shape and per-channel statistics of every photo's model input (tensors stay in the task)."""
     ship_package(files.sparkSession)
-    return files.select("url", "content").mapInPandas(tensor_batches, TENSOR_SUMMARY_SCHEMA)
+    return spread(files.select("url", "content")).mapInPandas(tensor_batches, TENSOR_SUMMARY_SCHEMA)
 
 
 # Loaded models, one per loader and Python worker process.
@@ -179,5 +199,5 @@ def score_photos(
     logits (N, 2); it is called once per Python worker.
     """
     ship_package(files.sparkSession)
-    ok = files.filter((F.col("http_status") == 200) & F.col("content").isNotNull()).select("url", "content")
+    ok = spread(files.filter((F.col("http_status") == 200) & F.col("content").isNotNull()).select("url", "content"))
     return ok.mapInPandas(score_batches(loader, version, batch_size), SCORE_SCHEMA)

@@ -43,26 +43,28 @@ def photo_verdicts(rows: DataFrame, scores: DataFrame, default: str | None) -> D
     verdict: REMOVED-COPYRIGHT for a copyright-marked set; else 'invasive'
     if any scored photo says so; else 'non_invasive' if any photo was scored;
     else ``default``. Photo order and repeated URLs do not matter.
+
+    Each row is exploded to its distinct photo URLs (an empty set keeps one
+    row), looked up in the scores, and folded back by id in one aggregation,
+    so the input is read once.
     """
-    urls = rows.select("id", F.explode(F.array_distinct(photo_urls())).alias("url"))
+    cols = rows.columns
+    exploded = rows.select(
+        F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"),
+        F.explode_outer(F.array_distinct(photo_urls())).alias("url"),
+    )
     scored = scores.filter(F.size("logits") > 0).select(
-        "url", (label(F.col("logits")) == F.lit(config.INVASIVE)).alias("says_invasive")
+        "url", (label(F.col("logits")) == F.lit(config.INVASIVE)).alias("_says_invasive")
     )
-    per_id = (
-        urls.join(scored, "url")
-        .groupBy("id")
-        .agg(F.bool_or("says_invasive").alias("_any_invasive"), F.count(F.lit(1)).cast("int").alias("_n_scored"))
+    per_id = exploded.join(scored, "url", "left").groupBy(F.col("_row.id").alias("_id")).agg(
+        F.any_value("_row").alias("_row"),
+        F.bool_or("_says_invasive").alias("_any_invasive"),
+        F.count("_says_invasive").cast("int").alias("n_scored"),
     )
-    n_scored = F.coalesce(F.col("_n_scored"), F.lit(0))
     verdict = (
-        F.when(copyright_blocked(), F.lit(config.COPYRIGHT_BLOCKED))
+        F.when(F.exists(F.coalesce(F.col("_row.photos"), F.array()), lambda p: is_copyright(p["url"])), F.lit(config.COPYRIGHT_BLOCKED))
         .when(F.coalesce(F.col("_any_invasive"), F.lit(False)), F.lit(config.INVASIVE))
-        .when(n_scored > 0, F.lit(config.NON_INVASIVE))
+        .when(F.col("n_scored") > 0, F.lit(config.NON_INVASIVE))
         .otherwise(F.lit(default).cast("string"))
     )
-    return (
-        rows.join(per_id, "id", "left")
-        .withColumn("verdict", verdict)
-        .withColumn("n_scored", n_scored)
-        .drop("_any_invasive", "_n_scored")
-    )
+    return per_id.select(*[F.col("_row")[c].alias(c) for c in cols], verdict.alias("verdict"), "n_scored")
