@@ -17,7 +17,7 @@ TABLES = ("observations", "fetch_requests", "photo_files", "photo_scores", "plac
 JOB_MODULES = (
     "pestwatch.plans.records", "pestwatch.plans.landings", "pestwatch.plans.taxa", "pestwatch.plans.photo_screening",
     "pestwatch.plans.photo_scoring", "pestwatch.plans.stats", "pestwatch.plans.reports", "pestwatch.plans.comment_report",
-    "pestwatch.plans.digest", "pestwatch.plans.ingest", "pestwatch.streaming.ingest", "pestwatch.streaming.daily_report",
+    "pestwatch.plans.digest", "pestwatch.plans.ingest", "pestwatch.plans.surveillance", "pestwatch.streaming.ingest", "pestwatch.streaming.daily_report",
     "pestwatch.streaming.comment_alerts",
 )
 
