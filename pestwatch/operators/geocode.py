@@ -66,10 +66,24 @@ def place_cells(places: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
         "*",
         F.explode(F.sequence(F.floor(F.col("y0") / c), F.floor(F.col("y1") / c))).alias("cy"),
     )
-    cand = F.struct("area", "place_id", "x0", "x1", "y0", "y1", "is_box", "ring", "city", "province", "country")
+    # A rectangle is decided by its bounding box, so only other shapes carry their ring into every cell they touch.
+    ring = F.when(F.col("is_box"), F.lit(None)).otherwise(F.col("ring")).alias("ring")
+    cand = F.struct("area", "place_id", "x0", "x1", "y0", "y1", "is_box", ring, "city", "province", "country")
     return cells.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(cand)).alias("cands"))
 
 
+MAX_CELL_ROWS = 2_000_000
+MAX_CELL_VERTICES = 20_000_000
+
+
+def broadcast_cells(cells: DataFrame) -> DataFrame:
+    """Broadcast the cell table when one pass proves both its row and its vertex count small."""
+    vertices = F.aggregate(F.col("cands"), F.lit(0).cast("long"), lambda acc, c: acc + F.coalesce(F.size(c["ring"]), F.lit(0)))
+    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(vertices).alias("v")).first()
+    small = stats["n"] <= MAX_CELL_ROWS and (stats["v"] or 0) <= MAX_CELL_VERTICES
+    return F.broadcast(cells) if small else cells
+
+
 def geocode_within(
     rows: DataFrame,
     places: DataFrame,
@@ -83,7 +97,7 @@ def geocode_within(
     point gives nulls; a point no place contains gives a null place_id and
     three empty strings.
     """
-    cells = broadcast_if_small(place_cells(places, cell))
+    cells = broadcast_cells(place_cells(places, cell))
     x, y = F.col(lon), F.col(lat)
     c = F.lit(cell)
     pts = rows.withColumn("_cx", F.floor(x / c)).withColumn("_cy", F.floor(y / c))
@@ -91,7 +105,7 @@ def geocode_within(
 
     def contains(p):
         in_box = (p["x0"] <= x) & (x <= p["x1"]) & (p["y0"] <= y) & (y <= p["y1"])
-        return in_box & (p["is_box"] | geo.point_in_ring(p["ring"], x, y))
+        return in_box & (p["is_box"] | F.coalesce(geo.point_in_ring(p["ring"], x, y), F.lit(False)))
 
     hit = F.get(F.filter(F.col("cands"), contains), 0)
     has_point = x.isNotNull() & y.isNotNull()

@@ -23,7 +23,7 @@ UPSERT_CUTOFF = "2024-04-01"
 
 
 def current_state_store(spark: SparkSession, path: str, buckets: int = 64) -> KeyedStore:
-    return KeyedStore(spark, path, keys=["id"], order=list(LANDING_ORDER), buckets=buckets)
+    return KeyedStore(spark, path, keys=["id"], order=list(LANDING_ORDER), buckets=buckets, cluster_by="posted_day")
 
 
 def split_valid(landed: DataFrame) -> tuple[DataFrame, DataFrame]:

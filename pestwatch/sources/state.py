@@ -38,6 +38,7 @@ class KeyedStore:
         buckets: int = 64,
         keep: str = "max",
         replace_on: Sequence[str] | None = None,
+        cluster_by: str | None = None,
     ):
         if keep not in ("max", "min"):
             raise ValueError("keep is 'max' or 'min'")
@@ -48,6 +49,11 @@ class KeyedStore:
         self.buckets = buckets
         self.keep = keep
         self.replace_on = list(replace_on) if replace_on is not None else list(order)
+        self.cluster_by = cluster_by
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows sorted inside each bucket by ``cluster_by``, so parquet row-group statistics skip by it."""
+        return rows.sortWithinPartitions(BUCKET, self.cluster_by) if self.cluster_by else rows
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
@@ -66,7 +72,7 @@ class KeyedStore:
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table by the best row per key of ``rows``."""
         best = self.best_per_key(rows).withColumn(BUCKET, self.bucket())
-        best.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        self.clustered(best.repartition(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch; returns (keys..., action) for keys whose row was inserted or updated."""
@@ -91,6 +97,6 @@ class KeyedStore:
         if stored_rows is not None:
             kept = stored_rows.join(F.broadcast(touched), BUCKET, "left_semi").join(fresh.select(*self.keys), self.keys, "left_anti")
             fresh = kept.unionByName(fresh)
-        new_buckets = fresh.checkpoint()
+        new_buckets = self.clustered(fresh.repartition(BUCKET)).checkpoint()
         overwrite_partitions(new_buckets, self.path, [BUCKET])
         return winners.select(*self.keys, F.col("_action").alias("action"))

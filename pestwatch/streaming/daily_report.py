@@ -25,9 +25,21 @@ from pestwatch.sources.tables import read_table
 from pestwatch.streaming.common import landed_stream, landed_table_glob, run_available
 
 
+MAX_LISTED_DAYS = 10_000
+
+
 def day_report(state: DataFrame, days: DataFrame, us_ids: DataFrame, places: DataFrame) -> DataFrame:
-    """US report rows of the given days from the current state, plus one marker row per day."""
-    rows = state.join(F.broadcast(days), "posted_day", "left_semi")
+    """US report rows of the given days from the current state, plus one marker row per day.
+
+    A batch touches a bounded number of posting days; listing them as a
+    literal lets the parquet reader skip row groups of other days (the state
+    is clustered by posting day inside each bucket).
+    """
+    listed = days.limit(MAX_LISTED_DAYS + 1).collect()
+    if len(listed) <= MAX_LISTED_DAYS:
+        rows = state.filter(F.col("posted_day").isin([r["posted_day"] for r in listed]))
+    else:
+        rows = state.join(F.broadcast(days), "posted_day", "left_semi")
     rows = rows.filter(C.in_box(config.US_BOX)).join(
         F.broadcast(us_ids.withColumnRenamed("taxon_id", "_t")), F.col("taxon.id") == F.col("_t"), "left_semi"
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle_compare import oracle_rows, norm
+from pestwatch.functions.columns import posted_day
 from pestwatch.operators.versions import LANDING_ORDER
 from pestwatch.plans.ingest import current_state_store
 from pestwatch.sources.state import KeyedStore
@@ -23,7 +24,7 @@ def scratch():
 
 
 def test_merge_is_idempotent_and_order_free(spark, data_dir, scratch):
-    obs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "observations.parquet"))
+    obs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "observations.parquet")).withColumn("posted_day", posted_day())
     early = obs.filter(F.col("fetched_at") < F.lit("2024-04-10").cast("timestamp"))
     late = obs.filter(F.col("fetched_at") >= F.lit("2024-04-10").cast("timestamp"))
     a = current_state_store(spark, f"{scratch}/a", buckets=4)
