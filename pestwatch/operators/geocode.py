@@ -76,6 +76,10 @@ MAX_CELL_ROWS = 2_000_000
 MAX_CELL_VERTICES = 20_000_000
 
 
+# Cell indexes built in this application, by gazetteer plan and cell size.
+_CELL_INDEX: dict = {}
+
+
 def broadcast_cells(cells: DataFrame) -> DataFrame:
     """Broadcast the cell table when one pass proves both its row and its vertex count small."""
     vertices = F.aggregate(F.col("cands"), F.lit(0).cast("long"), lambda acc, c: acc + F.coalesce(F.size(c["ring"]), F.lit(0)))
@@ -84,6 +88,19 @@ def broadcast_cells(cells: DataFrame) -> DataFrame:
     return F.broadcast(cells) if small else cells
 
 
+def cell_index(places: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """The gazetteer's cell table, built and size-checked once per application and gazetteer.
+
+    The gazetteer is a fixed dimension shared by every job, so its derived
+    index is kept in executor memory (recomputed from the gazetteer if lost).
+    """
+    key = (places.sparkSession.sparkContext.applicationId, places.semanticHash(), cell)
+    index = _CELL_INDEX.get(key)
+    if index is None:
+        index = _CELL_INDEX[key] = broadcast_cells(place_cells(places, cell).cache())
+    return index
+
+
 def geocode_within(
     rows: DataFrame,
     places: DataFrame,
@@ -97,7 +114,7 @@ def geocode_within(
     point gives nulls; a point no place contains gives a null place_id and
     three empty strings.
     """
-    cells = broadcast_cells(place_cells(places, cell))
+    cells = cell_index(places, cell)
     x, y = F.col(lon), F.col(lat)
     c = F.lit(cell)
     pts = rows.withColumn("_cx", F.floor(x / c)).withColumn("_cy", F.floor(y / c))
