@@ -10,4 +10,4 @@ Subpackages:
 - ``streaming``: the incremental forms of ingest and the reports.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

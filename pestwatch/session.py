@@ -27,8 +27,15 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, **params) -> str:
-    """Stable folder of one job for one set of inputs and parameters."""
-    key = json.dumps(params, sort_keys=True, default=str)
+    """Stable folder of one job for one set of inputs, parameters and library version.
+
+    Reruns of the same job reuse the folder (stored results, stream
+    checkpoints); a new library version starts from a fresh one, so state
+    written by older code is never served as a result of newer code.
+    """
+    from pestwatch import __version__
+
+    key = json.dumps({**params, "_version": __version__}, sort_keys=True, default=str)
     digest = hashlib.sha256(key.encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/pestwatch/{job}/{digest}"
 

@@ -52,25 +52,25 @@ def norm(v):
     return v
 
 
-def oracle_rows(base: str, name: str) -> tuple[list[str], Counter]:
+def oracle_rows(base: str, name: str, sql: str | None = None) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    rel = con.sql((SQL_DIR / f"{name}.sql").read_text())
+    rel = con.sql(sql if sql is not None else (SQL_DIR / f"{name}.sql").read_text())
     cols = list(rel.columns)
     return cols, Counter(tuple(norm(x) for x in r) for r in rel.fetchall())
 
 
-def spark_rows(spark, base: str, name: str) -> tuple[list[str], Counter]:
-    df = job(name)(spark, base)
+def spark_rows(spark, base: str, name: str, fn=None) -> tuple[list[str], Counter]:
+    df = (fn or job(name))(spark, base)
     return list(df.columns), Counter(tuple(norm(x) for x in r) for r in df.collect())
 
 
-def compare(spark, base: str, name: str) -> str | None:
+def compare(spark, base: str, name: str, fn=None, sql: str | None = None) -> str | None:
     """None when equal, else a short description of the difference."""
-    ocols, orows = oracle_rows(base, name)
-    scols, srows = spark_rows(spark, base, name)
+    ocols, orows = oracle_rows(base, name, sql)
+    scols, srows = spark_rows(spark, base, name, fn)
     if ocols != scols:
         return f"columns differ: oracle {ocols} spark {scols}"
     if orows != srows:
