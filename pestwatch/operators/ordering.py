@@ -26,12 +26,16 @@ def global_index(df: DataFrame, order: list[Column]) -> DataFrame:
     positions cannot change on a retry, and the per-partition sizes are read
     from the stored rows.
     """
+    # The range partitioner samples its input before sorting it; keeping the input for the two passes
+    # spares a second evaluation of everything upstream.
+    source = df.persist()
     ranked = (
-        df.orderBy(*order)
+        source.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), LOCAL_BITS))
         .checkpoint()
     )
+    source.unpersist()
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window over it is tiny, and its size is bounded by the partition count.
     offsets = sizes.select(
