@@ -19,7 +19,7 @@ from pestwatch.operators import sections, watchlists
 from pestwatch.operators.versions import latest_where
 from pestwatch.plans import comment_report as CR
 from pestwatch.plans import reports as R
-from pestwatch.session import job_dir
+from pestwatch.session import broadcast_if_small, job_dir
 from pestwatch.sources import stored
 from pestwatch.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def shorten_links(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF) ->
 
 def observations_digest_rows(spark: SparkSession, base: str, day) -> DataFrame:
     """US-listed rows posted on ``day`` in the US box, with their section."""
-    ids = F.broadcast(
+    ids = broadcast_if_small(
         watchlists.listed_ids(read_table(spark, base, "species_roles"), config.LIST_US_WATCHLIST).withColumnRenamed("taxon_id", "_t")
     )
 

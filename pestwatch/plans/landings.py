@@ -9,7 +9,7 @@ from pestwatch import config
 from pestwatch.functions import columns as C
 from pestwatch.operators import validation, watchlists
 from pestwatch.operators.versions import SLOT, distinct_landings
-from pestwatch.session import job_dir
+from pestwatch.session import broadcast_if_small, job_dir
 from pestwatch.sources.tables import read_table
 
 
@@ -36,8 +36,8 @@ def page_completeness(spark: SparkSession, base: str) -> DataFrame:
 def dedupe_observations(spark: SparkSession, base: str) -> DataFrame:
     """One row per id: watch-list rows (priority 0) win over look-alikes (priority 1), then earliest arrival."""
     obs = read_table(spark, base, "observations")
-    ca = F.broadcast(watchlists.ca_watchlist_ids(read_table(spark, base, "project_responses")).withColumnRenamed("taxon_id", "_t0"))
-    alike = F.broadcast(
+    ca = broadcast_if_small(watchlists.ca_watchlist_ids(read_table(spark, base, "project_responses")).withColumnRenamed("taxon_id", "_t0"))
+    alike = broadcast_if_small(
         watchlists.listed_ids(read_table(spark, base, "species_roles"), config.LIST_LOOKALIKES).withColumnRenamed("taxon_id", "_t1")
     )
     listed = obs.join(ca, F.col("taxon.id") == F.col("_t0"), "left_semi").withColumn("priority", F.lit(0))

@@ -9,6 +9,7 @@ from pestwatch import config
 from pestwatch.functions import columns as C
 from pestwatch.operators import verdicts, watchlists
 from pestwatch.operators.versions import latest_versions, latest_where
+from pestwatch.session import broadcast_if_small
 from pestwatch.sources.tables import read_table
 
 
@@ -41,7 +42,7 @@ def photo_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def photo_verdicts(spark: SparkSession, base: str, default: str = config.INVASIVE) -> DataFrame:
     """Verdicts of observations of the target and look-alike species (by exact scientific name)."""
-    names = F.broadcast(
+    names = broadcast_if_small(
         watchlists.listed_names(read_table(spark, base, "species_roles"), [config.LIST_TARGETS, config.LIST_LOOKALIKES])
     )
     rows = latest_where(
@@ -61,7 +62,7 @@ def copyright_photo_sets(spark: SparkSession, base: str) -> DataFrame:
 
 def ca_day_rows(spark: SparkSession, base: str, day) -> DataFrame:
     """Latest versions posted on ``day`` in the CA box whose taxon is on the CA watch list."""
-    listed = F.broadcast(watchlists.ca_watchlist_ids(read_table(spark, base, "project_responses")).withColumnRenamed("taxon_id", "_t"))
+    listed = broadcast_if_small(watchlists.ca_watchlist_ids(read_table(spark, base, "project_responses")).withColumnRenamed("taxon_id", "_t"))
 
     def keep(df: DataFrame) -> DataFrame:
         return df.filter(C.posted_on(day) & C.in_box(config.CA_BOX)).join(listed, F.col("taxon.id") == F.col("_t"), "left_semi")
@@ -96,7 +97,7 @@ def verify_targets(spark: SparkSession, base: str, day=config.DEFAULT_DAY) -> Da
 
 def lookalike_rows(spark: SparkSession, base: str, day=None) -> DataFrame:
     """Latest versions of look-alike taxa (listed by id) in the CA box, optionally on one day."""
-    ids = F.broadcast(
+    ids = broadcast_if_small(
         watchlists.listed_ids(read_table(spark, base, "species_roles"), config.LIST_LOOKALIKES).withColumnRenamed("taxon_id", "_t")
     )
 

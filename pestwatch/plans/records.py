@@ -19,6 +19,7 @@ from pestwatch.operators import comments as CM
 from pestwatch.operators import filters, geocode, watchlists
 from pestwatch.operators.ordering import row_numbers
 from pestwatch.operators.versions import latest_versions, latest_where
+from pestwatch.session import broadcast_if_small
 from pestwatch.sources.tables import read_table
 
 
@@ -49,8 +50,8 @@ def observations_by_taxon_name(spark: SparkSession, base: str, names: Sequence[s
     else:
         listed = spark.createDataFrame([(n,) for n in names], "name string")
     norm = listed.select(F.lower(F.trim(F.col("name"))).alias("_n")).filter(F.col("_n").isNotNull()).distinct()
-    sci_names = F.broadcast(norm.withColumnRenamed("_n", "_sci"))
-    common_names = F.broadcast(norm.withColumnRenamed("_n", "_common"))
+    sci_names = broadcast_if_small(norm.withColumnRenamed("_n", "_sci"))
+    common_names = broadcast_if_small(norm.withColumnRenamed("_n", "_common"))
 
     def keep(df: DataFrame) -> DataFrame:
         # Left joins on a distinct key never multiply rows, so this stays a row filter.
@@ -112,7 +113,7 @@ def exclude_lookalikes(spark: SparkSession, base: str) -> DataFrame:
     listed = ca_watchlist_ids_frame(spark, base)
     rows = latest_where(
         read_table(spark, base, "observations"),
-        lambda df: df.join(F.broadcast(listed), F.col("taxon.id") == listed["taxon_id"], "left_semi"),
+        lambda df: df.join(broadcast_if_small(listed), F.col("taxon.id") == listed["taxon_id"], "left_semi"),
     )
     names = watchlists.names_of(read_table(spark, base, "species_roles"), [config.LIST_LOOKALIKES])
     return exclude_lookalikes_rows(rows, names).select("id", F.col("taxon.name").alias("name"))
@@ -121,7 +122,7 @@ def exclude_lookalikes(spark: SparkSession, base: str) -> DataFrame:
 def watchlist_observations(spark: SparkSession, base: str) -> DataFrame:
     """One row per observation and leg whose taxon is on that leg's list."""
     legs = watchlists.leg_watchlists(read_table(spark, base, "project_responses"), read_table(spark, base, "species_roles"))
-    legs = F.broadcast(legs.withColumnRenamed("taxon_id", "_tid"))
+    legs = broadcast_if_small(legs.withColumnRenamed("taxon_id", "_tid"))
     obs = read_table(spark, base, "observations")
     rows = latest_where(obs, lambda df: df.join(legs, F.col("taxon.id") == F.col("_tid"), "left_semi"))
     return rows.join(legs, F.col("taxon.id") == F.col("_tid")).select("leg", "id", F.col("taxon.id").alias("taxon_id"))

@@ -25,7 +25,7 @@ from pestwatch.operators.ordering import row_numbers
 from pestwatch.operators.versions import LANDING_ORDER, dedupe_first, latest_where
 from pestwatch.plans import photo_screening as PS
 from pestwatch.plans.records import exclude_lookalikes_rows
-from pestwatch.session import job_dir
+from pestwatch.session import broadcast_if_small, job_dir
 from pestwatch.sources.tables import read_table
 from pestwatch.sources.stored import overwrite_partitions
 
@@ -48,7 +48,7 @@ def with_sections(rows: DataFrame) -> DataFrame:
 
 def us_leg_rows(spark: SparkSession, base: str, first_day, last_day) -> DataFrame:
     """US-listed sightings posted on first_day..last_day in the US box, placed in Canada or the US."""
-    ids = F.broadcast(
+    ids = broadcast_if_small(
         watchlists.listed_ids(read_table(spark, base, "species_roles"), config.LIST_US_WATCHLIST).withColumnRenamed("taxon_id", "_t")
     )
 
@@ -129,7 +129,7 @@ def observation_report(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_O
 
 def clean_and_format(spark: SparkSession, base: str, day=config.DEFAULT_DAY) -> DataFrame:
     """Clean-up chain of a leg on raw landed rows: first arrival per id, placed, numbered by province."""
-    listed = F.broadcast(watchlists.ca_watchlist_ids(read_table(spark, base, "project_responses")).withColumnRenamed("taxon_id", "_t"))
+    listed = broadcast_if_small(watchlists.ca_watchlist_ids(read_table(spark, base, "project_responses")).withColumnRenamed("taxon_id", "_t"))
     rows = read_table(spark, base, "observations").filter(C.posted_on(day)).join(listed, F.col("taxon.id") == F.col("_t"), "left_semi")
     first = dedupe_first(rows, list(LANDING_ORDER))
     placed = place_and_keep(first, read_table(spark, base, "places"))

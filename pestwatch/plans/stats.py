@@ -13,6 +13,7 @@ from pestwatch.operators import comments as CM
 from pestwatch.operators import sections, watchlists
 from pestwatch.operators.versions import latest_versions, latest_where
 from pestwatch.plans.records import located
+from pestwatch.session import broadcast_if_small
 from pestwatch.sources.tables import read_table
 
 QUANTILE_ACCURACY = 10_000
@@ -63,7 +64,7 @@ def leg_rows(spark: SparkSession, base: str, extra_filter=None) -> DataFrame:
     us = watchlists.listed_ids(read_table(spark, base, "species_roles"), config.LIST_US_WATCHLIST).select(
         F.lit("US").alias("_leg"), "taxon_id"
     )
-    legs = F.broadcast(ca.unionByName(us).withColumnRenamed("taxon_id", "_t"))
+    legs = broadcast_if_small(ca.unionByName(us).withColumnRenamed("taxon_id", "_t"))
     in_leg = (
         (F.col("_leg") == "CA") & C.in_box(config.CA_BOX)
     ) | ((F.col("_leg") == "US") & C.in_box(config.US_BOX))

@@ -11,6 +11,7 @@ from pestwatch.operators import watchlists
 from pestwatch.operators.versions import latest_where
 from pestwatch.plans.photo_screening import photo_rows
 from pestwatch.plans.reports import place_and_keep
+from pestwatch.session import broadcast_if_small
 from pestwatch.sources.tables import read_table
 
 
@@ -29,7 +30,7 @@ def first_sightings_by_province(spark: SparkSession, base: str) -> DataFrame:
     A new (taxon, province) pair is the early-warning signal: a listed species showing up somewhere it had not been
     seen. Grouping uses partial aggregation, so a common taxon in one province is folded map-side.
     """
-    listed = F.broadcast(
+    listed = broadcast_if_small(
         watchlists.ca_watchlist_ids(read_table(spark, base, "project_responses"))
         .unionByName(watchlists.listed_ids(read_table(spark, base, "species_roles"), config.LIST_US_WATCHLIST))
         .distinct()
@@ -50,7 +51,7 @@ def first_sightings_by_province(spark: SparkSession, base: str) -> DataFrame:
 
 def scoring_backlog(spark: SparkSession, base: str) -> DataFrame:
     """Per posting day: downloaded photos of listed or look-alike observations that have no model output yet."""
-    listed = F.broadcast(listed_taxa(spark, base).withColumnRenamed("taxon_id", "_t"))
+    listed = broadcast_if_small(listed_taxa(spark, base).withColumnRenamed("taxon_id", "_t"))
     rows = latest_where(
         read_table(spark, base, "observations"),
         lambda df: df.join(listed, F.col("taxon.id") == F.col("_t"), "left_semi"),

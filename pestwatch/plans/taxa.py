@@ -9,6 +9,7 @@ from pestwatch import config
 from pestwatch.functions import columns as C
 from pestwatch.operators import sections, watchlists
 from pestwatch.operators.versions import latest_where
+from pestwatch.session import broadcast_if_small
 from pestwatch.sources.tables import read_table
 
 
@@ -22,7 +23,7 @@ def us_watchlist_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def taxon_sections(spark: SparkSession, base: str, day=config.DEFAULT_DAY) -> DataFrame:
     """Section sizes of a day's CA watch-listed rows."""
-    listed = F.broadcast(watchlists.ca_watchlist_ids(read_table(spark, base, "project_responses")).withColumnRenamed("taxon_id", "_t"))
+    listed = broadcast_if_small(watchlists.ca_watchlist_ids(read_table(spark, base, "project_responses")).withColumnRenamed("taxon_id", "_t"))
     rows = latest_where(
         read_table(spark, base, "observations"),
         lambda df: df.filter(C.posted_on(day)).join(listed, F.col("taxon.id") == F.col("_t"), "left_semi"),

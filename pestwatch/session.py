@@ -46,14 +46,23 @@ def params_hash(**params) -> str:
     return hashlib.sha256(key.encode()).hexdigest()[:16]
 
 
+# Outcome of the size check per application, plan and bound.
+_SMALL: dict = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast a dimension only when a row count proves it small.
 
     Beyond the bound the frame is returned as it is, and the planner (with
-    AQE) picks a shuffled join instead.
+    AQE) picks a shuffled join instead. The count stops at ``max_rows + 1``
+    and its outcome is remembered per application and plan, so a watch list
+    used by several joins of one run is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SMALL.get(key)
+    if small is None:
+        small = _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 _SHIPPED: set = set()

@@ -79,8 +79,10 @@ class KeyedStore:
         best = self.best_per_key(batch).withColumn(BUCKET, self.bucket())
         existing = try_read(self.spark, self.path)
         if existing is None:
-            winners = best.withColumn("_action", F.lit("inserted"))
-            stored_rows = None
+            # First load: nothing stored can conflict, and the input does not read the table, so the rows are
+            # written once and every stored key is an insert.
+            self.clustered(best.repartition(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+            return self.read().select(*self.keys, F.lit("inserted").alias("action"))
         else:
             existing = existing.select(*best.columns)
             old = existing.select(*self.keys, F.struct(*self.replace_on).alias("_old"))
@@ -95,6 +97,7 @@ class KeyedStore:
         touched = winners.select(BUCKET).distinct()
         fresh = winners.drop("_action")
         if stored_rows is not None:
+            # At most one row per bucket, and the bucket count is fixed, so this side is bounded.
             kept = stored_rows.join(F.broadcast(touched), BUCKET, "left_semi").join(fresh.select(*self.keys), self.keys, "left_anti")
             fresh = kept.unionByName(fresh)
         new_buckets = self.clustered(fresh.repartition(BUCKET)).checkpoint()

@@ -19,7 +19,7 @@ from pestwatch.operators import watchlists
 from pestwatch.operators.ordering import row_numbers
 from pestwatch.plans.ingest import current_state_store
 from pestwatch.plans.reports import place_and_keep, report_order, with_sections
-from pestwatch.session import job_dir
+from pestwatch.session import broadcast_if_small, job_dir
 from pestwatch.sources import stored
 from pestwatch.sources.tables import read_table
 from pestwatch.streaming.common import landed_stream, landed_table_glob, run_available
@@ -39,9 +39,10 @@ def day_report(state: DataFrame, days: DataFrame, us_ids: DataFrame, places: Dat
     if len(listed) <= MAX_LISTED_DAYS:
         rows = state.filter(F.col("posted_day").isin([r["posted_day"] for r in listed]))
     else:
-        rows = state.join(F.broadcast(days), "posted_day", "left_semi")
+        # Too many days to inline: a plain semi-join, whose strategy the planner picks from runtime sizes.
+        rows = state.join(days, "posted_day", "left_semi")
     rows = rows.filter(C.in_box(config.US_BOX)).join(
-        F.broadcast(us_ids.withColumnRenamed("taxon_id", "_t")), F.col("taxon.id") == F.col("_t"), "left_semi"
+        broadcast_if_small(us_ids.withColumnRenamed("taxon_id", "_t")), F.col("taxon.id") == F.col("_t"), "left_semi"
     )
     placed = place_and_keep(rows.withColumn("report_date", F.col("posted_day")), places)
     numbered = row_numbers(with_sections(placed), ["report_date", "section"], report_order())
