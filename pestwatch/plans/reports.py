@@ -46,8 +46,8 @@ def with_sections(rows: DataFrame) -> DataFrame:
     return rows.withColumn("section_no", sections.section_no(group)).withColumn("section", sections.section_name(group))
 
 
-def us_leg_rows(spark: SparkSession, base: str, first_day, last_day) -> DataFrame:
-    """US-listed sightings posted on first_day..last_day in the US box, placed in Canada or the US."""
+def us_leg_placed(spark: SparkSession, base: str, first_day, last_day) -> DataFrame:
+    """US-listed sightings posted on first_day..last_day in the US box, placed in Canada or the US, with sections."""
     ids = broadcast_if_small(
         watchlists.listed_ids(read_table(spark, base, "species_roles"), config.LIST_US_WATCHLIST).withColumnRenamed("taxon_id", "_t")
     )
@@ -57,8 +57,12 @@ def us_leg_rows(spark: SparkSession, base: str, first_day, last_day) -> DataFram
         return df.filter(cond).join(ids, F.col("taxon.id") == F.col("_t"), "left_semi")
 
     rows = latest_where(read_table(spark, base, "observations"), keep).withColumn("report_date", C.posted_day())
-    placed = place_and_keep(rows, read_table(spark, base, "places"))
-    return row_numbers(with_sections(placed), ["report_date", "section"], report_order())
+    return with_sections(place_and_keep(rows, read_table(spark, base, "places")))
+
+
+def us_leg_rows(spark: SparkSession, base: str, first_day, last_day) -> DataFrame:
+    """The US leg's rows of first_day..last_day, numbered per report date and section."""
+    return row_numbers(us_leg_placed(spark, base, first_day, last_day), ["report_date", "section"], report_order())
 
 
 def us_leg_report(spark: SparkSession, base: str, report_date=config.DEFAULT_DAY) -> DataFrame:
@@ -97,6 +101,13 @@ def ca_leg_rows(spark: SparkSession, base: str, day) -> DataFrame:
     return dedupe_first(verified, ["priority", *LANDING_ORDER]).withColumn("report_date", F.lit(C.as_date(day)))
 
 
+# Columns that report_columns and the section order read.
+REPORT_INPUT = [
+    "report_date", "leg", "section_no", "section", "id", "quality_grade", "taxon", "city", "province", "uri",
+    "photos", "created_at", "created_at_details", "observed_on", "user", "verdict",
+]
+
+
 def report_columns(rows: DataFrame) -> DataFrame:
     taxon = F.col("taxon")
     return rows.select(
@@ -109,22 +120,31 @@ def report_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def ca_leg_placed(spark: SparkSession, base: str, report_date) -> DataFrame:
+    """The CA leg of one day, placed in Canada or the US, with sections."""
+    rows = place_and_keep(ca_leg_rows(spark, base, report_date), read_table(spark, base, "places"))
+    return with_sections(rows).withColumn("leg", F.lit("CA"))
+
+
 def ca_leg_report(spark: SparkSession, base: str, report_date=config.DEFAULT_DAY) -> DataFrame:
     """CA half of the daily report: one row per id with its verdict, numbered per section by province."""
-    rows = place_and_keep(ca_leg_rows(spark, base, report_date), read_table(spark, base, "places"))
-    numbered = row_numbers(with_sections(rows).withColumn("leg", F.lit("CA")), ["report_date", "section_no"], report_order())
+    numbered = row_numbers(ca_leg_placed(spark, base, report_date), ["report_date", "section_no"], report_order())
     return report_columns(numbered)
 
 
 def observation_report(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Both legs of the report for the day before ``as_of``, with section titles."""
+    """Both legs of the report for the day before ``as_of``, with section titles.
+
+    The legs are numbered together, per leg and section, in one sort.
+    """
     day = C.as_date(as_of) - dt.timedelta(days=1)
-    ca = ca_leg_report(spark, base, day)
-    us_rows = us_leg_rows(spark, base, day, day).withColumn("leg", F.lit("US")).withColumn("verdict", F.lit(None).cast("string"))
-    us = report_columns(us_rows.withColumn("report_date", F.lit(day)))
-    both = ca.unionByName(us)
+    ca = ca_leg_placed(spark, base, day)
+    us = us_leg_placed(spark, base, day, day).withColumn("leg", F.lit("US")).withColumn("verdict", F.lit(None).cast("string"))
+    us = us.withColumn("report_date", F.lit(day))
+    both = ca.select(*REPORT_INPUT).unionByName(us.select(*REPORT_INPUT))
+    numbered = report_columns(row_numbers(both, ["leg", "report_date", "section_no"], report_order()))
     prefix = F.when(F.col("leg") == "US", F.lit("US iconic_taxa: ")).otherwise(F.lit("iconic_taxa: "))
-    return both.withColumn("title", F.concat(prefix, F.col("section")))
+    return numbered.withColumn("title", F.concat(prefix, F.col("section")))
 
 
 def clean_and_format(spark: SparkSession, base: str, day=config.DEFAULT_DAY) -> DataFrame:
