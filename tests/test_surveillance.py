@@ -29,3 +29,4 @@ def test_spread_alerts_are_the_first_sightings_of_each_pair(spark, data_dir):
     a = {(r.taxon_id, r.country, r.province): (r.first_id, r.first_posted_at) for r in alerts.collect()}
     f = {(r.taxon_id, r.country, r.province): (r.first_id, r.first_posted_at) for r in firsts.collect()}
     assert a == f
+
