@@ -23,7 +23,10 @@ UPSERT_CUTOFF = "2024-04-01"
 
 
 def current_state_store(spark: SparkSession, path: str, buckets: int = 64) -> KeyedStore:
-    return KeyedStore(spark, path, keys=["id"], order=list(LANDING_ORDER), buckets=buckets, cluster_by="posted_day")
+    # Versions equal in id and landing slot are copies of one delivery.
+    return KeyedStore(
+        spark, path, keys=["id"], order=list(LANDING_ORDER), buckets=buckets, cluster_by="posted_day", order_identifies_row=True
+    )
 
 
 def split_valid(landed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -26,7 +26,8 @@ class KeyedStore:
 
     ``replace_on`` names the columns compared against the stored row; by
     default it is ``order``. A batch row replaces the stored one when it is
-    not worse on ``replace_on``.
+    not worse on ``replace_on``. ``order_identifies_row`` declares that rows
+    equal in keys and order are copies, so equal rows are not rewritten.
     """
 
     def __init__(
@@ -39,6 +40,7 @@ class KeyedStore:
         keep: str = "max",
         replace_on: Sequence[str] | None = None,
         cluster_by: str | None = None,
+        order_identifies_row: bool = False,
     ):
         if keep not in ("max", "min"):
             raise ValueError("keep is 'max' or 'min'")
@@ -50,6 +52,9 @@ class KeyedStore:
         self.keep = keep
         self.replace_on = list(replace_on) if replace_on is not None else list(order)
         self.cluster_by = cluster_by
+        # When rows equal in keys and order are copies, a batch row equal to the stored one changes nothing and
+        # its bucket need not be rewritten (a rerun of the same input then writes nothing).
+        self.order_identifies_row = order_identifies_row and self.replace_on == self.order
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows sorted inside each bucket by ``cluster_by``, so parquet row-group statistics skip by it."""
@@ -83,23 +88,21 @@ class KeyedStore:
             # written once and every stored key is an insert.
             self.clustered(best.repartition(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
             return self.read().select(*self.keys, F.lit("inserted").alias("action"))
-        else:
-            existing = existing.select(*best.columns)
-            old = existing.select(*self.keys, F.struct(*self.replace_on).alias("_old"))
-            new_key = F.struct(*[F.col(c) for c in self.replace_on])
-            not_worse = new_key >= F.col("_old") if self.keep == "max" else new_key <= F.col("_old")
-            joined = best.join(old, self.keys, "left")
-            winners = joined.filter(F.col("_old").isNull() | not_worse).withColumn(
-                "_action", F.when(F.col("_old").isNull(), F.lit("inserted")).otherwise(F.lit("updated"))
-            ).drop("_old")
-            stored_rows = existing
-        winners = winners.checkpoint()
-        touched = winners.select(BUCKET).distinct()
-        fresh = winners.drop("_action")
-        if stored_rows is not None:
+        existing = existing.select(*best.columns)
+        old = existing.select(*self.keys, F.struct(*self.replace_on).alias("_old"))
+        new_key = F.struct(*[F.col(c) for c in self.replace_on])
+        not_worse = new_key >= F.col("_old") if self.keep == "max" else new_key <= F.col("_old")
+        joined = best.join(old, self.keys, "left")
+        winners = joined.filter(F.col("_old").isNull() | not_worse).withColumn(
+            "_action", F.when(F.col("_old").isNull(), F.lit("inserted")).otherwise(F.lit("updated"))
+        )
+        write = ~new_key.eqNullSafe(F.col("_old")) if self.order_identifies_row else F.lit(True)
+        winners = winners.withColumn("_write", write).drop("_old").checkpoint()
+        changed = winners.filter(F.col("_write")).drop("_action", "_write")
+        if not changed.isEmpty():
+            touched = changed.select(BUCKET).distinct()
             # At most one row per bucket, and the bucket count is fixed, so this side is bounded.
-            kept = stored_rows.join(F.broadcast(touched), BUCKET, "left_semi").join(fresh.select(*self.keys), self.keys, "left_anti")
-            fresh = kept.unionByName(fresh)
-        new_buckets = self.clustered(fresh.repartition(BUCKET)).checkpoint()
-        overwrite_partitions(new_buckets, self.path, [BUCKET])
+            kept = existing.join(F.broadcast(touched), BUCKET, "left_semi").join(changed.select(*self.keys), self.keys, "left_anti")
+            new_buckets = self.clustered(kept.unionByName(changed).repartition(BUCKET)).checkpoint()
+            overwrite_partitions(new_buckets, self.path, [BUCKET])
         return winners.select(*self.keys, F.col("_action").alias("action"))

@@ -37,6 +37,26 @@ def test_merge_is_idempotent_and_order_free(spark, data_dir, scratch):
     assert sorted(a.read().select(cols).collect()) == sorted(b.read().select(cols).collect())
 
 
+
+def test_replayed_batch_rewrites_nothing(spark, data_dir, scratch):
+    obs = spark.read.parquet(os.path.join(data_dir, "odd", "observations.parquet")).withColumn("posted_day", posted_day())
+    early = obs.filter(F.col("fetched_at") < F.lit("2024-04-10").cast("timestamp"))
+    store = current_state_store(spark, f"{scratch}/s", buckets=4)
+    store.merge(early)
+    store.merge(obs)
+    files = {f: os.path.getmtime(f) for f in glob.glob(f"{scratch}/s/**/*.parquet", recursive=True)}
+    actions = store.merge(obs)  # the same rows again
+    assert {r["action"] for r in actions.collect()} == {"updated"}
+    assert {f: os.path.getmtime(f) for f in glob.glob(f"{scratch}/s/**/*.parquet", recursive=True)} == files
+    plain = KeyedStore(spark, f"{scratch}/p", keys=["id"], order=list(LANDING_ORDER), buckets=3)
+    plain.merge(early)
+    plain.merge(obs)
+    plain.merge(obs)
+    cols = [c for c in store.read().columns if c != "posted_day"]
+    mine = sorted((norm(tuple(r)) for r in store.read().select(cols).collect()), key=str)
+    theirs = sorted((norm(tuple(r)) for r in plain.read().select(cols).collect()), key=str)
+    assert mine == theirs
+
 def test_snapshot_reuses_only_non_empty(spark, scratch):
     calls = []
 
