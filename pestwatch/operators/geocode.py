@@ -2,8 +2,9 @@
 
 Spark has no spatial index, and a join on a pure range condition becomes a
 nested loop. So the small gazetteer side is expanded to the grid cells it
-covers and grouped into one sorted candidate list per cell; each point
-computes its own cell, takes that cell's list in one equi-join, and picks its
+covers and grouped into one sorted candidate list per cell (cells with many
+candidates are split into sub-cells with lists of their own); each point
+computes its cell and sub-cell, takes the list in equi-joins, and picks its
 answer from the list with array functions. No shuffle of the observations is
 needed when the cell table is broadcast, and a point never fans out into
 several rows that would have to be grouped again.
@@ -55,49 +56,95 @@ def place_shapes(places: DataFrame) -> DataFrame:
     return boxed.withColumn("area", area)
 
 
-def place_cells(places: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
-    """(cx, cy, cands): per grid cell, the places whose box touches it, smallest area first."""
+# A grid cell with more candidate places than DENSE_CANDS is split into SPLIT x SPLIT sub-cells, so the list a
+# point filters stays short where the gazetteer is dense (cities with many small areas).
+DENSE_CANDS = 64
+SPLIT = 10
+
+
+def _candidate() -> Column:
+    # A rectangle is decided by its bounding box, so only other shapes carry their ring into every cell they touch.
+    ring = F.when(F.col("is_box"), F.lit(None)).otherwise(F.col("ring")).alias("ring")
+    return F.struct("area", "place_id", "x0", "x1", "y0", "y1", "is_box", ring, "city", "province", "country")
+
+
+def place_cells(
+    places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE_CANDS
+) -> tuple[DataFrame, DataFrame]:
+    """The two levels of the gazetteer's cell index.
+
+    ``coarse`` holds (cx, cy, dense, cands): per grid cell, the places whose
+    box touches it, smallest area first, or ``dense`` and no list when there
+    are more than ``dense`` of them. ``fine`` holds (fx, fy, cands) for the
+    sub-cells of the dense cells. Cell indexes come from the sub-cell index
+    (``floor(x / (cell / SPLIT))``), and a cell is ``floor(sub / SPLIT)``, so
+    both levels nest exactly on points and places alike.
+    """
     shapes = place_shapes(places)
-    c = F.lit(cell)
-    cells = shapes.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("x0") / c), F.floor(F.col("x1") / c))).alias("cx"),
-    ).select(
+    fine = F.lit(cell / SPLIT)
+    bounds = shapes.select(
         "*",
-        F.explode(F.sequence(F.floor(F.col("y0") / c), F.floor(F.col("y1") / c))).alias("cy"),
+        F.floor(F.col("x0") / fine).alias("fx0"), F.floor(F.col("x1") / fine).alias("fx1"),
+        F.floor(F.col("y0") / fine).alias("fy0"), F.floor(F.col("y1") / fine).alias("fy1"),
     )
-    # A rectangle is decided by its bounding box, so only other shapes carry their ring into every cell they touch.
-    ring = F.when(F.col("is_box"), F.lit(None)).otherwise(F.col("ring")).alias("ring")
-    cand = F.struct("area", "place_id", "x0", "x1", "y0", "y1", "is_box", ring, "city", "province", "country")
-    return cells.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(cand)).alias("cands"))
+    n = F.lit(SPLIT)
+    coarse = bounds.select(
+        "*", F.explode(F.sequence(F.floor(F.col("fx0") / n), F.floor(F.col("fx1") / n))).alias("cx")
+    ).select("*", F.explode(F.sequence(F.floor(F.col("fy0") / n), F.floor(F.col("fy1") / n))).alias("cy"))
+    sizes = coarse.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("_n"))
+    dense_cells = sizes.filter(F.col("_n") > dense).select("cx", "cy")
+    lists = (
+        coarse.join(dense_cells, ["cx", "cy"], "left_anti")
+        .groupBy("cx", "cy")
+        .agg(F.array_sort(F.collect_list(_candidate())).alias("cands"))
+        .withColumn("dense", F.lit(False))
+    )
+    coarse_index = lists.unionByName(
+        dense_cells.withColumn("cands", F.lit(None).cast(lists.schema["cands"].dataType)).withColumn("dense", F.lit(True))
+    )
+    in_dense = coarse.join(dense_cells, ["cx", "cy"])
+    # The sub-cells of one dense cell that a place's box touches.
+    fx_lo = F.greatest(F.col("fx0"), F.col("cx") * n)
+    fx_hi = F.least(F.col("fx1"), F.col("cx") * n + n - 1)
+    fy_lo = F.greatest(F.col("fy0"), F.col("cy") * n)
+    fy_hi = F.least(F.col("fy1"), F.col("cy") * n + n - 1)
+    fine_index = (
+        in_dense.select("*", F.explode(F.sequence(fx_lo, fx_hi)).alias("fx"))
+        .select("*", F.explode(F.sequence(fy_lo, fy_hi)).alias("fy"))
+        .groupBy("fx", "fy")
+        .agg(F.array_sort(F.collect_list(_candidate())).alias("cands"))
+    )
+    return coarse_index, fine_index
 
 
 MAX_CELL_ROWS = 2_000_000
 MAX_CELL_VERTICES = 20_000_000
 
 
-# Cell indexes built in this application, by gazetteer plan and cell size.
+# Cell indexes built in this application, by gazetteer plan, cell size and density bound.
 _CELL_INDEX: dict = {}
 
 
 def broadcast_cells(cells: DataFrame) -> DataFrame:
-    """Broadcast the cell table when one pass proves both its row and its vertex count small."""
-    vertices = F.aggregate(F.col("cands"), F.lit(0).cast("long"), lambda acc, c: acc + F.coalesce(F.size(c["ring"]), F.lit(0)))
+    """Broadcast a cell table when one pass proves both its row and its vertex count small."""
+    lists = F.coalesce(F.col("cands"), F.array())
+    vertices = F.aggregate(lists, F.lit(0).cast("long"), lambda acc, c: acc + F.coalesce(F.size(c["ring"]), F.lit(0)))
     stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(vertices).alias("v")).first()
     small = stats["n"] <= MAX_CELL_ROWS and (stats["v"] or 0) <= MAX_CELL_VERTICES
     return F.broadcast(cells) if small else cells
 
 
-def cell_index(places: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
-    """The gazetteer's cell table, built and size-checked once per application and gazetteer.
+def cell_index(places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE_CANDS) -> tuple[DataFrame, DataFrame]:
+    """The gazetteer's two-level cell index, built and size-checked once per application and gazetteer.
 
     The gazetteer is a fixed dimension shared by every job, so its derived
     index is kept in executor memory (recomputed from the gazetteer if lost).
     """
-    key = (places.sparkSession.sparkContext.applicationId, places.semanticHash(), cell)
+    key = (places.sparkSession.sparkContext.applicationId, places.semanticHash(), cell, dense)
     index = _CELL_INDEX.get(key)
     if index is None:
-        index = _CELL_INDEX[key] = broadcast_cells(place_cells(places, cell).cache())
+        coarse, fine = place_cells(places, cell, dense)
+        index = _CELL_INDEX[key] = (broadcast_cells(coarse.cache()), broadcast_cells(fine.cache()))
     return index
 
 
@@ -107,6 +154,7 @@ def geocode_within(
     lon: str = "lon",
     lat: str = "lat",
     cell: float = CELL_DEGREES,
+    dense: int = DENSE_CANDS,
 ) -> DataFrame:
     """Add place_id, city, province and country of the smallest place containing the point.
 
@@ -114,17 +162,27 @@ def geocode_within(
     point gives nulls; a point no place contains gives a null place_id and
     three empty strings.
     """
-    cells = cell_index(places, cell)
+    coarse, fine = cell_index(places, cell, dense)
     x, y = F.col(lon), F.col(lat)
-    c = F.lit(cell)
-    pts = rows.withColumn("_cx", F.floor(x / c)).withColumn("_cy", F.floor(y / c))
-    joined = pts.join(cells, (F.col("cx") == F.col("_cx")) & (F.col("cy") == F.col("_cy")), "left")
+    sub, n = F.lit(cell / SPLIT), F.lit(SPLIT)
+    pts = (
+        rows.withColumn("_fx", F.floor(x / sub))
+        .withColumn("_fy", F.floor(y / sub))
+        .withColumn("_cx", F.floor(F.col("_fx") / n))
+        .withColumn("_cy", F.floor(F.col("_fy") / n))
+    )
+    coarse = coarse.select("cx", "cy", "dense", F.col("cands").alias("_coarse"))
+    fine = fine.select("fx", "fy", F.col("cands").alias("_fine"))
+    joined = pts.join(coarse, (F.col("cx") == F.col("_cx")) & (F.col("cy") == F.col("_cy")), "left").join(
+        fine, F.col("dense") & (F.col("fx") == F.col("_fx")) & (F.col("fy") == F.col("_fy")), "left"
+    )
+    cands = F.when(F.coalesce(F.col("dense"), F.lit(False)), F.col("_fine")).otherwise(F.col("_coarse"))
 
     def contains(p):
         in_box = (p["x0"] <= x) & (x <= p["x1"]) & (p["y0"] <= y) & (y <= p["y1"])
         return in_box & (p["is_box"] | F.coalesce(geo.point_in_ring(p["ring"], x, y), F.lit(False)))
 
-    hit = F.get(F.filter(F.col("cands"), contains), 0)
+    hit = F.get(F.filter(cands, contains), 0)
     has_point = x.isNotNull() & y.isNotNull()
 
     def text(field: str) -> Column:

@@ -3,10 +3,11 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pestwatch.functions.geo import EARTH_RADIUS_KM
-from pestwatch.operators.geocode import geocode_within, nearest_place
+from pestwatch.operators.geocode import DENSE_CANDS, geocode_within, nearest_place
 
 PLACE_SCHEMA = (
     "place_id bigint, place_type string, city string, town string, village string, municipality string, county string, "
@@ -37,7 +38,8 @@ def area(ring):
     return abs(s) / 2
 
 
-def test_within_equals_brute_force(spark):
+@pytest.mark.parametrize("dense", [DENSE_CANDS, 2, 0])
+def test_within_equals_brute_force(spark, dense):
     rnd = random.Random(7)
     places = []
     for pid in range(1, 60):
@@ -51,9 +53,11 @@ def test_within_equals_brute_force(spark):
     places.append((999, "t", "", "", "v", None, None, None, None, "us", box(-100.0, 40.0, -99.0, 41.0), -99.5, 40.5))
     pts = [(i, rnd.uniform(-135, -55), rnd.uniform(25, 75)) for i in range(400)]
     pts += [(1000, -100.0, 40.0), (1001, -99.0, 41.0), (1002, None, None)]
+    # Points on sub-cell and cell edges, where rounding of the cell index could go either way.
+    pts += [(1100 + k, -100.0 + k / 10, 40.0 + k / 10) for k in range(11)] + [(1200, -99.99999999999999, 40.30000000000001)]
     pdf = spark.createDataFrame(places, PLACE_SCHEMA)
     rows = spark.createDataFrame(pts, "id long, lon double, lat double")
-    got = {r["id"]: (r["place_id"], r["city"], r["province"], r["country"]) for r in geocode_within(rows, pdf).collect()}
+    got = {r["id"]: (r["place_id"], r["city"], r["province"], r["country"]) for r in geocode_within(rows, pdf, dense=dense).collect()}
     for i, x, y in pts:
         if x is None:
             assert got[i] == (None, None, None, None)
