@@ -244,20 +244,30 @@ def flag_comments(spark: SparkSession, base: str, terms: Sequence[str] = config.
     )
 
 
-def observation_page(spark: SparkSession, base: str, day=config.DEFAULT_DAY, page: int = 2, per_page: int = 200) -> DataFrame:
+# Deepest page end served by a top-k; deeper pages number the whole day with a distributed sort instead.
+TOP_K_ROWS = 100_000
+
+
+def observation_page(
+    spark: SparkSession, base: str, day=config.DEFAULT_DAY, page: int = 2, per_page: int = 200, top_k_rows: int = TOP_K_ROWS
+) -> DataFrame:
     """Page ``page`` (from 1) of ``per_page`` rows of the day, newest posting first.
 
-    The page is a top-k: only the first page * per_page rows are ever sorted
-    together.
+    A shallow page is a top-k: only the first page * per_page rows are ever
+    sorted together. A top-k gathers its k rows in one task, so a page that
+    ends beyond ``top_k_rows`` numbers the day's rows with a range-partitioned
+    sort instead, and keeps the page's ranks.
     """
     if page < 1 or per_page < 1:
         raise ValueError("page and per_page start at 1")
     rows = latest_where(read_table(spark, base, "observations"), lambda df: df.filter(C.posted_on(day)))
     rows = rows.select("id", C.posted_at().alias("posted_at"))
     order = [F.col("posted_at").desc(), F.col("id").desc()]
-    top = rows.orderBy(*order).limit(page * per_page)
-    ranked = row_numbers(top, [], order, "rank").withColumn("rank", F.col("rank") + 1)
-    return ranked.filter(F.col("rank") > (page - 1) * per_page).select("rank", "id", "posted_at")
+    end = page * per_page
+    if end <= top_k_rows:
+        rows = rows.orderBy(*order).limit(end)
+    ranked = row_numbers(rows, [], order, "rank").withColumn("rank", F.col("rank") + 1)
+    return ranked.filter(F.col("rank").between((page - 1) * per_page + 1, end)).select("rank", "id", "posted_at")
 
 
 def recent_observations_ordered(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF, n: int = config.COMMENT_DAYS) -> DataFrame:

@@ -1,7 +1,9 @@
 """Row numbering, latest versions and de-duplication against plain windows."""
 
+import os
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -57,3 +59,15 @@ def test_dedupe_first_is_idempotent(spark):
     twice = dedupe_first(once, ["fetched_at", "request_id", "page", "position"])
     assert sorted(once.collect()) == sorted(twice.collect())
     assert {r["id"]: r["v"] for r in once.collect()} == {1: "a", 2: "c", 3: "e"}
+
+
+
+@pytest.mark.parametrize("page,per_page", [(1, 50), (2, 200), (3, 7), (400, 200)])
+def test_deep_pages_equal_top_k_pages(spark, data_dir, page, per_page):
+    from pestwatch.plans import records
+
+    base = os.path.join(data_dir, "sf0.01")
+    top = sorted(map(tuple, records.observation_page(spark, base, page=page, per_page=per_page).collect()))
+    numbered = sorted(map(tuple, records.observation_page(spark, base, page=page, per_page=per_page, top_k_rows=0).collect()))
+    assert top == numbered
+    assert [r[0] for r in top] == list(range((page - 1) * per_page + 1, (page - 1) * per_page + 1 + len(top)))
