@@ -4,7 +4,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from pestwatch.functions.geo import EARTH_RADIUS_KM
 from pestwatch.operators.geocode import DENSE_CANDS, geocode_within, nearest_place
