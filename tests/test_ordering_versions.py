@@ -61,7 +61,6 @@ def test_dedupe_first_is_idempotent(spark):
     assert {r["id"]: r["v"] for r in once.collect()} == {1: "a", 2: "c", 3: "e"}
 
 
-
 @pytest.mark.parametrize("page,per_page", [(1, 50), (2, 200), (3, 7), (400, 200)])
 def test_deep_pages_equal_top_k_pages(spark, data_dir, page, per_page):
     from pestwatch.plans import records
@@ -71,3 +70,28 @@ def test_deep_pages_equal_top_k_pages(spark, data_dir, page, per_page):
     numbered = sorted(map(tuple, records.observation_page(spark, base, page=page, per_page=per_page, top_k_rows=0).collect()))
     assert top == numbered
     assert [r[0] for r in top] == list(range((page - 1) * per_page + 1, (page - 1) * per_page + 1 + len(top)))
+
+
+def test_hot_id_versions_equal_brute_force(spark):
+    rnd = random.Random(5)
+    rows = []
+    for k in range(3000):
+        # A third of all rows are versions (and repeated deliveries) of one observation.
+        oid = 7 if k % 3 == 0 else rnd.randrange(100, 400)
+        req, page, pos = rnd.randrange(1, 40), rnd.randrange(1, 5), rnd.randrange(0, 3)
+        day = 1 + (req % 28)
+        rows.append((oid, req, page, pos, f"2024-04-{day:02d} 00:00:00", f"v{oid}-{req}-{page}-{pos}"))
+    rows += rows[:500]  # whole pages delivered twice
+    df = spark.createDataFrame(rows, "id long, request_id long, page int, position int, ts string, v string").withColumn(
+        "fetched_at", F.to_timestamp("ts")
+    ).drop("ts").repartition(6)
+    best = {}
+    for oid, req, page, pos, ts, v in rows:
+        key = (ts, req, page, pos)
+        if oid not in best or key > best[oid][0]:
+            best[oid] = (key, v)
+    assert {r["id"]: r["v"] for r in latest_versions(df).collect()} == {k: v for k, (_, v) in best.items()}
+    keep = lambda d: d.filter(F.col("page") >= 3)
+    got = sorted((r["id"], r["v"]) for r in latest_where(df, keep).collect())
+    want = sorted((k, v) for k, (key, v) in best.items() if key[2] >= 3)
+    assert got == want
