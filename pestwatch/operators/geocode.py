@@ -70,13 +70,14 @@ def _candidate() -> Column:
 
 def place_cells(
     places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE_CANDS
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame | None]:
     """The two levels of the gazetteer's cell index.
 
     ``coarse`` holds (cx, cy, dense, cands): per grid cell, the places whose
     box touches it, smallest area first, or ``dense`` and no list when there
     are more than ``dense`` of them. ``fine`` holds (fx, fy, cands) for the
-    sub-cells of the dense cells. Cell indexes come from the sub-cell index
+    sub-cells of the dense cells; it is None when no cell is dense, which one
+    small aggregation over the cell sizes decides. Cell indexes come from the sub-cell index
     (``floor(x / (cell / SPLIT))``), and a cell is ``floor(sub / SPLIT)``, so
     both levels nest exactly on points and places alike.
     """
@@ -93,6 +94,9 @@ def place_cells(
     ).select("*", F.explode(F.sequence(F.floor(F.col("fy0") / n), F.floor(F.col("fy1") / n))).alias("cy"))
     sizes = coarse.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("_n"))
     dense_cells = sizes.filter(F.col("_n") > dense).select("cx", "cy")
+    if dense_cells.isEmpty():
+        lists = coarse.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(_candidate())).alias("cands"))
+        return lists.withColumn("dense", F.lit(False)), None
     lists = (
         coarse.join(dense_cells, ["cx", "cy"], "left_anti")
         .groupBy("cx", "cy")
@@ -134,7 +138,9 @@ def broadcast_cells(cells: DataFrame) -> DataFrame:
     return F.broadcast(cells) if small else cells
 
 
-def cell_index(places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE_CANDS) -> tuple[DataFrame, DataFrame]:
+def cell_index(
+    places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE_CANDS
+) -> tuple[DataFrame, DataFrame | None]:
     """The gazetteer's two-level cell index, built and size-checked once per application and gazetteer.
 
     The gazetteer is a fixed dimension shared by every job, so its derived
@@ -144,7 +150,9 @@ def cell_index(places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE
     index = _CELL_INDEX.get(key)
     if index is None:
         coarse, fine = place_cells(places, cell, dense)
-        index = _CELL_INDEX[key] = (broadcast_cells(coarse.cache()), broadcast_cells(fine.cache()))
+        index = _CELL_INDEX[key] = (
+            broadcast_cells(coarse.cache()), None if fine is None else broadcast_cells(fine.cache())
+        )
     return index
 
 
@@ -172,11 +180,12 @@ def geocode_within(
         .withColumn("_cy", F.floor(F.col("_fy") / n))
     )
     coarse = coarse.select("cx", "cy", "dense", F.col("cands").alias("_coarse"))
-    fine = fine.select("fx", "fy", F.col("cands").alias("_fine"))
-    joined = pts.join(coarse, (F.col("cx") == F.col("_cx")) & (F.col("cy") == F.col("_cy")), "left").join(
-        fine, F.col("dense") & (F.col("fx") == F.col("_fx")) & (F.col("fy") == F.col("_fy")), "left"
-    )
-    cands = F.when(F.coalesce(F.col("dense"), F.lit(False)), F.col("_fine")).otherwise(F.col("_coarse"))
+    joined = pts.join(coarse, (F.col("cx") == F.col("_cx")) & (F.col("cy") == F.col("_cy")), "left")
+    cands = F.col("_coarse")
+    if fine is not None:
+        fine = fine.select("fx", "fy", F.col("cands").alias("_fine"))
+        joined = joined.join(fine, F.col("dense") & (F.col("fx") == F.col("_fx")) & (F.col("fy") == F.col("_fy")), "left")
+        cands = F.when(F.coalesce(F.col("dense"), F.lit(False)), F.col("_fine")).otherwise(cands)
 
     def contains(p):
         in_box = (p["x0"] <= x) & (x <= p["x1"]) & (p["y0"] <= y) & (y <= p["y1"])
