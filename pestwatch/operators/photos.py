@@ -8,6 +8,7 @@ preprocessing and scoring are fused, and tensors are never shuffled.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -60,10 +61,13 @@ def decode_photos(files: DataFrame) -> DataFrame:
     return spread(files.select("url", "content")).mapInPandas(decode_batches, DECODED_SCHEMA)
 
 
+@functools.lru_cache(maxsize=1024)
 def interpolation_matrix(n_in: int, n_out: int, start: int, count: int) -> np.ndarray:
     """Rows ``start .. start+count`` of the bilinear resampling matrix from ``n_in`` to ``n_out`` samples.
 
     Pixel centres are aligned (half-pixel offsets) and edges are clamped.
+    Photos repeat a few sizes, so matrices are kept per size in each worker
+    (read-only).
     """
     pos = np.clip((np.arange(start, start + count) + 0.5) * n_in / n_out - 0.5, 0, n_in - 1)
     lo = np.floor(pos).astype(int)
@@ -71,8 +75,10 @@ def interpolation_matrix(n_in: int, n_out: int, start: int, count: int) -> np.nd
     frac = (pos - lo).astype(np.float32)
     m = np.zeros((count, n_in), dtype=np.float32)
     rows = np.arange(count)
-    np.add.at(m, (rows, lo), 1 - frac)
-    np.add.at(m, (rows, hi), frac)
+    # Each statement touches one cell per row; where an edge clamps hi onto lo the second adds to the first.
+    m[rows, lo] += 1 - frac
+    m[rows, hi] += frac
+    m.flags.writeable = False
     return m
 
 
@@ -98,12 +104,14 @@ def to_tensor(
     my = interpolation_matrix(h, new_h, top, crop)
     mx = interpolation_matrix(w, new_w, left, crop)
     img = pix.astype(np.float32)
-    rows = np.tensordot(my, img, axes=(1, 0))  # crop x w x 3
-    out = np.tensordot(rows, mx, axes=(1, 1))  # crop x 3 x crop
-    out = out.transpose(1, 0, 2) / 255.0  # 3 x crop x crop
-    m = np.asarray(mean, dtype=np.float32)[:, None, None]
-    sd = np.asarray(std, dtype=np.float32)[:, None, None]
-    return np.ascontiguousarray((out - m) / sd, dtype=np.float32)
+    sd = np.asarray(std, dtype=np.float32)
+    out = np.empty((3, crop, crop), dtype=np.float32)
+    for c in range(3):
+        out[c] = my @ img[:, :, c] @ mx.T
+    # (v / 255 - mean) / std as one multiply and one subtract per channel.
+    out *= (1.0 / (255.0 * sd))[:, None, None]
+    out -= (np.asarray(mean, dtype=np.float32) / sd)[:, None, None]
+    return out
 
 
 def spread(files: DataFrame) -> DataFrame:
