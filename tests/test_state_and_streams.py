@@ -106,3 +106,14 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch, job):
     got = sorted(tuple(norm(v) for v in r) for r in read().collect())
     _, want = oracle_rows(base, oracle)
     assert got == sorted(want.elements())
+
+
+def test_merge_actions(spark, scratch):
+    rows = [(1, 1, "a"), (2, 1, "b"), (2, 1, "b"), (3, 5, "c")]
+    store = KeyedStore(spark, f"{scratch}/k", keys=["id"], order=["v"], buckets=2)
+    first = store.merge(spark.createDataFrame(rows, "id long, v long, s string"))
+    assert sorted((r["id"], r["action"]) for r in first.collect()) == [(1, "inserted"), (2, "inserted"), (3, "inserted")]
+    later = [(2, 2, "b2"), (3, 4, "older"), (4, 1, "d")]
+    second = store.merge(spark.createDataFrame(later, "id long, v long, s string"))
+    assert sorted((r["id"], r["action"]) for r in second.collect()) == [(2, "updated"), (4, "inserted")]
+    assert sorted((r["id"], r["s"]) for r in store.read().collect()) == [(1, "a"), (2, "b2"), (3, "c"), (4, "d")]
