@@ -105,3 +105,38 @@ def test_geocode_plan_has_no_nested_loop(spark):
     plan = geocode_within(rows, places)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
     assert "BroadcastHashJoin" in plan or "HashJoin" in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_nearest_place_query_equals_brute_force_on_the_tables(spark, data_dir, folder):
+    import os
+
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from pestwatch.plans import records
+
+    base = os.path.join(data_dir, folder)
+    radius = 50.0
+    pts = [
+        (r["id"], r["lon"], r["lat"])
+        for r in records.observation_points(spark, base).collect()
+        if r["lon"] is not None and r["lat"] is not None and -90.0 <= r["lat"] <= 90.0
+    ]
+    places = pq.read_table(os.path.join(base, "places.parquet"), columns=["place_id", "center_lon", "center_lat"]).to_pandas()
+    places = places.dropna().sort_values("place_id")
+    pid = places["place_id"].to_numpy()
+    plat, plon = np.radians(places["center_lat"].to_numpy()), np.radians(places["center_lon"].to_numpy())
+    got = {r["id"]: (r["place_id"], r["distance_km"]) for r in records.nearest_place(spark, base, radius).collect()}
+    assert set(got) == {i for i, _, _ in pts}
+    for i, x, y in pts:
+        lat, lon = math.radians(y), math.radians(x)
+        h = np.sin((plat - lat) / 2) ** 2 + math.cos(lat) * np.cos(plat) * np.sin((plon - lon) / 2) ** 2
+        d = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(h)))
+        if d.min() > radius:
+            assert got[i] == (None, None), i
+            continue
+        best = d.min()
+        tied = set(pid[np.abs(d - best) <= 1e-9].tolist())
+        assert got[i][0] in tied and (len(tied) == 1 or got[i][0] == min(tied)), i
+        assert abs(got[i][1] - best) < 1e-6, i
