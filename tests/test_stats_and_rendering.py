@@ -154,3 +154,22 @@ def test_digest_and_outbox_follow_the_sections(spark, data_dir):
     assert sorted((m["report"], m["email"]) for m in messages) == sorted(wanted)
     for m in messages:
         assert m["subject"] == digests[m["report"]]["subject"] and m["body"] == digests[m["report"]]["body"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_comments_digest_counts_the_report(spark, data_dir, folder):
+    from pestwatch.plans import comment_report
+
+    base = os.path.join(data_dir, folder)
+    com = {r["report"]: r for r in digest.report_digest(spark, base).collect()}["comments"]
+    n = comment_report.comment_report(spark, base).count()
+    first, last = comment_report.window_days(config.DEFAULT_AS_OF)
+    assert (com["period_start"], com["period_end"]) == (first, last)
+    assert com["n_rows"] == n
+    assert com["status"] == ("ok" if n else "empty")
+    if n:
+        assert com["section_titles"] == [config.COMMENTS_SECTION_TITLE]
+        assert com["subject"] == f"Flagged Comments from {first} to {last}"
+    else:
+        assert com["section_titles"] == [] and config.COMMENTS_EMPTY_MESSAGE in com["body"]
+        assert com["subject"] == f"No Flagged Comments from {first} to {last}"
