@@ -1,9 +1,10 @@
-"""Exact row numbers without single-task windows.
+"""Exact row numbers without unbounded single-task windows.
 
 A window with no partition, or partitioned by a hot key, sends all of its
-rows through one task. Here rows are numbered from a distributed global sort
-instead: range partitioning splits even a huge group over many tasks, each
-row's position inside its sorted partition comes from
+rows through one task. Inputs proven small by a bounded count take a window
+(every group is then bounded too). Larger ones are numbered from a
+distributed global sort instead: range partitioning splits even a huge group
+over many tasks, each row's position inside its sorted partition comes from
 ``monotonically_increasing_id`` (partition index in the upper bits, position
 in the lower 33), and small per-partition and per-group tables turn positions
 into exact numbers.
@@ -49,14 +50,30 @@ def global_index(df: DataFrame, order: list[Column]) -> DataFrame:
     )
 
 
-def row_numbers(df: DataFrame, group: list[str], order: list[Column], name: str = "row_no") -> DataFrame:
+# Inputs of at most this many rows are numbered with a window per group: no group can be larger than the input.
+SMALL_INPUT_ROWS = 100_000
+
+
+def row_numbers(
+    df: DataFrame, group: list[str], order: list[Column], name: str = "row_no", small_rows: int = SMALL_INPUT_ROWS
+) -> DataFrame:
     """Add ``name``: 0-based row number within each ``group`` in ``order``.
 
-    Equals ``row_number() - 1`` over (partition by group order by order) but
-    no group is ever processed by a single task.
+    Equals ``row_number() - 1`` over (partition by group order by order).
+    The input is kept while a count bounded by ``small_rows`` decides the
+    method. A small input (a day's report, say) is written once as a
+    reliable checkpoint and numbered by a window per group, which is bounded
+    by the input. A larger one is numbered from a distributed global sort,
+    so no group, however hot, is processed by a single task.
     """
+    source = df.persist()
+    if source.limit(small_rows + 1).count() <= small_rows:
+        frozen = source.checkpoint()
+        source.unpersist()
+        w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
+        return frozen.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
     full = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    indexed = global_index(df, full)
+    indexed = global_index(source, full)
     if not group:
         return indexed.withColumnRenamed("_gidx", name).withColumn(name, F.col(name).cast("int"))
     keys = [f"_k{i}" for i in range(len(group))]

@@ -11,17 +11,18 @@ from pestwatch.operators.ordering import row_numbers
 from pestwatch.operators.versions import dedupe_first, latest_versions, latest_where
 
 
-def test_row_numbers_equal_window(spark):
+@pytest.mark.parametrize("small_rows", [100_000, 0])
+def test_row_numbers_equal_window(spark, small_rows):
     rnd = random.Random(3)
     # One hot group holds most rows; a null group is a group of its own.
     data = [(i, rnd.choice(["hot"] * 8 + ["a", "b", None]), rnd.choice(["x", "", "y", "z"])) for i in range(3000)]
     df = spark.createDataFrame(data, "id long, g string, p string").repartition(7)
     order = [F.col("p").asc(), F.col("id").asc()]
-    got = {r["id"]: r["row_no"] for r in row_numbers(df, ["g"], order).collect()}
+    got = {r["id"]: r["row_no"] for r in row_numbers(df, ["g"], order, small_rows=small_rows).collect()}
     w = Window.partitionBy("g").orderBy("p", "id")
     want = {r["id"]: r["rn"] - 1 for r in df.withColumn("rn", F.row_number().over(w)).collect()}
     assert got == want
-    glob = {r["id"]: r["row_no"] for r in row_numbers(df, [], [F.col("id").desc()]).collect()}
+    glob = {r["id"]: r["row_no"] for r in row_numbers(df, [], [F.col("id").desc()], small_rows=small_rows).collect()}
     assert glob == {i: 2999 - i for i in range(3000)}
 
 
