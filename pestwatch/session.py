@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,27 +74,17 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers that do not have it installed.
 
-    Steps that run Python on executors call this; it zips the package into
-    the shared work folder once per application and adds it with addPyFile.
-    Clusters that install the package on every node pay only a cheap check.
+    Steps that run Python on executors call this. Once per application it
+    zips the package on the driver and hands the file to Spark, which serves
+    it to every executor, whatever kind of store the work folder lies in.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    root = os.path.dirname(os.path.abspath(__file__))
-    folder = f"{work_dir(spark)}/pestwatch/pyfiles/{sc.applicationId}"
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" not in local:
-        os.makedirs(local, exist_ok=True)
-        target = f"{local}/pestwatch.zip"
-        with zipfile.ZipFile(target, "w") as zf:
-            for dirpath, _, files in os.walk(root):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(dirpath, name)
-                        zf.write(full, os.path.join("pestwatch", os.path.relpath(full, root)))
-        sc.addPyFile(target)
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="pestwatch-package-")) / "pestwatch.zip"
+    with zipfile.ZipFile(target, "w") as archive:
+        for path in sorted(package.rglob("*.py")):
+            archive.write(path, path.relative_to(package.parent))
+    sc.addPyFile(str(target))
     _SHIPPED.add(sc.applicationId)
