@@ -2,8 +2,10 @@
 
 The search follows a token-group matrix. Similar documents are put into groups
 of bounded size, and the matrix notes which shingles occur in which group. Two
-groups meet only where they share a shingle among the rarest quarter of some
-document on either side, which every similar pair does. For a query document,
+groups meet only where they share one of the first shingles of some document on
+either side, in an order common to all, which every similar pair does. Documents
+with too few shared shingles there cannot have a link and are left out early.
+For a query document,
 its overlap with the union of a group bounds its similarity to all members;
 only the groups that qualify are opened and compared exactly.
 
@@ -24,6 +26,7 @@ from pestwatch.llm.text import per_text, read_table, words
 from pestwatch.session import broadcast_if_small, ship_package
 
 SHINGLE, PERCENT = 5, 75  # words of a shingle; least similarity of a link in percent
+EXTRA = 15  # percent of a document's shingles that are looked at beyond the least, to demand more than one in common
 GROUP_SIZE, GROUP_SHINGLES = 256, 200_000  # documents and shingles of a group, on average
 COMMON_SHINGLES = 100_000  # the most common shingles, which are looked at last; the bound affects speed only
 CANDIDATE_ROWS = 1_000_000  # of 16 bytes: the most that is broadcast to find candidate texts again
@@ -71,7 +74,7 @@ def _signature(common: np.ndarray):
             s = shingle_set(text)
             last = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
             need = -(-PERCENT * len(s) // 100)
-            firsts.append(np.concatenate([s[~last], s[last]])[: len(s) - need + 1] if len(s) else s)
+            firsts.append(np.concatenate([s[~last], s[last]])[: len(s) - need + -(-EXTRA * len(s) // 100)] if len(s) else s)
             keys.append(np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64) if len(s) else None)
             sizes.append(len(s))
         return {"key": pa.array(keys, pa.int64()), "n": pa.array(sizes, pa.int64()), "first": _lists(firsts)}
@@ -174,6 +177,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = docs.select("doc_id", text_key.alias("text_key"), _signature(common_shingles(docs))(F.col("text")).alias("s")).select("doc_id", "text_key", "s.*").checkpoint()
     postings = signed.select(F.explode("first").alias("shingle"), "key", "n").repartition("shingle").sortWithinPartitions("shingle", "key")
     shared = postings.mapInArrow(_shared, "shingle long, key long, n long").checkpoint()
+    # A similar pair has its first EXTRA percent of common shingles in both lists. The other document may be smaller, by PERCENT.
+    enough = shared.groupBy("key").agg(F.count(F.lit(1)).alias("in_common"), F.first("n").alias("n")).where(F.col("in_common") * 10_000 >= F.col("n") * (EXTRA * PERCENT))
+    shared = shared.join(enough.select("key"), "key").select("shingle", "key", "n").checkpoint()
     groups = _grouped(shared).checkpoint()
 
     found_in = shared.join(groups, "key").select("shingle", "group").distinct()
