@@ -74,7 +74,7 @@ def discounts(times: list[int]) -> list[float]:
 
 @dataclass
 class KatzModel:
-    """Totals of the training texts, and tables of words (key, n, value) and pairs (key, n, value).
+    """Totals of the training texts, and tables of words (key, n, value, p) and pairs (key, n, value).
 
     A text's log10 probability is ``begin``, plus the value of each word, plus
     the value of each pair that is in the table.
@@ -120,7 +120,7 @@ def train_katz(texts: DataFrame, min_pair: int = MIN_PAIR) -> KatzModel:
     backoff = after.join(singles, "word").select("word", "of_word", fit.alias("fit"), F.log10((1 - fit * mass) / (1 - F.col("taken"))).alias("backoff")).checkpoint()
 
     own = F.when(F.col("word") == BEGIN, 0.0).otherwise(F.log10("p"))
-    word_values = singles.join(backoff.select("word", "backoff"), "word", "left").select(F.col("word").alias("key"), F.col("of_word").alias("n"), (own + F.coalesce("backoff", F.lit(0.0))).alias("value")).checkpoint()
+    word_values = singles.join(backoff.select("word", "backoff"), "word", "left").select(F.col("word").alias("key"), F.col("of_word").alias("n"), (own + F.coalesce("backoff", F.lit(0.0))).alias("value"), "p").checkpoint()
     gain = F.log10(F.col("fit") * F.col("kept") / F.col("of_word")) - F.col("backoff") - F.log10("p")
     key = F.col("h").bitwiseXOR(F.shiftleft("w", 17).bitwiseOR(F.shiftrightunsigned("w", 47)))  # as pair_keys
     pair_values = pairs.join(backoff.withColumnRenamed("word", "h"), "h").select(key.alias("key"), "n", gain.alias("value")).checkpoint()
