@@ -148,13 +148,14 @@ def train_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageM
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("of_lang"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) * F.col("of_lang") < 1_000_003 * sample
     chosen = rows.join(F.broadcast(sizes), "lang").where(drawn)  # one row per language
-    picked = chosen.select("lang", "doc_id", per_text(features, "used array<int>, value array<float>")(F.col("text")).alias("f")).collect()
-    picked.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.lang, len(r.f.used)))
-    languages = sorted({r.lang for r in picked})
+    found_in = chosen.select("lang", "doc_id", per_text(features, "used array<int>, value array<float>")(F.col("text")).alias("f")).select("lang", "doc_id", "f.*").toArrow()
+    order = sorted(range(found_in.num_rows), key=lambda i: (found_in["doc_id"][i].as_py() or 0, found_in["lang"][i].as_py(), len(found_in["used"][i])))
+    languages = sorted(set(found_in["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], idf, np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     index = {lang: i for i, lang in enumerate(languages)}
-    return train_ftrl([(np.array(r.f.used), np.array(r.f.value), index[r.lang]) for r in picked], languages, idf)
+    row = lambda i: (found_in["used"][i].values.to_numpy(), found_in["value"][i].values.to_numpy(), index[found_in["lang"][i].as_py()])
+    return train_ftrl([row(i) for i in order], languages, idf)
 
 
 def identify(column: Column, model: LanguageModel) -> Column:
