@@ -8,6 +8,7 @@ preprocessing and scoring are fused, and tensors are never shuffled.
 
 from __future__ import annotations
 
+import struct
 import functools
 from collections.abc import Callable, Iterator
 
@@ -36,7 +37,7 @@ def decode(content) -> tuple[np.ndarray | None, str | None]:
         return None, MISSING
     try:
         return decode_png(bytes(content)), None
-    except (ValueError, IndexError):
+    except (ValueError, IndexError, struct.error):
         return None, UNDECODABLE
 
 

@@ -75,18 +75,19 @@ def comment_report_rows(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_
 
 
 def stored_comment_report(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF, n_days: int = config.COMMENT_DAYS,
-                          terms: Sequence[str] = config.ALERT_TERMS, group: str = config.COMMENT_GROUP) -> DataFrame:
-    """The report for ``as_of``, served from its stored snapshot when a non-empty one exists."""
+                          terms: Sequence[str] = config.ALERT_TERMS, group: str = config.COMMENT_GROUP,
+                          refresh: bool = False) -> DataFrame:
+    """The report for ``as_of``, served from its stored snapshot when a non-empty one exists, unless ``refresh`` is set."""
     params = {"base": base, "n_days": n_days, "terms": list(terms), "group": group}
     root = f"{job_dir(spark, 'comment_report_snapshots')}/results"
     return stored.snapshot(
-        spark, root, C.as_date(as_of), params, lambda: comment_report_rows(spark, base, as_of, n_days, terms, group)
+        spark, root, C.as_date(as_of), params, lambda: comment_report_rows(spark, base, as_of, n_days, terms, group), refresh
     )
 
 
 def comment_report(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Comment report for ``as_of``; the result is stored, and its status recorded ('empty' when no row)."""
-    rows = stored_comment_report(spark, base, as_of)
+    rows = stored_comment_report(spark, base, as_of, refresh=True)
     status = "ok" if not rows.isEmpty() else "empty"
     status_row = spark.createDataFrame(
         [(C.as_date(as_of), "comments", status)], "report_date date, report string, status string"

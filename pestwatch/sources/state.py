@@ -87,7 +87,8 @@ class KeyedStore:
             # First load: nothing stored can conflict, and the input does not read the table, so the rows are
             # written once and every stored key is an insert.
             self.clustered(best.repartition(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-            return self.read().select(*self.keys, F.lit("inserted").alias("action"))
+            stored = self.read()  # none after a first batch without rows
+            return (best if stored is None else stored).select(*self.keys, F.lit("inserted").alias("action"))
         existing = existing.select(*best.columns)
         old = existing.select(*self.keys, F.struct(*self.replace_on).alias("_old"))
         new_key = F.struct(*[F.col(c) for c in self.replace_on])

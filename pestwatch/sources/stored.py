@@ -42,21 +42,19 @@ def snapshot(
     report_date,
     params: dict,
     compute: Callable[[], DataFrame],
+    refresh: bool = False,
 ) -> DataFrame:
     """Serve the stored result of (report_date, params) when a non-empty one exists, else compute and store it.
 
     Results live under ``root/report_date=<date>/params=<hash>``; a stored
     empty result is recomputed, and different parameters never share a
-    stored result.
+    stored result. With ``refresh`` the result is always computed anew and
+    replaces the stored one, even by no rows.
     """
     key = params_hash(**params)
     part = f"{root}/report_date={report_date}/params={key}"
-    stored = try_read(spark, part, root)
-    if stored is not None and not stored.isEmpty():
-        return stored.withColumn("report_date", F.col("report_date").cast("date"))
-    rows = compute().withColumn("report_date", F.lit(report_date).cast("date")).withColumn("params", F.lit(key))
-    overwrite_partitions(rows, root, ["report_date", "params"])
-    stored = try_read(spark, part, root)
-    if stored is None:
-        return rows.limit(0).drop("params")
+    stored = None if refresh else try_read(spark, part, root)
+    if stored is None or stored.isEmpty():
+        compute().write.mode("overwrite").parquet(part)
+        stored = spark.read.option("basePath", root).parquet(part)
     return stored.withColumn("report_date", F.col("report_date").cast("date"))
