@@ -1,13 +1,14 @@
 """Exact near-duplicate classes: all pairs of texts whose word shingles overlap by a Jaccard similarity.
 
 The search follows a token-group matrix. Similar documents are put into groups
-of bounded size, and the matrix notes which shingles occur in which group. Two
-groups meet only where they share one of the first shingles of some document on
-either side, in an order common to all, which every similar pair does. Documents
-with too few shared shingles there cannot have a link and are left out early.
-For a query document,
-its overlap with the union of a group bounds its similarity to all members;
-only the groups that qualify are opened and compared exactly.
+of bounded size, whose members are linked first; then groups are joined through
+one representative each. What is left to compare are documents of different
+classes, grouped by class: a matrix notes which shingles occur in which group,
+and two groups meet only if they share as many as a link between them must have.
+For a query document, its overlap with the union of a group bounds its
+similarity to all members; only the groups that qualify are opened and compared
+exactly. The shingles looked at are the first ones of each document in an order
+common to all, of which every similar pair shares a known part.
 
 Copies with equal shingle sets count as one document throughout, and only the
 links that connect a class leave a task, never all of its pairs.
@@ -29,6 +30,7 @@ SHINGLE, PERCENT = 5, 75  # words of a shingle; least similarity of a link in pe
 EXTRA = 15  # percent of a document's shingles that are looked at beyond the least, to demand more than one in common
 GROUP_SIZE, GROUP_SHINGLES = 256, 200_000  # documents and shingles of a group, on average
 COMMON_SHINGLES = 100_000  # the most common shingles, which are looked at last; the bound affects speed only
+MERGES = 2  # passes that join classes through representatives before the exhaustive search; affects speed only
 CANDIDATE_ROWS = 1_000_000  # of 16 bytes: the most that is broadcast to find candidate texts again
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,16 +135,16 @@ def similar_pairs(queries: list[np.ndarray], members: list[np.ndarray]) -> np.nd
 
 
 def _links(batches):
-    """Open pairs of groups and give each linked document with the first one of its class within the pair."""
+    """Open groups, alone or in pairs, and give each linked document with the first one of its class there."""
     for batch in batches:
         for row in range(batch.num_rows):
             sides = []
             for column in batch.columns:
                 group = column[row].as_py()
-                sides.append({m["key"]: np.frombuffer(m["shingles"], np.uint64) for m in group or []})
-            a, b = sides
-            linked = similar_pairs(list(a.values()), list((b or a).values()))
-            names, others = list(a), list(b or a)
+                sides.append({m["key"]: np.frombuffer(m["shingles"], np.uint64) for m in group})
+            a, b = sides[0], sides[-1]
+            linked = similar_pairs(list(a.values()), list(b.values()))
+            names, others = list(a), list(b)
             root = {k: k for k in [*names, *others]}
 
             def find(k: int, root: dict = root) -> int:
@@ -157,11 +159,52 @@ def _links(batches):
             yield pa.RecordBatch.from_pydict({"a": pa.array([e[0] for e in edges], pa.int64()), "b": pa.array([e[1] for e in edges], pa.int64())})
 
 
-def _grouped(shared: DataFrame) -> DataFrame:
-    """(key, group) of each document that shares a shingle: those with the same first shared shingle, split where they are many."""
-    anchored = shared.groupBy("key").agg(F.min("shingle").alias("anchor"), F.first("n").alias("n"))
-    sizes = anchored.groupBy("anchor").agg(F.greatest(F.ceil(F.count(F.lit(1)) / GROUP_SIZE), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
-    return anchored.join(sizes, "anchor").select("key", F.xxhash64("anchor", F.pmod(F.col("key"), "parts")).alias("group"))
+def _grouped(docs: DataFrame, by: str) -> DataFrame:
+    """``docs`` (key, n, ...) with a ``group``: those with the same value of ``by``, split where they are many."""
+    sizes = docs.groupBy(by).agg(F.greatest(F.ceil(F.count(F.lit(1)) / GROUP_SIZE), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
+    return docs.join(sizes, by).withColumn("group", F.xxhash64(by, F.pmod("key", "parts"))).drop("parts")
+
+
+def _with_enough(shared: DataFrame) -> DataFrame:
+    """(key, n) of the documents that have as many rows in ``shared`` as a link needs.
+
+    A similar pair has its first EXTRA percent of common shingles in both lists. The other document may be smaller, by PERCENT.
+    """
+    counted = shared.groupBy("key").agg(F.count(F.lit(1)).alias("in_common"), F.first("n").alias("n"))
+    return counted.where(F.col("in_common") * 10_000 >= F.col("n") * (EXTRA * PERCENT)).select("key", "n")
+
+
+def _between_classes(shared: DataFrame, edges: DataFrame) -> DataFrame:
+    """(shingle, key, n, component, low) of the shingles that different classes share; ``low`` is the first class of each."""
+    classes = connected_components(edges).withColumnRenamed("node", "key")
+    named = shared.join(classes, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    spread = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return named.join(spread.drop("high"), "shingle").checkpoint()
+
+
+def _representative_links(between: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the representative of each class and that of the class it shares most shingles with."""
+    counted = between.where("component != low").groupBy("component", "low").count()
+    pairs = counted.groupBy("component").agg(F.max_by("low", F.struct("count", "low")).alias("low")).checkpoint()
+    wanted = pairs.select(F.col("component").alias("key")).union(pairs.select("low")).distinct()
+    one = sets.join(broadcast_if_small(wanted, CANDIDATE_ROWS), "key", "left_semi").select("key", F.array(F.struct("key", "shingles")).alias("members"))
+    opened = pairs.join(one.toDF("component", "left"), "component").join(one.toDF("low", "right"), "low").select("left", "right")
+    return opened.mapInArrow(_links, "a long, b long").checkpoint()
+
+
+def _remaining_links(between: DataFrame, sets: DataFrame) -> DataFrame:
+    """All other links between documents of different classes, by groups that share enough shingles."""
+    docs = _with_enough(between).join(between.select("key", "component").distinct(), "key")
+    groups = _grouped(docs, "component").checkpoint()
+    least = groups.groupBy("group").agg(F.min("n").alias("n"))
+    matrix = between.select("shingle", "key").join(groups, "key").select("shingle", "component", "group").distinct().join(least, "group")
+    left, right = matrix.toDF("a", "shingle", "left_class", "left_n"), matrix.toDF("b", "shingle", "right_class", "right_n")
+    common = left.join(right, "shingle").where("left_class < right_class").groupBy("a", "b").agg(F.count(F.lit(1)).alias("in_common"), F.first(F.greatest("left_n", "right_n")).alias("n"))
+    meeting = common.where(F.col("in_common") * 10_000 >= F.col("n") * (EXTRA * PERCENT)).select("a", "b").checkpoint()
+    used = groups.join(meeting.select(F.explode(F.array("a", "b")).alias("group")).distinct(), "group", "left_semi").select("key", "group")
+    members = sets.join(broadcast_if_small(used, CANDIDATE_ROWS), "key").groupBy("group").agg(F.collect_list(F.struct("key", "shingles")).alias("members")).checkpoint()
+    opened = meeting.join(members.toDF("a", "left"), "a").join(members.toDF("b", "right"), "b").select("left", "right")
+    return opened.mapInArrow(_links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -177,24 +220,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = docs.select("doc_id", text_key.alias("text_key"), _signature(common_shingles(docs))(F.col("text")).alias("s")).select("doc_id", "text_key", "s.*").checkpoint()
     postings = signed.select(F.explode("first").alias("shingle"), "key", "n").repartition("shingle").sortWithinPartitions("shingle", "key")
     shared = postings.mapInArrow(_shared, "shingle long, key long, n long").checkpoint()
-    # A similar pair has its first EXTRA percent of common shingles in both lists. The other document may be smaller, by PERCENT.
-    enough = shared.groupBy("key").agg(F.count(F.lit(1)).alias("in_common"), F.first("n").alias("n")).where(F.col("in_common") * 10_000 >= F.col("n") * (EXTRA * PERCENT))
-    shared = shared.join(enough.select("key"), "key").select("shingle", "key", "n").checkpoint()
-    groups = _grouped(shared).checkpoint()
-
-    found_in = shared.join(groups, "key").select("shingle", "group").distinct()
-    left, right = found_in.withColumnRenamed("group", "a"), found_in.withColumnRenamed("group", "b")
-    meeting = left.join(right, "shingle").where("a < b").select("a", "b").distinct()
-    alone = groups.groupBy("group").count().where("count > 1").select(F.col("group").alias("a"), F.lit(None).cast("long").alias("b"))
-
-    wanted = signed.join(groups, "key").groupBy("key", "group").agg(F.min("text_key").alias("text_key"))
-    texts = docs.select("text").withColumn("text_key", text_key).join(broadcast_if_small(wanted.checkpoint(), CANDIDATE_ROWS), "text_key").dropDuplicates(["text_key"])
-    sets = texts.select("group", "key", per_text(lambda batch: pa.array([shingle_set(t).tobytes() for t in batch], pa.binary()), "binary")(F.col("text")).alias("shingles"))
-    members = sets.groupBy("group").agg(F.collect_list(F.struct("key", "shingles")).alias("members")).checkpoint()
-
-    first, second = members.toDF("a", "left"), members.toDF("b", "right")
-    opened = meeting.union(alone).join(first, "a").join(second, "b", "left").select("left", "right")
-    components = connected_components(opened.mapInArrow(_links, "a long, b long"))
+    shared = shared.join(_with_enough(shared).select("key"), "key").select("shingle", "key", "n").checkpoint()
+    groups = _grouped(shared.groupBy("key").agg(F.min("shingle").alias("first"), F.first("n").alias("n")), "first").select("key", "group")
+
+    # One row holds the text of each candidate; a repeated row gives the same set twice, which collect_set drops.
+    row = F.struct("doc_id", "text_key")
+    wanted = signed.join(groups, "key").groupBy("key", "group").agg(F.min(row).alias("row")).checkpoint()
+    texts = docs.select("text", F.struct("doc_id", text_key.alias("text_key")).alias("row")).join(broadcast_if_small(wanted, CANDIDATE_ROWS), "row")
+    hashed = texts.select("group", "key", per_text(lambda batch: pa.array([shingle_set(t).tobytes() for t in batch], pa.binary()), "binary")(F.col("text")).alias("shingles"))
+    members = hashed.groupBy("group").agg(F.collect_set(F.struct("key", "shingles")).alias("members")).select("members").checkpoint()
+    sets = members.select(F.inline("members"))
+
+    edges = members.where("size(members) > 1").mapInArrow(_links, "a long, b long").checkpoint()
+    for _ in range(MERGES):
+        edges = edges.union(_representative_links(_between_classes(shared, edges), sets))
+    components = connected_components(edges.union(_remaining_links(_between_classes(shared, edges), sets)))
 
     classes = signed.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("low")).join(components.withColumnRenamed("node", "key"), "key", "left")
     classes = classes.select("key", "low", F.coalesce("component", "key").alias("component"))
