@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pestwatch.llm.components import connected_components
-from pestwatch.llm.text import per_text, read_table, words
+from pestwatch.llm.text import per_text, read_table, stored, words
 from pestwatch.session import broadcast_if_small, ship_package
 
 SHINGLE, PERCENT = 5, 75  # words of a shingle; least similarity of a link in percent
 EXTRA = 15  # percent of a document's shingles that are looked at beyond the least, to demand more than one in common
 GROUP_SIZE, GROUP_SHINGLES = 256, 200_000  # documents and shingles of a group, on average
 COMMON_SHINGLES = 100_000  # the most common shingles, which are looked at last; the bound affects speed only
-MERGES = 2  # passes that join classes through representatives before the exhaustive search; affects speed only
 CANDIDATE_ROWS = 1_000_000  # of 16 bytes: the most that is broadcast to find candidate texts again
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -179,7 +178,7 @@ def _between_classes(shared: DataFrame, edges: DataFrame) -> DataFrame:
     classes = connected_components(edges).withColumnRenamed("node", "key")
     named = shared.join(classes, "key", "left").withColumn("component", F.coalesce("component", "key"))
     spread = named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return named.join(spread.drop("high"), "shingle").checkpoint()
+    return stored(named.join(spread.drop("high"), "shingle"))
 
 
 def _representative_links(between: DataFrame, sets: DataFrame) -> DataFrame:
@@ -217,10 +216,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     text_key: Column = F.xxhash64("text")
-    signed = docs.select("doc_id", text_key.alias("text_key"), _signature(common_shingles(docs))(F.col("text")).alias("s")).select("doc_id", "text_key", "s.*").checkpoint()
-    postings = signed.select(F.explode("first").alias("shingle"), "key", "n").repartition("shingle").sortWithinPartitions("shingle", "key")
-    shared = postings.mapInArrow(_shared, "shingle long, key long, n long").checkpoint()
-    shared = shared.join(_with_enough(shared).select("key"), "key").select("shingle", "key", "n").checkpoint()
+    # The first shingles take most of the space, so they are computed again for the postings rather than stored.
+    signatures = docs.select("doc_id", text_key.alias("text_key"), _signature(common_shingles(docs))(F.col("text")).alias("s")).select("doc_id", "text_key", "s.*")
+    signed = stored(signatures.drop("first"))
+    postings = signatures.select(F.explode("first").alias("shingle"), "key", "n").repartition("shingle").sortWithinPartitions("shingle", "key")
+    shared = stored(postings.mapInArrow(_shared, "shingle long, key long, n long"))
+    shared = stored(shared.join(_with_enough(shared).select("key"), "key").select("shingle", "key", "n"))
     groups = _grouped(shared.groupBy("key").agg(F.min("shingle").alias("first"), F.first("n").alias("n")), "first").select("key", "group")
 
     # One row holds the text of each candidate; a repeated row gives the same set twice, which collect_set drops.
@@ -232,8 +233,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = members.select(F.inline("members"))
 
     edges = members.where("size(members) > 1").mapInArrow(_links, "a long, b long").checkpoint()
-    for _ in range(MERGES):
-        edges = edges.union(_representative_links(_between_classes(shared, edges), sets))
+    edges = edges.union(_representative_links(_between_classes(shared, edges), sets))
     components = connected_components(edges.union(_remaining_links(_between_classes(shared, edges), sets)))
 
     classes = signed.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("low")).join(components.withColumnRenamed("node", "key"), "key", "left")

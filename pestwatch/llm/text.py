@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pestwatch.session import work_dir
+
 # Characters that separate words, as a regular expression class: the ASCII white space.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 
@@ -17,6 +20,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new table in the shared work folder: like a checkpoint, in a third of the space for narrow rows."""
+    path = f"{work_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def words(text: bytes) -> list[bytes]:
     """Words of a UTF-8 text: ``bytes.split`` parts them at ASCII white space only, as all operators here define them."""
     return text.split()
