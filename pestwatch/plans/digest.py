@@ -177,14 +177,18 @@ def report_digest(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF) ->
 
 
 def outbox_messages(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """One message per active recipient address and report; the messages are written as a table."""
+    """One message per active recipient address and report.
+
+    The messages are written as a table with a partition per ``period_end``, which is replaced even by no messages.
+    """
     recipients = read_table(spark, base, "recipients").filter(F.col("active") & F.col("email").isNotNull())
     addresses = recipients.select("report", F.lower(F.trim(F.col("email"))).alias("email")).distinct()
     digest = report_digest(spark, base, as_of)
     messages = addresses.join(digest, "report").select(
-        "report", "email", "period_end", F.lit(config.SENDER).alias("sender"), "subject", "body"
+        "report", "email", F.lit(config.SENDER).alias("sender"), "subject", "body"
     )
-    path = f"{job_dir(spark, 'outbox', base=base)}/messages"
-    stored.overwrite_partitions(messages, path, ["period_end"])
-    out = spark.read.option("basePath", path).parquet(f"{path}/period_end={C.as_date(as_of) - dt.timedelta(days=1)}")
-    return out.select("report", "email", F.col("period_end").cast("date"), "subject", "body")
+    period_end = C.as_date(as_of) - dt.timedelta(days=1)
+    path = f"{job_dir(spark, 'outbox', base=base)}/messages/period_end={period_end}"
+    messages.write.mode("overwrite").parquet(path)
+    out = spark.read.schema(messages.schema).parquet(path)
+    return out.select("report", "email", F.lit(period_end).alias("period_end"), "subject", "body")

@@ -73,13 +73,18 @@ def us_leg_report(spark: SparkSession, base: str, report_date=config.DEFAULT_DAY
 def backfill_observation_reports(
     spark: SparkSession, base: str, first_day=config.SEASON_START, last_day=config.SEASON_END
 ) -> DataFrame:
-    """US report rows of every day in a range, in one run; each day's partition is replaced."""
+    """US report rows of every day in a range, in one run; each day's partition is replaced.
+
+    Every day is written with a marker row without an id, so a day that became empty is replaced too.
+    """
+    start, end = C.as_date(first_day), C.as_date(last_day)
     rows = us_leg_rows(spark, base, first_day, last_day).select("report_date", "section", "row_no", "id", "province")
+    markers = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("report_date"))
+    rows = rows.unionByName(markers, allowMissingColumns=True)
     path = f"{job_dir(spark, 'us_report_days', base=base)}/rows"
     overwrite_partitions(rows, path, ["report_date"])
     stored = spark.read.option("basePath", path).parquet(path)
-    start, end = C.as_date(first_day), C.as_date(last_day)
-    stored = stored.withColumn("report_date", F.col("report_date").cast("date"))
+    stored = stored.where("id IS NOT NULL").withColumn("report_date", F.col("report_date").cast("date"))
     return stored.filter(F.col("report_date").between(F.lit(start), F.lit(end))).select(
         "report_date", "section", "row_no", "id", "province"
     )

@@ -27,13 +27,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def try_read(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None where nothing or only an empty result was written; other errors are raised."""
     reader = spark.read
     if base_path is not None:
         reader = reader.option("basePath", base_path)
     try:
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def snapshot(

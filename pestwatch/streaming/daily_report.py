@@ -4,7 +4,8 @@ Each micro-batch merges its rows into a keyed current-state table (latest
 version per id, all rows kept), finds the posting days it touched (the days
 of its rows and the previous days of ids whose stored version changed), and
 recomputes the report of just those days from the current state, replacing
-their partitions. Every touched day is written with a marker row, so a day
+their partitions. The touched days are saved before the merge, so a batch that
+is replayed after a stop still knows the days its ids have left. Every touched day is written with a marker row, so a day
 that became empty is replaced too; readers drop the markers.
 """
 
@@ -64,13 +65,17 @@ def daily_report_stream(spark: SparkSession, base: str, source: str, root: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("posted_day", C.posted_day())
-        days = rows.select("posted_day")
-        before = store.read()
-        if before is not None:
-            # Days the batch's ids were stored under before this merge; written out before the merge replaces them.
-            previous = before.join(rows.select("id").distinct(), "id", "left_semi").select("posted_day")
-            days = days.unionByName(previous)
-        days = days.filter(F.col("posted_day").isNotNull()).distinct().checkpoint()
+        saved = f"{root}/touched_days/batch={batch_id}"
+        if stored.try_read(spark, saved) is None:
+            days = rows.select("posted_day")
+            before = store.read()
+            if before is not None:
+                # Days the batch's ids were stored under before this merge.
+                previous = before.join(rows.select("id").distinct(), "id", "left_semi").select("posted_day")
+                days = days.unionByName(previous)
+            # One file of calendar days: it is there as a whole or not at all.
+            days.filter(F.col("posted_day").isNotNull()).distinct().coalesce(1).write.mode("overwrite").parquet(saved)
+        days = spark.read.schema("posted_day date").parquet(saved)
         store.merge(rows)
         state = store.read()
         stored.overwrite_partitions(day_report(state, days, us_ids, places), f"{root}/report", ["report_date"])
