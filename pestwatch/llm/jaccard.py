@@ -27,7 +27,7 @@ from pestwatch.llm.text import per_text, read_table, stored, words
 from pestwatch.session import broadcast_if_small, ship_package
 
 SHINGLE, PERCENT = 5, 75  # words of a shingle; least similarity of a link in percent
-EXTRA = 15  # percent of a document's shingles that are looked at beyond the least, to demand more than one in common
+EXTRA = 5  # percent of a document's shingles that are looked at beyond the least, to demand more than one in common
 GROUP_SIZE, GROUP_SHINGLES = 256, 200_000  # documents and shingles of a group, on average
 COMMON_SHINGLES = 100_000  # the most common shingles, which are looked at last; the bound affects speed only
 CANDIDATE_ROWS = 1_000_000  # of 16 bytes: the most that is broadcast to find candidate texts again
@@ -165,12 +165,20 @@ def _grouped(docs: DataFrame, by: str) -> DataFrame:
 
 
 def _with_enough(shared: DataFrame) -> DataFrame:
-    """(key, n) of the documents that have as many rows in ``shared`` as a link needs.
+    """(key, in_common, n) of the documents that have as many rows in ``shared`` as a link to any other document needs."""
+    counted = shared.groupBy("key").agg(F.count(F.lit(1)).alias("in_common"), F.first("n").alias("n"))
+    return counted.where((F.col("in_common") + 1) * 100 >= F.col("n") * EXTRA)
+
 
-    A similar pair has its first EXTRA percent of common shingles in both lists. The other document may be smaller, by PERCENT.
+def _least_in_common(a: str, b: str) -> Column:
+    """How many of the shingles looked at two similar documents from groups ``a`` and ``b`` (low, high: sizes) share at least.
+
+    Similar sets share PERCENT / (100 + PERCENT) of their added sizes. Of these
+    shingles, both lists hold all but PERCENT - EXTRA percent of the larger set;
+    one less allows for rounding.
     """
-    counted = shared.groupBy("key").agg(F.count(F.lit(1)).alias("in_common"), F.first("n").alias("n"))
-    return counted.where(F.col("in_common") * 10_000 >= F.col("n") * (EXTRA * PERCENT)).select("key", "n")
+    smaller, larger = F.least(f"{a}.low", f"{b}.low"), F.greatest(f"{a}.high", f"{b}.high")
+    return (smaller + larger) * (PERCENT / (100 + PERCENT)) - larger * ((PERCENT - EXTRA) / 100) - 1
 
 
 def _between_classes(shared: DataFrame, edges: DataFrame) -> DataFrame:
@@ -195,11 +203,14 @@ def _remaining_links(between: DataFrame, sets: DataFrame) -> DataFrame:
     """All other links between documents of different classes, by groups that share enough shingles."""
     docs = _with_enough(between).join(between.select("key", "component").distinct(), "key")
     groups = _grouped(docs, "component").checkpoint()
-    least = groups.groupBy("group").agg(F.min("n").alias("n"))
-    matrix = between.select("shingle", "key").join(groups, "key").select("shingle", "component", "group").distinct().join(least, "group")
-    left, right = matrix.toDF("a", "shingle", "left_class", "left_n"), matrix.toDF("b", "shingle", "right_class", "right_n")
-    common = left.join(right, "shingle").where("left_class < right_class").groupBy("a", "b").agg(F.count(F.lit(1)).alias("in_common"), F.first(F.greatest("left_n", "right_n")).alias("n"))
-    meeting = common.where(F.col("in_common") * 10_000 >= F.col("n") * (EXTRA * PERCENT)).select("a", "b").checkpoint()
+    sizes = groups.groupBy("group", "component").agg(F.struct(F.min("n").alias("low"), F.max("n").alias("high"), F.max("in_common").alias("most")).alias("size"))
+    matrix = between.select("shingle", "key").join(groups.select("key", "group"), "key").select("shingle", "group").distinct().join(sizes, "group")
+    left, right = matrix.toDF("a", "shingle", "left_class", "left"), matrix.toDF("b", "other", "right_class", "right")
+    least = _least_in_common("left", "right")
+    alike = (F.col("left.high") * 100 >= F.col("right.low") * PERCENT) & (F.col("right.high") * 100 >= F.col("left.low") * PERCENT)
+    may_link = alike & (F.least("left.most", "right.most") >= least)
+    common = left.join(right, (F.col("shingle") == F.col("other")) & (F.col("left_class") < F.col("right_class")) & may_link)
+    meeting = common.groupBy("a", "b").agg(F.count(F.lit(1)).alias("in_common"), F.first(least).alias("least")).where("in_common >= least").select("a", "b").checkpoint()
     used = groups.join(meeting.select(F.explode(F.array("a", "b")).alias("group")).distinct(), "group", "left_semi").select("key", "group")
     members = sets.join(broadcast_if_small(used, CANDIDATE_ROWS), "key").groupBy("group").agg(F.collect_list(F.struct("key", "shingles")).alias("members")).checkpoint()
     opened = meeting.join(members.toDF("a", "left"), "a").join(members.toDF("b", "right"), "b").select("left", "right")
@@ -216,10 +227,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     text_key: Column = F.xxhash64("text")
-    # The first shingles take most of the space, so they are computed again for the postings rather than stored.
     signatures = docs.select("doc_id", text_key.alias("text_key"), _signature(common_shingles(docs))(F.col("text")).alias("s")).select("doc_id", "text_key", "s.*")
-    signed = stored(signatures.drop("first"))
-    postings = signatures.select(F.explode("first").alias("shingle"), "key", "n").repartition("shingle").sortWithinPartitions("shingle", "key")
+    signed = stored(signatures)
+    postings = signed.select(F.explode("first").alias("shingle"), "key", "n").repartition("shingle").sortWithinPartitions("shingle", "key")
     shared = stored(postings.mapInArrow(_shared, "shingle long, key long, n long"))
     shared = stored(shared.join(_with_enough(shared).select("key"), "key").select("shingle", "key", "n"))
     groups = _grouped(shared.groupBy("key").agg(F.min("shingle").alias("first"), F.first("n").alias("n")), "first").select("key", "group")
@@ -240,7 +250,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = classes.select("key", "low", F.coalesce("component", "key").alias("component"))
     lowest = classes.groupBy("component").agg(F.min("low").alias("component_id"))
     named = classes.join(lowest, "component").select("key", "component_id")
-    return signed.join(named, "key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return signed.select("doc_id", "key", "n").join(named, "key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
