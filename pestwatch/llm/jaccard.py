@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pestwatch.llm.components import connected_components
-from pestwatch.llm.text import per_text, read_table, stored, words
+from pestwatch.llm.text import per_text, read_table, stored
 from pestwatch.session import broadcast_if_small, ship_package
 
 SHINGLE, PERCENT = 5, 75  # words of a shingle; least similarity of a link in percent
@@ -32,18 +32,43 @@ GROUP_SIZE, GROUP_SHINGLES = 256, 200_000  # documents and shingles of a group,
 COMMON_SHINGLES = 100_000  # the most common shingles, which are looked at last; the bound affects speed only
 CANDIDATE_ROWS = 1_000_000  # of 16 bytes: the most that is broadcast to find candidate texts again
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BASE = np.uint64(0xD1342543DE82EF95)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and how often each occurs."""
+    ordered, new = np.sort(values), np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    starts = np.flatnonzero(new)
+    return ordered[starts], np.diff(np.append(starts, len(ordered)))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a text, in order, all at once.
+
+    A word's hash is a polynomial of its bytes: the difference of two running
+    sums over the text, moved to the same power wherever the word stands.
+    """
+    data = np.frombuffer(b" " + text + b" ", np.uint8)
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])  # the last byte before each word, then the last one of it
+    before, last = edges[::2], edges[1::2]
+    sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(len(data), _BASE)))
+    hashed = (sums[last] - sums[before]) * np.cumprod(np.full(len(data), _INVERSE))[before]
+    hashed = (hashed ^ (hashed >> np.uint64(32))) * _MIX
+    return hashed ^ (hashed >> np.uint64(29))
 
 
 def shingle_set(text: bytes) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of a text; a shorter text is one shingle, an empty one has none."""
-    tokens = words(text.lower())
-    codes = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+    codes = word_hashes(text.lower())
     hashed = codes[: max(1, len(codes) - SHINGLE + 1)].copy()
     if not len(codes):
         return hashed
     for i in range(1, min(SHINGLE, len(codes))):
         hashed = hashed * _MIX + codes[i : i + len(hashed)]
-    return np.unique(hashed)
+    return distinct(hashed)[0]
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -57,7 +82,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     def count(batches):
         for batch in batches:
             sets = [shingle_set(t or b"") for t in batch.column(0).to_pylist()]
-            found, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+            found, n = distinct(np.concatenate([*sets, np.zeros(0, np.uint64)]))
             often = n >= 5
             yield pa.RecordBatch.from_pydict({"shingle": found[often].view(np.int64), "n": n[often]})
 
@@ -108,12 +133,12 @@ def similar_pairs(queries: list[np.ndarray], members: list[np.ndarray]) -> np.nd
     each member, so queries below the threshold there never open the group.
     """
     linked = np.zeros((len(queries), len(members)), bool)
-    union = np.unique(np.concatenate(members))
+    union = distinct(np.concatenate(members))[0]
     inside = [q[union[np.minimum(np.searchsorted(union, q), len(union) - 1)] == q] for q in queries]
     open_for = np.array([i for i, q in enumerate(queries) if 100 * len(inside[i]) >= PERCENT * len(q)], np.int64)
     if not len(open_for):
         return linked
-    seen = np.unique(np.concatenate([inside[i] for i in open_for]))
+    seen = distinct(np.concatenate([inside[i] for i in open_for]))[0]
     left = [inside[i] for i in open_for]
     right = [m[seen[np.minimum(np.searchsorted(seen, m), len(seen) - 1)] == m] for m in members]
     overlap = np.zeros((len(left), len(right)), np.float32)
