@@ -73,6 +73,17 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**dict.fromkeys(range(1, 21), 1), **dict.fromkeys(range(100, 130), 100)}
 
 
+def test_word_hashes_depend_on_the_word_alone():
+    texts = [b"", b" \t\n", b"a", b"a\0 \0a a", "b\x0ba é\x1cé a\x85".encode(), *(prose(i, 200).encode() for i in range(20))]
+    seen = {}
+    for text in texts:
+        hashes = jaccard.word_hashes(text).tolist()
+        assert len(hashes) == len(text.split())
+        for word, hashed in zip(text.split(), hashes, strict=True):
+            assert seen.setdefault(word, hashed) == hashed
+    assert len(set(seen.values())) == len(seen)
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng, texts = random.Random(4), [None, "", "one two", "One  two", "one two three"]
     for family in range(6):
