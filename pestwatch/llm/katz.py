@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pestwatch.llm.text import per_text, read_table, words
+from pestwatch.llm.text import per_text, read_table, stored, words
 from pestwatch.session import ship_package, work_dir
 
-MIN_PAIR = 5  # a pair counted less often is treated as unseen
 DISCOUNTED = 9  # counts up to this one are discounted
 HEAD_ENTRIES = 4_000_000  # of each table, 16 bytes each: the most that is sent to every task
 BEGIN, END, ALONE = 1, 2, 0  # codes before the first word and after the last; ALONE marks the count of a single word
@@ -88,7 +87,7 @@ class KatzModel:
     pairs: DataFrame
 
 
-def train_katz(texts: DataFrame, min_pair: int = MIN_PAIR) -> KatzModel:
+def train_katz(texts: DataFrame) -> KatzModel:
     """Count all ``texts`` (text) and store the model's tables in the work folder; a null text counts as empty."""
     spark = texts.sparkSession
     ship_package(spark)
@@ -98,7 +97,7 @@ def train_katz(texts: DataFrame, min_pair: int = MIN_PAIR) -> KatzModel:
     seen, times = Observation(), range(1, DISCOUNTED + 2)
     measures = [F.count_if(word & (F.col("n") == r)).alias(f"word{r}") for r in times] + [F.count_if(~single & (F.col("n") == r)).alias(f"pair{r}") for r in times]
     counts = counts.observe(seen, *measures, F.sum(F.when(word, F.col("n"))).alias("tokens"), F.count_if(word).alias("vocabulary"))
-    counts.where(single | (F.col("n") >= min_pair)).withColumn("order", F.when(single, 1).otherwise(2)).write.partitionBy("order").parquet(folder)
+    counts.withColumn("order", F.when(single, 1).otherwise(2)).write.partitionBy("order").parquet(folder)
     total = seen.get
     n, vocabulary = total["tokens"] or 0, total["vocabulary"]
     table = spark.read.schema("h long, w long, n long, order int").parquet(folder)
@@ -113,7 +112,7 @@ def train_katz(texts: DataFrame, min_pair: int = MIN_PAIR) -> KatzModel:
         return F.col("n") * F.coalesce(F.get(factors, (F.col("n") - 1).cast("int")), F.lit(1.0))
 
     singles = table.where("order = 1").select(F.col("h").alias("word"), F.col("n").alias("of_word"), (kept("word") * scale / max(n, 1)).alias("p"))
-    pairs = table.where("order = 2").select("h", "w", "n", kept("pair").alias("kept")).join(singles.select(F.col("word").alias("w"), "p"), "w").checkpoint()
+    pairs = stored(table.where("order = 2").select("h", "w", "n").join(singles.select(F.col("word").alias("w"), "p"), "w")).withColumn("kept", kept("pair"))
     after = pairs.groupBy(F.col("h").alias("word")).agg(F.sum("kept").alias("kept"), F.sum("p").alias("taken"))
     mass = F.col("kept") / F.col("of_word")
     fit = F.least(F.lit(1.0), (1 - 0.5 / F.col("of_word")) / mass)  # something must be left for the unseen
@@ -123,7 +122,7 @@ def train_katz(texts: DataFrame, min_pair: int = MIN_PAIR) -> KatzModel:
     word_values = singles.join(backoff.select("word", "backoff"), "word", "left").select(F.col("word").alias("key"), F.col("of_word").alias("n"), (own + F.coalesce("backoff", F.lit(0.0))).alias("value"), "p").checkpoint()
     gain = F.log10(F.col("fit") * F.col("kept") / F.col("of_word")) - F.col("backoff") - F.log10("p")
     key = F.col("h").bitwiseXOR(F.shiftleft("w", 17).bitwiseOR(F.shiftrightunsigned("w", 47)))  # as pair_keys
-    pair_values = pairs.join(backoff.withColumnRenamed("word", "h"), "h").select(key.alias("key"), "n", gain.alias("value")).checkpoint()
+    pair_values = stored(pairs.join(backoff.withColumnRenamed("word", "h"), "h").select(key.alias("key"), "n", gain.alias("value")))
     begin = word_values.where(F.col("key") == BEGIN).first()
     return KatzModel(n, vocabulary, float(np.log10(unseen)), begin.value if begin else 0.0, word_values.where(F.col("key") != BEGIN), pair_values)
 
@@ -194,8 +193,8 @@ def score_texts(docs: DataFrame, model: KatzModel, head_entries: int = HEAD_ENTR
     for name, rest in (("words", word_rest), ("pairs", pair_rest)):
         if rest is not None:
             is_word = F.lit(1 if name == "words" else 0)
-            needed = scored.select("text_key", F.explode(f"s.{name}").alias("key")).groupBy("text_key", "key").count()
-            part = needed.join(rest, "key").select("text_key", (F.col("count") * is_word).alias("known"), (F.col("count") * is_word * (F.log10(F.col("n") + 0.5) - float(np.log10(0.5)))).alias("base"), (F.col("count") * (F.col("value") - is_word * unseen)).alias("lm"))
+            needed = scored.select("text_key", F.explode(f"s.{name}").alias("key"))
+            part = needed.join(rest, "key").select("text_key", is_word.alias("known"), (is_word * (F.log10(F.col("n") + 0.5) - float(np.log10(0.5)))).alias("base"), (F.col("value") - is_word * unseen).alias("lm"))
             found = part if found is None else found.union(part)
     more = found.groupBy("text_key").agg(F.sum("known").alias("known"), F.sum("base").alias("more_base"), F.sum("lm").alias("more_lm"))
     copies = scored.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"))  # each copy has sent its tokens

@@ -163,6 +163,16 @@ def test_katz_probabilities_sum_to_one_and_need_no_head(spark):
     assert whole == joined
 
 
+def test_pairs_seen_once_count_as_seen(spark):
+    texts = spark.createDataFrame([(1, "a b"), (2, "a c"), (3, "d b"), (4, "d c c")], "doc_id long, text string")
+    model = katz.train_katz(texts)
+    assert model.pairs.count() == 9  # five inside the texts and four at their borders
+    tried = spark.createDataFrame([(1, "a b"), (2, "b a")], "doc_id long, text string")
+    for entries in (100, 0):
+        seen, unseen = (r.score - r.base_score for r in katz.score_texts(tried, model, entries).orderBy("doc_id").collect())
+        assert seen > unseen
+
+
 def test_toxicity_gradients_match_differences():
     net = toxicity.ToxicityNetwork({b"aa": 2, b"bb": 3})
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
