@@ -1,6 +1,6 @@
 """Toxicity scores from a bidirectional gated recurrent network over words and their characters, trained in numpy.
 
-A text is scored in overlapping windows of words. Each word enters as its own
+A text is scored in windows that begin at every word. Each word enters as its own
 embedding next to the mean embedding of its character n-grams; attention
 weighs the hidden states of a window, and a document is as toxic as its worst
 window. Only documents carry labels, so training picks the window of each
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pestwatch.llm.text import per_text, read_table, words
 from pestwatch.session import ship_package
 
-WINDOW, STRIDE = 16, 12  # words of a window, and from one window to the next; the last one ends with the text
+WINDOW = 16  # words
+PLACES = 2048  # windows scored at once: their states fit a processor's cache
 HIDDEN, WORD_DIM, CHAR_DIM, CHAR_BITS = 8, 8, 8, 15
 SAMPLE = 1_500  # labelled documents per class: the size of the sample that the network is fitted on
 MIN_TEXTS = 8  # sampled documents that must hold a word before it gets an embedding of its own
@@ -47,10 +48,9 @@ def gram_buckets(distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return owner[order], np.concatenate(buckets)[order]
 
 
-def window_starts(n: int) -> np.ndarray:
-    """First words of the windows over a text of n words; together they cover every word."""
-    last = max(0, n - WINDOW)
-    return np.append(np.arange(0, last, STRIDE), last)
+def window_count(n: int) -> int:
+    """Windows over a text of n words: one from each word on that has enough words after it, and at least one."""
+    return max(1, n - WINDOW + 1)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -87,6 +87,31 @@ class ToxicityNetwork:
             chars[full] = sums / sizes[full, None]
         return np.concatenate([self.p["word"][ids], chars], axis=1), ids, np.stack([owner, bucket])
 
+    def slide(self, inputs: dict[str, np.ndarray]) -> np.ndarray:
+        """Logit of the window from each place of a row of words, as ``run`` gives it, from projected inputs (side -> gates by places)."""
+        n = inputs["f"].shape[1] - WINDOW + 1
+        read = np.stack([self.p["attend"], self.p["out"]])
+        seen = np.zeros((WINDOW, 2, n), np.float32)  # what attention and output read from the state of each word
+        for side, own in (("f", slice(0, HIDDEN)), ("b", slice(HIDDEN, None))):
+            h, rec = np.zeros((HIDDEN, n), np.float32), np.ascontiguousarray(self.p[f"{side}_rec"].T)
+            for t in range(WINDOW) if side == "f" else range(WINDOW - 1, -1, -1):
+                x, r = inputs[side][:, t : t + n], rec @ h
+                both, new = r[: 2 * HIDDEN], r[2 * HIDDEN :]
+                both += x[: 2 * HIDDEN]
+                both *= 0.5
+                np.tanh(both, out=both)  # 0.5 + 0.5 * tanh(x / 2) is the sigmoid of x
+                both *= 0.5
+                both += 0.5
+                new *= both[HIDDEN:]
+                new += x[2 * HIDDEN :]
+                np.tanh(new, out=new)
+                h -= new
+                h *= both[:HIDDEN]
+                h += new
+                seen[t] += read[:, own] @ h
+        a = np.exp(seen[:, 0] - seen[:, 0].max(axis=0))
+        return (a * seen[:, 1]).sum(axis=0) / a.sum(axis=0) + self.p["out_bias"]
+
     def run(self, gates: dict[str, np.ndarray], keep: bool = False) -> tuple[np.ndarray, dict]:
         """Logit of each window from its projected inputs (side -> places by windows by gates)."""
         n, kept, states = gates["f"].shape[1], {}, []
@@ -149,7 +174,7 @@ class ToxicityNetwork:
         """Row of each word in the table of projected inputs, which grows by the words not met before."""
         if len(self.index) > KNOWN_WORDS:
             self.forget()
-        new = ({b"", *tokens} if not self.index else set(tokens)) - self.index.keys()
+        new = set(tokens) - self.index.keys()
         if new:
             fresh = sorted(new)
             x = self.inputs(fresh)[0]
@@ -160,18 +185,13 @@ class ToxicityNetwork:
 
     def window_logits(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """Logits of all windows of each text, given as words; a text without words has one window of padding."""
-        flat = self._number([w for text in texts for w in text] + [b""] * WINDOW)
-        sizes = np.array([len(t) for t in texts])
-        first = np.cumsum(sizes) - sizes
-        starts = [window_starts(n) for n in sizes]
-        begin = np.concatenate([s + f for s, f in zip(starts, first, strict=True)])
-        end = np.repeat(first + sizes, [len(s) for s in starts])
-        out = np.empty(len(begin), np.float32)
-        for i in range(0, len(begin), 4096):
-            at = begin[i : i + 4096] + np.arange(WINDOW)[:, None]
-            rows = np.where(at < end[i : i + 4096], flat[at], self.index[b""])
-            out[i : i + 4096] = self.run({s: self.projected[s][rows] for s in ("f", "b")})[0]
-        return np.split(out, np.cumsum([len(s) for s in starts])[:-1])
+        flat = self._number([w for text in texts for w in text + [b""] * (WINDOW - len(text))])
+        out = np.empty(len(flat) - WINDOW + 1, np.float32)
+        for i in range(0, len(out), PLACES):
+            rows = flat[i : i + PLACES + WINDOW - 1]
+            out[i : i + PLACES] = self.slide({s: np.ascontiguousarray(self.projected[s][rows].T) for s in ("f", "b")})
+        ends = np.cumsum([max(WINDOW, len(t)) for t in texts])
+        return [out[end - max(WINDOW, len(t)) : end - WINDOW + 1] for t, end in zip(texts, ends, strict=True)]
 
 
 def clean_words(text: bytes) -> list[bytes]:
@@ -179,6 +199,18 @@ def clean_words(text: bytes) -> list[bytes]:
     return [w.strip(STRIP) or w for w in words(text.lower())]
 
 
+def heaviest_window(text: list[set[bytes]], weight: dict[bytes, float]) -> int:
+    """First word of the window with the largest sum of weights, where each form in a window counts once."""
+    change, last = np.zeros(len(text) + 1), {}
+    for i, found in enumerate(text):
+        for form in found:
+            if w := weight.get(form, 0):
+                change[max(last.get(form, -1) + 1, i - WINDOW + 1, 0)] += w  # windows in which the form stands here first
+                change[i + 1] -= w
+                last[form] = i
+    return int(np.cumsum(change)[: window_count(len(text))].round(6).argmax())
+
+
 def train(texts: list[list[bytes]], labels: np.ndarray, rounds: int = 3, steps: int = 250, batch: int = 128, rate: float = 0.01, seed: int = 5) -> ToxicityNetwork:
     """Fit the network on documents (lists of words) with 0/1 labels.
 
@@ -209,12 +241,13 @@ def train(texts: list[list[bytes]], labels: np.ndarray, rounds: int = 3, steps:
     for turn in range(rounds):
         if turn:
             net.forget()
-            worst = [int(window_starts(len(t))[z.argmax()]) for t, z in zip(texts, net.window_logits(texts), strict=True)]
+            worst = [int(z.argmax()) for z in net.window_logits(texts)]
         else:
-            worst = [int(max(window_starts(len(t)), key=lambda s, t=t: sum(lean.get(f, 0) ** 2 for f in forms(t[s : s + WINDOW])))) for t in texts]
+            squares = {f: x**2 for f, x in lean.items() if x}
+            worst = [heaviest_window([forms([w]) for w in t], squares) for t in texts]
         for _ in range(steps):
             bad, good = rng.choice(toxic, batch // 4), rng.choice(clean, batch * 3 // 8)
-            windows = [window(texts[i], worst[i]) for i in [*bad, *good]] + [window(texts[i], int(rng.choice(window_starts(len(texts[i]))))) for i in good]
+            windows = [window(texts[i], worst[i]) for i in [*bad, *good]] + [window(texts[i], int(rng.integers(window_count(len(texts[i]))))) for i in good]
             _, g = net.gradients(windows, np.repeat([1, 0], [len(bad), 2 * len(good)]))
             step += 1
             for name, (m, v) in moments.items():

@@ -186,3 +186,22 @@ def test_toxicity_gradients_match_differences():
         down = net.gradients(windows, labels)[0]
         value[at] += 1e-3
         assert (up - down) / 2e-3 == pytest.approx(gradient[name][at], rel=0.05, abs=1e-5), name
+
+
+def test_toxicity_scores_the_window_from_every_word():
+    net = toxicity.ToxicityNetwork({b"w%d" % i: i + 2 for i in range(9)})
+    texts = [prose(i, n, words=12).encode().split() for i, n in enumerate((0, 3, toxicity.WINDOW, 40))]
+    for text, logits in zip(texts, net.window_logits(texts), strict=True):
+        padded = text + [b""] * (toxicity.WINDOW - len(text))
+        alone = [net.window_logits([padded[i : i + toxicity.WINDOW]])[0][0] for i in range(len(padded) - toxicity.WINDOW + 1)]
+        assert logits == pytest.approx(alone, abs=1e-5)
+        x = {s: np.array([net.inputs([w])[0][0] @ net.p[f"{s}_in"] + net.p[f"{s}_bias"] for w in padded[-toxicity.WINDOW :]]) for s in ("f", "b")}
+        assert logits[-1] == pytest.approx(net.run({s: v[:, None] for s, v in x.items()})[0][0], abs=1e-5)
+
+
+def test_heaviest_window_counts_each_form_once():
+    rng, weight = random.Random(4), {b"a": 1.0, b"b": 2.5, b"c": 0.3}
+    for n in (0, 5, 16, 17, 80):
+        text = [set(rng.choices([b"a", b"b", b"c", *[b"x"] * 12], k=2)) for _ in range(n)]
+        sums = [sum(weight.get(f, 0) for f in set().union(*text[i : i + toxicity.WINDOW])) for i in range(max(1, n - toxicity.WINDOW + 1))]
+        assert sums[toxicity.heaviest_window(text, weight)] == pytest.approx(max(sums))
