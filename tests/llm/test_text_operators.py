@@ -67,6 +67,15 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert all(rows[i].n_dropped_lines == 0 for i in range(20, 29))
 
 
+def test_short_pages_lose_their_notice_and_near_copies_stay(spark):
+    short = [f"{prose(i, 30)}\nAll rights reserved." for i in range(40)]
+    copied = [prose(100 + k, 20) for k in range(10)]
+    near = ["\n".join([*copied[: i % 10], prose(200 + i, 20), *copied[i % 10 + 1 :]]) for i in range(60)]
+    rows = {r.doc_id: r for r in boilerplate.drop_boilerplate(documents(spark, [*short, *near]).fillna("site")).collect()}
+    assert all(rows[i].text == prose(i, 30) and rows[i].n_dropped_lines == 1 for i in range(40))
+    assert all(rows[40 + i].text == near[i] for i in range(60))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(101, 130)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
