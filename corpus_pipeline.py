@@ -33,13 +33,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate class: the one with the smallest doc_id.
+    """One document of each near-duplicate class: the one with the smallest doc_id, and one without doc_id only if none has one.
 
-    Of rows with the same doc_id one stays; rows without doc_id all stay, since nothing names their class.
+    A row is known by its doc_id and text together, so different texts with the same doc_id are judged apart.
     """
-    kept, once = fresh_name(docs.columns, "kept_id"), docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    first = near_duplicates(docs.select("doc_id", "text")).where("doc_id = component_id").select(F.col("doc_id").alias(kept)).distinct()
-    return once.join(first, F.col("doc_id") == F.col(kept), "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    own, first = fresh_name(docs.columns, "row_key"), fresh_name(docs.columns, "first_key")
+    named = F.coalesce(F.col("doc_id"), F.lit(0).cast(docs.schema["doc_id"].dataType))
+    keyed = docs.withColumn(own, F.struct(F.col("doc_id").isNull().alias("unnamed"), named.alias("id"), F.xxhash64("text").alias("text")))
+    classes = near_duplicates(keyed.select(F.col(own).alias("doc_id"), "text"))
+    firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias(first)).distinct()
+    return keyed.dropDuplicates([own]).join(firsts, F.col(own) == F.col(first), "left_semi").drop(own)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pestwatch.llm import boilerplate, bpe, chat, decontaminate, jaccard, katz, language, quality, toxicity
 from pestwatch.llm.components import connected_components
 
@@ -115,6 +116,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), part[i]) for i in range(len(texts))}
 
 
+def test_one_text_of_each_class_stays_whatever_its_doc_id(spark):
+    one, two, three = (prose(i, 60) for i in (1, 2, 3))
+    rows = [(5, one, "a"), (5, two, "b"), (7, two + " more", "c"), (None, one, "d"), (None, three, "e"), (None, three, "e"), (9, None, "f"), (5, one, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string")
+    kept = corpus_pipeline.ngram_jaccard_join(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.row_key for r in kept.collect()) == ["a", "b", "e", "f"]
+
+
 def test_leaks_are_found_with_small_edits_only(spark):
     item = prose(5, 60).split()
     edited = [*item[:30], "other", *item[31:]]
