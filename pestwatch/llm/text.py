@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +32,16 @@ def words(text: bytes) -> list[bytes]:
     return text.split()
 
 
+def portions(texts: list[bytes], size: int = 1 << 22) -> Iterator[slice]:
+    """Slices of a list of texts that hold about ``size`` bytes each, so that a worker works on a few texts at a time."""
+    start = held = 0
+    for i, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size or i == len(texts):
+            yield slice(start, i)
+            start, held = i, 0
+
+
 def per_text(function: Callable[[list], dict[str, list] | list], returns: str) -> Callable[[Column], Column]:
     """A column function computed in Python from the UTF-8 bytes of a text column, one Arrow batch at a time.
 
