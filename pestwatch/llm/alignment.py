@@ -25,14 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pestwatch.llm.text import per_text, portions, read_table, stored
+from pestwatch.llm.text import portions, read_table, stored
 from pestwatch.session import ship_package
 
 # How the byte-level vocabulary cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_MARK = "▁"
 PAIR = 1 << 20  # a pair of token ids is one number: left * PAIR + right
-KNOWN_TOKENS = 4_000_000  # a worker forgets its windows beyond this many tokens, to bound its memory
+KNOWN_LINKS = 1_000_000  # a worker forgets its windows beyond this many links, to bound its memory
 FREQUENT_PAIRS = 2_000_000  # pairs whose counts go to all tasks (18 MB)
 
 
@@ -68,7 +68,7 @@ class Windows(dict):
         self.groups, self.n_groups, self.pairs, self.ends = [], array("q"), array("q"), array("q", [0])
 
     def __missing__(self, window: tuple[bytes, bytes]) -> int:
-        left, right = (np.frombuffer(side, "<u4").tolist() for side in window)
+        left, right = (memoryview(side).cast("I").tolist() for side in window)
         groups, pairs, n_groups = align(left, right, *self.sizes)
         self.groups.append(groups)
         self.n_groups.append(n_groups)
@@ -116,7 +116,7 @@ class Aligner:
         anchors = np.intersect1d(*[s[spaced[ids]] for s, spaced, ids in zip(starts, self.spaced, tokens, strict=True)], assume_unique=True)
         raw = [ids.astype("<u4").tobytes() for ids in tokens]
         cuts = [[*(4 * np.searchsorted(s, anchors)).tolist(), len(r)] for s, r in zip(starts, raw, strict=True)]
-        if len(self.windows.pairs) > KNOWN_TOKENS:
+        if len(self.windows.pairs) > KNOWN_LINKS:
             self.windows = Windows(*self.sizes)
         known = self.windows
         sides = [[r[a:b] for a, b in pairwise(cut)] for r, cut in zip(raw, cuts, strict=True)]
@@ -132,7 +132,7 @@ class Aligner:
             "n_left": pa.array(counts[:, 0]), "n_right": pa.array(counts[:, 1]), "n_groups": pa.array(n_groups),
             "groups": pa.array([";".join(groups[a:b]) for a, b in pairwise(first.tolist())], pa.string()),
             "pairs": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs)),
-            "times": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(times)),
+            "times": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(times, pa.int32())),
         }
 
     def _count_pairs(self, number: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,18 +163,22 @@ def align_documents(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     """
     ship_package(docs.sparkSession)
 
-    def run(texts: list[bytes]) -> dict[str, pa.Array]:
-        parts = [load(ranks, model).align_texts(texts[part]) for part in portions(texts, 1 << 21)]
-        return {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0]}
+    def run(batches):
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(1).to_pylist()]
+            for part in portions(texts, 1 << 21):
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0)[part], **load(ranks, model).align_texts(texts[part])})
 
-    returns = "n_left long, n_right long, n_groups long, groups string, pairs array<long>, times array<long>"
-    return docs.select("doc_id", per_text(run, returns)(F.col("text")).alias("a")).select("doc_id", "a.*")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    returns = f"doc_id {id_type}, n_left long, n_right long, n_groups long, groups string, pairs array<long>, times array<int>"
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, returns)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray):
-    """For texts' pairs and times: the sums over the pairs in ``keys`` (sorted), and the other pairs."""
+def _look_up(keys: np.ndarray, values: np.ndarray, rows: int = 500):
+    """For batches of (row_key, pairs, times): the sums over the pairs in ``keys`` (sorted), and the other pairs; ``rows`` at a time."""
 
-    def rate(pairs: pa.Array, times: pa.Array) -> pa.Array:
+    def rate(part: pa.RecordBatch) -> pa.RecordBatch:
+        key, pairs, times = part.columns
         flat, weight = pairs.flatten().to_numpy(), times.flatten().to_numpy()
         ends = np.concatenate([[0], np.cumsum(pairs.value_lengths().to_numpy())])
         at = np.minimum(np.searchsorted(keys, flat), len(keys) - 1)
@@ -183,10 +187,9 @@ def _look_up(keys: np.ndarray, values: np.ndarray):
         total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[ends])
         rest = pa.array(np.concatenate([[0], np.cumsum(~found)])[ends], pa.int32())
         lists = [pa.ListArray.from_arrays(rest, pa.array(x[~found])) for x in (flat, weight)]
-        return pa.StructArray.from_arrays([pa.array(total(best * weight)), pa.array(total(count * weight)), *lists], names=["n_best", "count_sum", "rare", "rare_times"])
+        return pa.RecordBatch.from_arrays([key, pa.array(total(best * weight)), pa.array(total(count * weight)), *lists], names=["row_key", "n_best", "count_sum", "rare", "rare_times"])
 
-    rate.__annotations__ = {"pairs": pa.Array, "times": pa.Array, "return": pa.Array}
-    return F.arrow_udf(rate, "n_best long, count_sum long, rare array<long>, rare_times array<long>").asNondeterministic()
+    return lambda batches: (rate(batch.slice(start, rows)) for batch in batches for start in range(0, len(batch), rows))
 
 
 def rate_links(linked: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
@@ -211,14 +214,15 @@ def rate_links(linked: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> DataF
         least = size["digits"]
     table = rated.where(digits >= least).select("pair", (2 * n + F.col("best").cast("int")).alias("value")).orderBy("pair").toArrow()
     keys, values = (np.append(table[c].to_numpy(), last) for c, last in (("pair", np.iinfo(np.int64).max), ("value", 0)))
-    looked_up = linked.withColumn("r", _look_up(keys, values)("pairs", "times")).select(*linked.drop("pairs", "times").columns, "r.*")
-    looked_up = stored(looked_up)
+    returns = "row_key long, n_best long, count_sum long, rare array<long>, rare_times array<int>"
+    looked_up = stored(linked.select("row_key", "pairs", "times").mapInArrow(_look_up(keys, values), returns))
 
     links = looked_up.select("row_key", F.explode(F.arrays_zip("rare", "rare_times")).alias("l")).select("row_key", F.col("l.rare").alias("pair"), "l.rare_times")
     links = links.join(rated.where(digits < least), "pair")
     rest = links.groupBy("row_key").agg(F.sum(F.col("n") * F.col("rare_times")).alias("rest_sum"), F.sum(F.col("best").cast("int") * F.col("rare_times")).alias("rest_best"))
     plus = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
-    return looked_up.join(rest, "row_key", "left").select(*linked.drop("pairs", "times", "row_key").columns, plus("n_best", "rest_best"), plus("count_sum", "rest_sum"))
+    sums = looked_up.join(rest, "row_key", "left").select("row_key", plus("n_best", "rest_best"), plus("count_sum", "rest_sum"))
+    return linked.drop("pairs", "times").join(sums, "row_key").drop("row_key")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:

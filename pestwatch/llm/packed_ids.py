@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -161,25 +162,18 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(config)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark, self.between = next(((i, t.content) for i, t in special.items()), (-1, ""))
         self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: list[bytes], together: int = 64) -> None:
-        """Encode new words, many in one text with a special token between them; where a word holds that token, one by one."""
+    def learn(self, words: list[bytes], together: int = 256) -> None:
+        """Encode new words, many in one text; a token belongs to the word in which it starts."""
         groups = [[w.decode("utf-8", "replace") for w in words[i : i + together]] for i in range(0, len(words), together)]
-        encoded = self._ids([self.between.join(g) for g in groups]) if self.mark >= 0 else [np.empty(0)] * len(groups)
+        encoded = self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)
         ids: list[bytes] = []
-        for group, joined in zip(groups, encoded, strict=True):
-            ends = [*np.flatnonzero(joined == self.mark).tolist(), len(joined)]
-            if len(ends) == len(group) and self.mark >= 0:
-                raw, starts = joined.tobytes(), [0, *[4 * e + 4 for e in ends]]
-                ids += [raw[a : 4 * b] for a, b in zip(starts, ends, strict=False)]
-            else:
-                ids += [x.tobytes() for x in self._ids(group)]
+        for group, tokens in zip(groups, encoded, strict=True):
+            raw = np.array(tokens.ids, "<u4").tobytes()
+            starts = np.fromiter(chain.from_iterable(tokens.offsets), np.int64)[::2]
+            cuts = [0, *(4 * np.searchsorted(starts, np.cumsum([len(w) + 1 for w in group]))).tolist()]
+            ids += [raw[a:b] for a, b in pairwise(cuts)]
         self.known.update(zip(words, ids, strict=True))
 
     def encode(self, texts: list[bytes], end: int) -> list[np.ndarray]:
@@ -187,7 +181,7 @@ class WordIds:
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         cut, last = [text.split() for text in texts], np.array([end], "<u4").tobytes()
-        self.learn(list({word for words in cut for word in words} - self.known.keys()))
+        self.learn(list(set().union(*cut).difference(self.known)))
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), last]), "<u4") for words in cut]
 
 
