@@ -31,13 +31,15 @@ SUMMARY_DISPLAY_NAMES = {
 # Report layouts, in column order: the US leg, the CA leg (US plus the verdict) and the comment report.
 US_LAYOUT = (
     "Quality Grade", "Common Name", "Scientific Name", "City", "Province", "Observation URL", "Image URLs",
-    "Posted On", "Observed On", "User", "Taxon Group", "Observation ID",
+    "Posted On", "Observed On", "User", "Observation ID",
 )
 CA_LAYOUT = US_LAYOUT + ("ai_visionVerification",)
 COMMENTS_LAYOUT = (
     "Flagged Comments", "Common Name", "Scientific Name", "City", "Province", "Observation URL", "Image URLs",
     "Posted On", "Flagged Terms",
 )
+# Columns printed as links.
+LINKS = ("Observation URL", "Image URLs")
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str] = SUMMARY_DISPLAY_NAMES) -> DataFrame:

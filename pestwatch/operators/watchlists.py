@@ -63,16 +63,18 @@ def leg_watchlists(project_responses: DataFrame, species_roles: DataFrame) -> Da
     return ca.unionByName(us)
 
 
-MAX_LIST_ITEMS = 10_000
+PIECE = 3
 
 
-def names_of(species_roles: DataFrame, list_names: list[str] | None = None) -> list[str]:
-    """The names of staff-entered species lists, as plain values.
+def names_with_part(names: DataFrame, parts: DataFrame) -> DataFrame:
+    """Distinct ``name`` of ``names`` that contain a ``name`` of ``parts``, in the same letter case; empty parts are skipped.
 
-    These lists are configuration of a few entries, so they are read once
-    into the plan (as literals); a list beyond ``MAX_LIST_ITEMS`` is refused.
+    Each part is looked up by its first characters among the pieces of the distinct names, then compared whole, so two
+    long lists never meet pair by pair.
     """
-    rows = listed_names(species_roles, list_names).limit(MAX_LIST_ITEMS + 1).collect()
-    if len(rows) > MAX_LIST_ITEMS:
-        raise ValueError("species list too long to inline")
-    return sorted(r["name"] for r in rows)
+    names, part = names.where("name IS NOT NULL").distinct(), F.col("part")
+    starts = parts.where("name != ''").select(F.col("name").alias("part"), F.substring("name", 1, PIECE).alias("start")).distinct()
+    at = F.sequence(F.lit(1), F.length("name"))
+    pieces = F.flatten(F.transform(F.array(*[F.lit(n) for n in range(1, PIECE + 1)]), lambda n: F.transform(at, lambda i: F.substring(F.col("name"), i, n))))
+    cut = names.where("name != ''").select("name", F.explode(F.array_distinct(pieces)).alias("start"))
+    return cut.join(starts, "start").where(F.col("name").contains(part)).select("name").distinct()

@@ -50,14 +50,15 @@ def in_canada(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 def comment_hits(
     spark: SparkSession, base: str, first_day, last_day, terms: Sequence[str] = config.ALERT_TERMS,
-    group: str = config.COMMENT_GROUP,
+    group: str = config.COMMENT_GROUP, keep: Sequence[str] = (),
 ) -> DataFrame:
-    """(id, comment_pos, comment_id, term, flagged_comment, posted_day) for the window."""
+    """(id, comment_pos, comment_id, term, flagged_comment, posted_day) for the window; with columns to ``keep``, also these and the place."""
     rows = screened(read_table(spark, base, "observations"), first_day, last_day, group)
-    rows = rows.select("id", "comments", "geojson", C.posted_day().alias("posted_day"))
+    rows = rows.select("id", "comments", "geojson", C.posted_day().alias("posted_day"), *keep)
     hits = CM.flagged_hits(rows, terms)
     placed = in_canada(hits, read_table(spark, base, "places"))
-    return placed.select("id", "comment_pos", "comment_id", "term", "flagged_comment", "posted_day")
+    place = ("city", "province") if keep else ()
+    return placed.select("id", "comment_pos", "comment_id", "term", "flagged_comment", "posted_day", *keep, *place)
 
 
 def flagged_observations(spark: SparkSession, base: str, day="2024-04-10", terms: Sequence[str] = config.ALERT_TERMS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pestwatch import config
 from pestwatch.functions import columns as C
 from pestwatch.operators import validation, watchlists
-from pestwatch.operators.versions import SLOT, distinct_landings
+from pestwatch.operators.versions import LANDING_ORDER, SLOT, distinct_landings, latest_versions
 from pestwatch.session import broadcast_if_small, job_dir
 from pestwatch.sources.tables import read_table
 
@@ -106,3 +106,12 @@ def stale_report_days(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("id").alias("n_late_ids"),
         F.max("fetched_at").alias("last_fetch"),
     )
+
+
+def refetch_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Observations whose latest version landed before the newest fetch request for their posting day, to fetch again."""
+    requests = read_table(spark, base, "fetch_requests").groupBy(F.col("date_on").alias("posted_day")).agg(F.max("started_at").alias("last_request_at"))
+    observations = read_table(spark, base, "observations").select("id", *LANDING_ORDER, "created_at", "created_at_details")
+    latest = latest_versions(observations).select("id", "fetched_at", C.posted_day().alias("posted_day"))
+    late = latest.join(broadcast_if_small(requests), "posted_day").where(F.col("fetched_at") < F.col("last_request_at"))
+    return late.select("posted_day", "id", "fetched_at", "last_request_at")

@@ -43,33 +43,23 @@ def photo_labels(spark: SparkSession, base: str) -> DataFrame:
 MATCH_ON = ("scientific", "either")
 
 
-def name_is_listed(names: list[str], match_on: str = "scientific"):
-    """Whether a record's taxon is named in ``names``: exactly by its scientific name, or by either name.
+def with_listed_name(rows: DataFrame, names: DataFrame, match_on: str = "scientific") -> DataFrame:
+    """Rows whose taxon is a ``name`` of ``names``: exactly by its scientific name, or by either name.
 
-    Staff lists often give common names; ``match_on="either"`` also accepts
-    the preferred common name. Never null.
+    Staff lists often give common names; ``match_on="either"`` also accepts the preferred common name. A row comes
+    twice where both of its names are listed.
     """
     if match_on not in MATCH_ON:
         raise ValueError(f"match_on is one of {MATCH_ON}")
-    if not names:
-        return F.lit(False)
-    hit = F.col("taxon.name").isin(names)
-    if match_on == "either":
-        hit = hit | F.col("taxon.preferred_common_name").isin(names)
-    return F.coalesce(hit, F.lit(False))
+    own = [F.col("taxon.name"), F.col("taxon.preferred_common_name")][: 1 + (match_on == "either")]
+    named = rows.select("*", F.explode(F.array_distinct(F.array(*own))).alias("_name"))
+    return named.join(broadcast_if_small(names), F.col("_name") == names["name"], "left_semi").drop("_name")
 
 
 def photo_verdicts(spark: SparkSession, base: str, default: str = config.INVASIVE, match_on: str = "scientific") -> DataFrame:
-    """Verdicts of observations of the target and look-alike species (by exact name, see ``name_is_listed``)."""
-    roles = read_table(spark, base, "species_roles")
-    if match_on == "scientific":
-        names = broadcast_if_small(watchlists.listed_names(roles, [config.LIST_TARGETS, config.LIST_LOOKALIKES]))
-        rows = latest_where(
-            read_table(spark, base, "observations"), lambda df: df.join(names, F.col("taxon.name") == names["name"], "left_semi")
-        )
-    else:
-        listed = watchlists.names_of(roles, [config.LIST_TARGETS, config.LIST_LOOKALIKES])
-        rows = latest_where(read_table(spark, base, "observations"), lambda df: df.filter(name_is_listed(listed, match_on)))
+    """Verdicts of observations of the target and look-alike species (by exact name, see ``with_listed_name``)."""
+    names = watchlists.listed_names(read_table(spark, base, "species_roles"), [config.LIST_TARGETS, config.LIST_LOOKALIKES])
+    rows = latest_where(read_table(spark, base, "observations"), lambda df: with_listed_name(df, names, match_on))
     judged = verdicts.photo_verdicts(rows.select("id", "photos"), read_table(spark, base, "photo_scores"), default)
     return judged.select("id", "verdict", "n_scored")
 
@@ -92,27 +82,21 @@ def ca_day_rows(spark: SparkSession, base: str, day) -> DataFrame:
     return latest_where(read_table(spark, base, "observations"), keep)
 
 
-def verify_target_rows(rows: DataFrame, targets: list[str], scores: DataFrame, match_on: str = "scientific") -> DataFrame:
-    """Set the verdict of target rows (exact name, see ``name_is_listed``) from their photos, default invasive.
+def verify_target_rows(rows: DataFrame, targets: DataFrame, scores: DataFrame, match_on: str = "scientific") -> DataFrame:
+    """Set the verdict of target rows (exact name, see ``with_listed_name``) from their photos, default invasive.
 
     Other rows keep their verdict ('' when they had none); no row is dropped.
     """
     if "verdict" not in rows.columns:
         rows = rows.withColumn("verdict", F.lit(""))
-    marked = rows.withColumn("_target", name_is_listed(targets, match_on))
-    scored = verdicts.photo_verdicts(
-        marked.filter("_target").select("id", "photos"), scores, config.INVASIVE
-    ).select("id", F.col("verdict").alias("_new"))
-    return (
-        marked.join(scored, "id", "left")
-        .withColumn("verdict", F.when(F.col("_target"), F.col("_new")).otherwise(F.col("verdict")))
-        .drop("_target", "_new")
-    )
+    scored = verdicts.photo_verdicts(with_listed_name(rows, targets, match_on).select("id", "photos"), scores, config.INVASIVE)
+    scored = scored.select("id", F.col("verdict").alias("_new"))
+    return rows.join(scored, "id", "left").withColumn("verdict", F.coalesce("_new", "verdict")).drop("_new")
 
 
 def verify_targets(spark: SparkSession, base: str, day=config.DEFAULT_DAY, match_on: str = "scientific") -> DataFrame:
     rows = ca_day_rows(spark, base, day).select("id", "taxon", "photos")
-    targets = watchlists.names_of(read_table(spark, base, "species_roles"), [config.LIST_TARGETS])
+    targets = watchlists.listed_names(read_table(spark, base, "species_roles"), [config.LIST_TARGETS])
     return verify_target_rows(rows, targets, read_table(spark, base, "photo_scores"), match_on).select("id", "verdict")
 
 

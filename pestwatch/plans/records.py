@@ -97,16 +97,13 @@ def commented_observations(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("id", "comments_count", C.n_values(F.col("comments")).cast("int").alias("n_comments"))
 
 
-def exclude_lookalikes_rows(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Drop rows whose scientific name contains a listed name (case-sensitive substring).
+def exclude_lookalikes_rows(rows: DataFrame, lookalikes: DataFrame) -> DataFrame:
+    """Drop rows whose scientific name contains a ``name`` of ``lookalikes`` (in the same letter case).
 
     Rows without a name stay, and an empty name list drops nothing.
     """
-    sci = F.col("taxon.name")
-    hit = F.lit(False)
-    for name in names:
-        hit = hit | sci.contains(F.lit(name))
-    return rows.filter(sci.isNull() | ~hit)
+    hits = watchlists.names_with_part(rows.select(F.col("taxon.name").alias("name")), lookalikes)
+    return rows.join(broadcast_if_small(hits), F.col("taxon.name") == hits["name"], "left_anti")
 
 
 def exclude_lookalikes(spark: SparkSession, base: str) -> DataFrame:
@@ -115,7 +112,7 @@ def exclude_lookalikes(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "observations"),
         lambda df: df.join(broadcast_if_small(listed), F.col("taxon.id") == listed["taxon_id"], "left_semi"),
     )
-    names = watchlists.names_of(read_table(spark, base, "species_roles"), [config.LIST_LOOKALIKES])
+    names = watchlists.listed_names(read_table(spark, base, "species_roles"), [config.LIST_LOOKALIKES])
     return exclude_lookalikes_rows(rows, names).select("id", F.col("taxon.name").alias("name"))
 
 

@@ -1,13 +1,7 @@
 """The daily watch-list report and its parts.
 
-Plan of one report date (all of it one lazy DataFrame):
-
-    day     = latest versions posted that day
-    listed  = day in the CA box on the CA list, look-alike names excluded   verdict '', priority 0
-    rescued = day's look-alikes (by id) in the CA box judged invasive       verdict 'invasive', priority 1
-    ca      = (listed + rescued) -> verify targets -> dedupe -> geocode -> keep ca, us
-    us      = day in the US box on the US list -> geocode -> keep ca, us
-    report  = ca + us -> sections -> row numbers per section
+``full_report`` makes both legs; here are their printed columns, the US leg on
+its own, the clean-up chain of a leg, and the status of every run.
 """
 
 from __future__ import annotations
@@ -23,11 +17,11 @@ from pestwatch.operators import sections, watchlists
 from pestwatch.operators.geocode import geocode_within
 from pestwatch.operators.ordering import row_numbers
 from pestwatch.operators.versions import LANDING_ORDER, dedupe_first, latest_where
-from pestwatch.plans import photo_screening as PS
-from pestwatch.plans.records import exclude_lookalikes_rows
+from pestwatch.plans.full_report import full_report_rows
 from pestwatch.session import broadcast_if_small, job_dir
 from pestwatch.sources.tables import read_table
-from pestwatch.sources.stored import overwrite_partitions
+from pestwatch.sources.stored import replace_days
+
 
 def report_order() -> list:
     """Order of rows inside a report section: province ('' first), then id."""
@@ -73,44 +67,9 @@ def us_leg_report(spark: SparkSession, base: str, report_date=config.DEFAULT_DAY
 def backfill_observation_reports(
     spark: SparkSession, base: str, first_day=config.SEASON_START, last_day=config.SEASON_END
 ) -> DataFrame:
-    """US report rows of every day in a range, in one run; each day's partition is replaced.
-
-    Every day is written with a marker row without an id, so a day that became empty is replaced too.
-    """
-    start, end = C.as_date(first_day), C.as_date(last_day)
+    """US report rows of every day in a range, in one run; each day's stored rows are replaced, even by none."""
     rows = us_leg_rows(spark, base, first_day, last_day).select("report_date", "section", "row_no", "id", "province")
-    markers = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("report_date"))
-    rows = rows.unionByName(markers, allowMissingColumns=True)
-    path = f"{job_dir(spark, 'us_report_days', base=base)}/rows"
-    overwrite_partitions(rows, path, ["report_date"])
-    stored = spark.read.option("basePath", path).parquet(path)
-    stored = stored.where("id IS NOT NULL").withColumn("report_date", F.col("report_date").cast("date"))
-    return stored.filter(F.col("report_date").between(F.lit(start), F.lit(end))).select(
-        "report_date", "section", "row_no", "id", "province"
-    )
-
-
-def ca_leg_rows(spark: SparkSession, base: str, day) -> DataFrame:
-    """The CA leg of one day, before geocoding: watch-list rows plus rescued look-alikes, verified."""
-    roles = read_table(spark, base, "species_roles")
-    scores = read_table(spark, base, "photo_scores")
-    keep_cols = ["id", "taxon", "photos", "geojson", "quality_grade", "uri", "created_at", "created_at_details",
-                 "observed_on", "user", *LANDING_ORDER]
-    listed = PS.ca_day_rows(spark, base, day).select(*keep_cols)
-    listed = exclude_lookalikes_rows(listed, watchlists.names_of(roles, [config.LIST_LOOKALIKES]))
-    listed = listed.withColumn("verdict", F.lit("")).withColumn("priority", F.lit(0))
-    rescued = PS.rescue_rows(PS.lookalike_rows(spark, base, day).select(*keep_cols), scores)
-    rescued = rescued.drop("n_scored").withColumn("priority", F.lit(1))
-    both = listed.unionByName(rescued)
-    verified = PS.verify_target_rows(both, watchlists.names_of(roles, [config.LIST_TARGETS]), scores)
-    return dedupe_first(verified, ["priority", *LANDING_ORDER]).withColumn("report_date", F.lit(C.as_date(day)))
-
-
-# Columns that report_columns and the section order read.
-REPORT_INPUT = [
-    "report_date", "leg", "section_no", "section", "id", "quality_grade", "taxon", "city", "province", "uri",
-    "photos", "created_at", "created_at_details", "observed_on", "user", "verdict",
-]
+    return replace_days(rows, f"{job_dir(spark, 'us_report_days', base=base)}/rows", C.as_date(first_day), C.as_date(last_day))
 
 
 def report_columns(rows: DataFrame) -> DataFrame:
@@ -125,31 +84,21 @@ def report_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def ca_leg_placed(spark: SparkSession, base: str, report_date) -> DataFrame:
-    """The CA leg of one day, placed in Canada or the US, with sections."""
-    rows = place_and_keep(ca_leg_rows(spark, base, report_date), read_table(spark, base, "places"))
-    return with_sections(rows).withColumn("leg", F.lit("CA"))
+def titled_report(spark: SparkSession, base: str, first_day, last_day) -> DataFrame:
+    """Both legs of a range of days as printed, with section titles."""
+    prefix = F.when(F.col("leg") == "US", F.lit("US iconic_taxa: ")).otherwise(F.lit("iconic_taxa: "))
+    return report_columns(full_report_rows(spark, base, first_day, last_day)).withColumn("title", F.concat(prefix, F.col("section")))
 
 
 def ca_leg_report(spark: SparkSession, base: str, report_date=config.DEFAULT_DAY) -> DataFrame:
     """CA half of the daily report: one row per id with its verdict, numbered per section by province."""
-    numbered = row_numbers(ca_leg_placed(spark, base, report_date), ["report_date", "section_no"], report_order())
-    return report_columns(numbered)
+    return titled_report(spark, base, report_date, report_date).where("leg = 'CA'").drop("title")
 
 
 def observation_report(spark: SparkSession, base: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Both legs of the report for the day before ``as_of``, with section titles.
-
-    The legs are numbered together, per leg and section, in one sort.
-    """
+    """Both legs of the report for the day before ``as_of``, with section titles."""
     day = C.as_date(as_of) - dt.timedelta(days=1)
-    ca = ca_leg_placed(spark, base, day)
-    us = us_leg_placed(spark, base, day, day).withColumn("leg", F.lit("US")).withColumn("verdict", F.lit(None).cast("string"))
-    us = us.withColumn("report_date", F.lit(day))
-    both = ca.select(*REPORT_INPUT).unionByName(us.select(*REPORT_INPUT))
-    numbered = report_columns(row_numbers(both, ["leg", "report_date", "section_no"], report_order()))
-    prefix = F.when(F.col("leg") == "US", F.lit("US iconic_taxa: ")).otherwise(F.lit("iconic_taxa: "))
-    return numbered.withColumn("title", F.concat(prefix, F.col("section")))
+    return titled_report(spark, base, day, day)
 
 
 def clean_and_format(spark: SparkSession, base: str, day=config.DEFAULT_DAY) -> DataFrame:

@@ -154,11 +154,14 @@ RECIPIENT = T.StructType(
     ]
 )
 
+PHOTO_TRUTH = T.StructType([T.StructField("url", T.StringType()), T.StructField("true_class", T.StringType())])
+
 TABLES = {
     "observations": OBSERVATION,
     "fetch_requests": FETCH_REQUEST,
     "photo_files": PHOTO_FILE,
     "photo_scores": PHOTO_SCORE,
+    "photo_truth": PHOTO_TRUTH,
     "places": PLACE,
     "taxa": TAXA,
     "project_responses": PROJECT_RESPONSE,

@@ -4,7 +4,8 @@ The lander writes one line per delivered page: the request and page it
 answered, the total the service announced, and the results, each annotated
 with its position on the page and the time it landed. Reading flattens the
 pages into landed observation rows with the schema of ``schemas.OBSERVATION``;
-a page without results adds no row.
+a page without results adds no row. A line that is no complete JSON object is
+kept as text, so that it can be rejected instead of vanishing.
 """
 
 from __future__ import annotations
@@ -30,11 +31,21 @@ PAGE = T.StructType(
         T.StructField("results", T.ArrayType(RESULT)),
     ]
 )
+BROKEN = "broken_line"
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The page lines themselves, with the declared page schema."""
-    return spark.read.schema(PAGE).option("mode", "PERMISSIVE").option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+    """The page lines themselves, with the declared page schema; a line that can't be read is in ``broken_line``."""
+    schema = T.StructType([*PAGE.fields, T.StructField(BROKEN, T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN, "timestampFormat": TIMESTAMP_FORMAT}
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.select(F.from_json("value", schema, options).alias("page")).select("page.*")
+
+
+def split_broken(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(whole pages, broken lines with their reason)."""
+    broken = pages.where(F.col(BROKEN).isNotNull()).select(F.col(BROKEN).alias("line"), F.lit("no_complete_json").alias("reason"))
+    return pages.where(F.col(BROKEN).isNull()).drop(BROKEN), broken
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
@@ -44,7 +55,8 @@ def page_rows(pages: DataFrame) -> DataFrame:
 
 
 def read_result_pages(spark: SparkSession, path: str) -> DataFrame:
-    return page_rows(read_pages(spark, path))
+    """The landed rows of all whole pages."""
+    return page_rows(split_broken(read_pages(spark, path))[0])
 
 
 def page_sizes(pages: DataFrame) -> DataFrame:

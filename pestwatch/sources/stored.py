@@ -7,6 +7,7 @@ leaves the others alone: reruns and retries are idempotent.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def replace_days(rows: DataFrame, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Store report rows by ``report_date``, replacing every day of the range, and return the range as stored.
+
+    Each day gets a marker row without an id, so a day that has become empty loses its old rows too.
+    """
+    spark, wanted = rows.sparkSession, rows.columns
+    days = F.sequence(F.lit(first_day), F.lit(last_day))
+    markers = spark.range(1).select(F.explode(days).alias("report_date"))
+    overwrite_partitions(rows.unionByName(markers, allowMissingColumns=True), path, ["report_date"])
+    kept = spark.read.option("basePath", path).parquet(path).where("id IS NOT NULL").withColumn("report_date", F.col("report_date").cast("date"))
+    return kept.where(F.col("report_date").between(F.lit(first_day), F.lit(last_day))).select(*wanted)
+
+
 def try_read(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame | None:
     """The table at ``path``, or None where nothing or only an empty result was written; other errors are raised."""
     reader = spark.read

@@ -1,10 +1,9 @@
 """Emit each alert-term hit on a Canadian insect observation once, as comments land.
 
 A landed row is considered while it is within the look-back: fetched at
-most seven days after its posting time; later rows are dropped. Hits are
-keyed by (id, comment_id, term) in a keyed table that keeps the earliest
-fetch showing the hit, so re-landed versions never emit a hit twice and the
-table survives restarts together with the stream checkpoint.
+most seven days after its posting time; later rows are dropped. Every
+micro-batch stores its hits, and a reader folds them by (id, comment_id, term),
+so versions that land again show no hit twice.
 """
 
 from __future__ import annotations
@@ -18,10 +17,11 @@ from pestwatch.operators import comments as CM
 from pestwatch.operators import filters
 from pestwatch.plans.comment_report import in_canada
 from pestwatch.session import job_dir
-from pestwatch.sources.state import KeyedStore
+from pestwatch.sources.batches import read_batches, write_batch
 from pestwatch.sources.tables import read_table
 from pestwatch.streaming.common import landed_stream, landed_table_glob, run_available
 
+HIT = ("id", "comment_id", "term")
 LOOK_BACK_MICROS = config.COMMENT_DAYS * C.MICROS_PER_DAY
 
 
@@ -33,25 +33,20 @@ def considered_hits(rows: DataFrame, places: DataFrame) -> DataFrame:
     return in_canada(hits, places).select("id", "comment_id", "term", "fetched_at")
 
 
-def alerts_store(spark: SparkSession, root: str) -> KeyedStore:
-    return KeyedStore(spark, f"{root}/alerts", keys=["id", "comment_id", "term"], order=["fetched_at"], buckets=16, keep="min")
-
-
 def comment_alert_stream(spark: SparkSession, base: str, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
-    store = alerts_store(spark, root)
     places = read_table(spark, base, "places")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(considered_hits(batch, places))
+    def handle(rows: DataFrame, batch: int) -> None:
+        hits = considered_hits(rows, places).groupBy(*HIT).agg(F.min("fetched_at").alias("fetched_at"))
+        write_batch(hits, f"{root}/hits", batch)
 
     run_available(landed_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint")
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    rows = alerts_store(spark, root).read()
-    if rows is None:
-        return spark.createDataFrame([], "id bigint, comment_id bigint, term string, first_fetch timestamp")
-    return rows.select("id", "comment_id", "term", F.col("fetched_at").alias("first_fetch"))
+    """Every hit once, with the earliest fetch that showed it."""
+    hits = read_batches(spark, f"{root}/hits", "id long, comment_id long, term string, fetched_at timestamp")
+    return hits.groupBy(*HIT).agg(F.min("fetched_at").alias("first_fetch"))
 
 
 def stream_comment_alerts(spark: SparkSession, base: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Keep the per-day US watch-list report current as records land.
 
-Each micro-batch merges its rows into a keyed current-state table (latest
-version per id, all rows kept), finds the posting days it touched (the days
-of its rows and the previous days of ids whose stored version changed), and
-recomputes the report of just those days from the current state, replacing
-their partitions. The touched days are saved before the merge, so a batch that
-is replayed after a stop still knows the days its ids have left. Every touched day is written with a marker row, so a day
-that became empty is replaced too; readers drop the markers.
+Each micro-batch adds its rows to an observation table, finds the posting days
+it touches (those of all versions of its ids, so also the days that they have
+left) and computes the reports of just those days anew, replacing them. Every
+touched day is written with a marker row, so a day that became empty is
+replaced too; readers drop the markers.
 """
 
 from __future__ import annotations
@@ -18,67 +16,38 @@ from pestwatch import config
 from pestwatch.functions import columns as C
 from pestwatch.operators import watchlists
 from pestwatch.operators.ordering import row_numbers
-from pestwatch.plans.ingest import current_state_store
+from pestwatch.operators.versions import latest_where
 from pestwatch.plans.reports import place_and_keep, report_order, with_sections
 from pestwatch.session import broadcast_if_small, job_dir
-from pestwatch.sources import stored
+from pestwatch.sources import batches, stored
 from pestwatch.sources.tables import read_table
 from pestwatch.streaming.common import landed_stream, landed_table_glob, run_available
 
 
-MAX_LISTED_DAYS = 10_000
+def day_report(landed: DataFrame, days: DataFrame, us_ids: DataFrame, places: DataFrame) -> DataFrame:
+    """US report rows of the given days from all landed versions, plus one marker row per day."""
+    days, listed = broadcast_if_small(days), broadcast_if_small(us_ids.withColumnRenamed("taxon_id", "_t"))
 
+    def keep(rows: DataFrame) -> DataFrame:
+        rows = rows.join(days, "posted_day", "left_semi").filter(C.in_box(config.US_BOX))
+        return rows.join(listed, F.col("taxon.id") == F.col("_t"), "left_semi")
 
-def day_report(state: DataFrame, days: DataFrame, us_ids: DataFrame, places: DataFrame) -> DataFrame:
-    """US report rows of the given days from the current state, plus one marker row per day.
-
-    A batch touches a bounded number of posting days; listing them as a
-    literal lets the parquet reader skip row groups of other days (the state
-    is clustered by posting day inside each bucket).
-    """
-    listed = days.limit(MAX_LISTED_DAYS + 1).collect()
-    if len(listed) <= MAX_LISTED_DAYS:
-        rows = state.filter(F.col("posted_day").isin([r["posted_day"] for r in listed]))
-    else:
-        # Too many days to inline: a plain semi-join, whose strategy the planner picks from runtime sizes.
-        rows = state.join(days, "posted_day", "left_semi")
-    rows = rows.filter(C.in_box(config.US_BOX)).join(
-        broadcast_if_small(us_ids.withColumnRenamed("taxon_id", "_t")), F.col("taxon.id") == F.col("_t"), "left_semi"
-    )
-    placed = place_and_keep(rows.withColumn("report_date", F.col("posted_day")), places)
+    placed = place_and_keep(latest_where(landed, keep).withColumn("report_date", F.col("posted_day")), places)
     numbered = row_numbers(with_sections(placed), ["report_date", "section"], report_order())
     report = numbered.select("report_date", "section", "row_no", "id", "province")
-    markers = days.select(
-        F.col("posted_day").alias("report_date"),
-        F.lit(None).cast("string").alias("section"),
-        F.lit(None).cast("int").alias("row_no"),
-        F.lit(None).cast("bigint").alias("id"),
-        F.lit(None).cast("string").alias("province"),
-    )
-    return report.unionByName(markers)
+    return report.unionByName(days.select(F.col("posted_day").alias("report_date")), allowMissingColumns=True)
 
 
 def daily_report_stream(spark: SparkSession, base: str, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
-    store = current_state_store(spark, f"{root}/current", buckets=16)
     us_ids = watchlists.listed_ids(read_table(spark, base, "species_roles"), config.LIST_US_WATCHLIST)
     places = read_table(spark, base, "places")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("posted_day", C.posted_day())
-        saved = f"{root}/touched_days/batch={batch_id}"
-        if stored.try_read(spark, saved) is None:
-            days = rows.select("posted_day")
-            before = store.read()
-            if before is not None:
-                # Days the batch's ids were stored under before this merge.
-                previous = before.join(rows.select("id").distinct(), "id", "left_semi").select("posted_day")
-                days = days.unionByName(previous)
-            # One file of calendar days: it is there as a whole or not at all.
-            days.filter(F.col("posted_day").isNotNull()).distinct().coalesce(1).write.mode("overwrite").parquet(saved)
-        days = spark.read.schema("posted_day date").parquet(saved)
-        store.merge(rows)
-        state = store.read()
-        stored.overwrite_partitions(day_report(state, days, us_ids, places), f"{root}/report", ["report_date"])
+    def handle(rows: DataFrame, batch: int) -> None:
+        batches.add_observations(rows, f"{root}/records", batch)
+        landed = batches.read_observations(spark, f"{root}/records")
+        ids = landed.where(F.col("batch") == batch).select("id")
+        days = landed.join(ids, "id", "left_semi").where("posted_day IS NOT NULL").select("posted_day").distinct()
+        stored.overwrite_partitions(day_report(landed, days, us_ids, places), f"{root}/report", ["report_date"])
 
     run_available(landed_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint")
 

@@ -1,9 +1,8 @@
-"""Streaming ingest of landed records into the current-state table, exactly once.
+"""Streaming ingest of landed records into the observation table, exactly once.
 
-Each micro-batch quarantines invalid records (replacing its own partition of
-the rejects table) and merges the valid ones into the keyed current-state
-table, where an older version never replaces a newer one. Both writes are
-idempotent, so a batch replayed after a stop changes nothing.
+Each micro-batch is a batch of the table and of its rejects. One that is
+replayed after a stop replaces itself, so nothing is lost or doubled, and an
+older version never stands in for a newer one, as readers take the latest.
 """
 
 from __future__ import annotations
@@ -12,28 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestwatch.functions import columns as C
-from pestwatch.plans.ingest import current_state_store, split_valid
+from pestwatch.plans.ingest import current_state, load_batch
 from pestwatch.session import job_dir
-from pestwatch.sources import stored
 from pestwatch.streaming.common import landed_stream, landed_table_glob, run_available
 
 
-def ingest_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, buckets: int = 16) -> None:
+def ingest_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Run the ingest stream over ``source`` until all landed files are processed."""
-    store = current_state_store(spark, f"{root}/current", buckets)
+    stream = landed_stream(spark, source, max_files_per_trigger)
+    run_available(stream, lambda rows, batch: load_batch(rows, root, batch), f"{root}/checkpoint")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, rejects = split_valid(batch)
-        quarantined = rejects.withColumn("batch_id", F.lit(batch_id))
-        stored.overwrite_partitions(quarantined, f"{root}/rejects", ["batch_id"])
-        store.merge(valid.withColumn("posted_day", C.posted_day()))
 
-    run_available(landed_stream(spark, source, max_files_per_trigger), handle, f"{root}/checkpoint")
-
-
-def current_rows(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
-    state = current_state_store(spark, f"{root}/current", buckets).read()
-    return state.select(
+def current_rows(spark: SparkSession, root: str) -> DataFrame:
+    return current_state(spark, root).select(
         "id", "fetched_at", "quality_grade", F.col("taxon.id").alias("taxon_id"),
         C.n_values(F.col("comments")).cast("int").alias("n_comments"),
     )

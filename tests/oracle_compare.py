@@ -12,12 +12,13 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "pestwatch" / "plans" / "sql"
-TABLES = ("observations", "fetch_requests", "photo_files", "photo_scores", "places", "taxa",
+TABLES = ("observations", "fetch_requests", "photo_files", "photo_scores", "photo_truth", "places", "taxa",
           "project_responses", "species_roles", "recipients")
 JOB_MODULES = (
     "pestwatch.plans.records", "pestwatch.plans.landings", "pestwatch.plans.taxa", "pestwatch.plans.photo_screening",
     "pestwatch.plans.photo_scoring", "pestwatch.plans.stats", "pestwatch.plans.reports", "pestwatch.plans.comment_report",
-    "pestwatch.plans.digest", "pestwatch.plans.ingest", "pestwatch.plans.surveillance", "pestwatch.streaming.ingest", "pestwatch.streaming.daily_report",
+    "pestwatch.plans.mails", "pestwatch.plans.full_report", "pestwatch.plans.model_quality", "pestwatch.plans.clusters",
+    "pestwatch.plans.ingest", "pestwatch.plans.surveillance", "pestwatch.streaming.ingest", "pestwatch.streaming.daily_report",
     "pestwatch.streaming.comment_alerts",
 )
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pestwatch.plans import digest, reports
+from pestwatch.plans import mails, reports
 from pestwatch.sources import stored
 from pestwatch.streaming import daily_report
 
@@ -22,10 +22,10 @@ def test_outbox_without_active_recipients_is_empty(spark, tmp_path, monkeypatch)
     # Made-up recipients and digest.
     people = spark.createDataFrame([("comments", " A@example.org", True)], "report string, email string, active boolean")
     mail = spark.sql("SELECT 'comments' report, DATE'2024-04-15' period_end, 'subject' subject, 'body' body")
-    monkeypatch.setattr(digest, "report_digest", lambda *_: mail)
+    monkeypatch.setattr(mails, "report_digest", lambda *_: mail)
     for active, expected in ((False, []), (True, ["a@example.org"]), (False, [])):
-        monkeypatch.setattr(digest, "read_table", lambda *_, active=active: people.withColumn("active", F.lit(active)))
-        assert [r.email for r in digest.outbox_messages(spark, str(tmp_path), "2024-04-16").collect()] == expected
+        monkeypatch.setattr(mails, "read_table", lambda *_, active=active: people.withColumn("active", F.lit(active)))
+        assert [r.email for r in mails.outbox_messages(spark, str(tmp_path), "2024-04-16").collect()] == expected
 
 
 def test_stream_stopped_before_its_report_moves_a_row_to_its_new_day(spark, data_dir, tmp_path, monkeypatch):

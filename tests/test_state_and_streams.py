@@ -1,4 +1,4 @@
-"""Keyed-store merges, snapshots and streams: idempotent, restartable, equal to the batch jobs."""
+"""Batches, snapshots and streams: idempotent, restartable, equal to the batch jobs."""
 
 import glob
 import os
@@ -9,10 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle_compare import oracle_rows, norm
-from pestwatch.functions.columns import posted_day
-from pestwatch.operators.versions import LANDING_ORDER
-from pestwatch.plans.ingest import current_state_store
-from pestwatch.sources.state import KeyedStore
+from pestwatch.operators.versions import latest_versions
+from pestwatch.plans import ingest
 from pestwatch.sources.stored import snapshot
 from pestwatch.streaming import comment_alerts, daily_report
 from pestwatch.streaming import ingest as stream_ingest
@@ -23,39 +21,55 @@ def scratch():
     return tempfile.mkdtemp(prefix="pestwatch-test-")
 
 
-def test_merge_is_idempotent_and_order_free(spark, data_dir, scratch):
-    obs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "observations.parquet")).withColumn("posted_day", posted_day())
-    early = obs.filter(F.col("fetched_at") < F.lit("2024-04-10").cast("timestamp"))
-    late = obs.filter(F.col("fetched_at") >= F.lit("2024-04-10").cast("timestamp"))
-    a = current_state_store(spark, f"{scratch}/a", buckets=4)
-    a.merge(late)
-    a.merge(early)  # older versions arrive last and must not win
-    a.merge(late)   # replay of a batch
-    b = KeyedStore(spark, f"{scratch}/b", keys=["id"], order=list(LANDING_ORDER), buckets=3)
-    b.merge(obs)
-    cols = ["id", "fetched_at", "request_id", "page", "position"]
-    assert sorted(a.read().select(cols).collect()) == sorted(b.read().select(cols).collect())
-
-
-
-def test_replayed_batch_rewrites_nothing(spark, data_dir, scratch):
-    obs = spark.read.parquet(os.path.join(data_dir, "odd", "observations.parquet")).withColumn("posted_day", posted_day())
-    early = obs.filter(F.col("fetched_at") < F.lit("2024-04-10").cast("timestamp"))
-    store = current_state_store(spark, f"{scratch}/s", buckets=4)
-    store.merge(early)
-    store.merge(obs)
-    files = {f: os.path.getmtime(f) for f in glob.glob(f"{scratch}/s/**/*.parquet", recursive=True)}
-    actions = store.merge(obs)  # the same rows again
-    assert {r["action"] for r in actions.collect()} == {"updated"}
-    assert {f: os.path.getmtime(f) for f in glob.glob(f"{scratch}/s/**/*.parquet", recursive=True)} == files
-    plain = KeyedStore(spark, f"{scratch}/p", keys=["id"], order=list(LANDING_ORDER), buckets=3)
-    plain.merge(early)
-    plain.merge(obs)
-    plain.merge(obs)
-    cols = [c for c in store.read().columns if c != "posted_day"]
-    mine = sorted((norm(tuple(r)) for r in store.read().select(cols).collect()), key=str)
-    theirs = sorted((norm(tuple(r)) for r in plain.read().select(cols).collect()), key=str)
-    assert mine == theirs
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batches_in_any_order_and_repeated_ones_give_the_latest_versions(spark, data_dir, scratch, folder):
+    obs = spark.read.parquet(os.path.join(data_dir, folder, "observations.parquet"))
+    early = F.col("fetched_at") < F.lit("2024-04-10").cast("timestamp")
+    for batch, rows in ((1, obs.where(~early)), (0, obs.where(early)), (1, obs.where(~early))):
+        ingest.load_batch(rows, scratch, batch)
+    slot = ["id", "fetched_at", "request_id", "page", "position"]
+    expected = latest_versions(ingest.split_valid(obs)[0]).select(slot)
+    assert sorted(ingest.current_state(spark, scratch).select(slot).collect()) == sorted(expected.collect())
+
+
+def test_a_stopped_batch_is_replaced_when_it_comes_again(spark, data_dir, scratch):
+    obs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "observations.parquet"))
+    ingest.load_batch(obs.where("id % 2 = 0"), scratch, 0)
+    ingest.load_batch(obs.where("id % 2 = 1"), scratch, 1)
+    before = ingest.current_state(spark, scratch).count()
+    for file in glob.glob(f"{scratch}/records/batch=1/*/*.parquet")[::2]:  # as if only a part had been written
+        os.remove(file)
+    assert ingest.current_state(spark, scratch).count() < before
+    ingest.load_batch(obs.where("id % 2 = 1"), scratch, 1)
+    assert ingest.current_state(spark, scratch).count() == before
+
+
+def test_no_batch_yet_and_an_empty_one(spark, data_dir, scratch):
+    assert ingest.current_state(spark, f"{scratch}/none").count() == 0
+    obs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "observations.parquet"))
+    ingest.load_batch(obs.limit(0), scratch, 0)
+    assert ingest.current_state(spark, scratch).count() == 0
+
+
+def test_broken_pages_and_invalid_records_are_rejected_once(spark, scratch):
+    # Made up for the test: a good page, one with an invalid record, a cut one, a repeated one and one without results.
+    record = '{"position": %d, "id": %d, "fetched_at": "2024-04-01T10:00:00.000001Z", "uri": "u", "comments": [{"id": 1, "body": %s}]}'
+    good = '{"request_id": 1, "page": 1, "results": [' + record % (0, 10, '"a\\nb"') + "," + record % (1, 11, "null") + "]}"
+    lines = [good, good[:90], good, '{"request_id": 2, "page": 1, "results": []}']
+    source, root = f"{scratch}/lines", f"{scratch}/table"
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(source)
+    for _ in range(2):
+        state = ingest.ingest_pages(spark, source, root).collect()
+        assert [(r.id, r.comments, r.fetched_at.microsecond) for r in state] == [(10, ["a\nb"], 1)]
+        assert [(r.line, r.reason) for r in spark.read.parquet(f"{root}/broken_pages").collect()] == [(good[:90], "no_complete_json")]
+        assert [(r.id, r.reason) for r in spark.read.parquet(f"{root}/rejects").collect()] == [(11, "null_comment_body")]
+    with pytest.raises(ValueError, match="broken page"):
+        ingest.ingest_pages(spark, source, f"{scratch}/strict", strict=True)
+    spark.createDataFrame([(good,)], "value string").write.text(f"{scratch}/whole")
+    with pytest.raises(ValueError, match="rejected record 11"):
+        ingest.ingest_pages(spark, f"{scratch}/whole", f"{scratch}/strict", strict=True)
+    assert not os.path.exists(f"{scratch}/strict")
+
 
 def test_snapshot_reuses_only_non_empty(spark, scratch):
     calls = []
@@ -106,14 +120,3 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch, job):
     got = sorted(tuple(norm(v) for v in r) for r in read().collect())
     _, want = oracle_rows(base, oracle)
     assert got == sorted(want.elements())
-
-
-def test_merge_actions(spark, scratch):
-    rows = [(1, 1, "a"), (2, 1, "b"), (2, 1, "b"), (3, 5, "c")]
-    store = KeyedStore(spark, f"{scratch}/k", keys=["id"], order=["v"], buckets=2)
-    first = store.merge(spark.createDataFrame(rows, "id long, v long, s string"))
-    assert sorted((r["id"], r["action"]) for r in first.collect()) == [(1, "inserted"), (2, "inserted"), (3, "inserted")]
-    later = [(2, 2, "b2"), (3, 4, "older"), (4, 1, "d")]
-    second = store.merge(spark.createDataFrame(later, "id long, v long, s string"))
-    assert sorted((r["id"], r["action"]) for r in second.collect()) == [(2, "updated"), (4, "inserted")]
-    assert sorted((r["id"], r["s"]) for r in store.read().collect()) == [(1, "a"), (2, "b2"), (3, "c"), (4, "d")]

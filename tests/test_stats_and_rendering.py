@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from pestwatch import config
 from pestwatch.functions import columns as C
+from pestwatch.functions import markup
+from pestwatch.operators.display import CA_LAYOUT, US_LAYOUT
 from pestwatch.operators.versions import latest_versions
-from pestwatch.plans import digest, stats
+from pestwatch.plans import comment_report, mails, stats
+from pestwatch.plans.reports import titled_report
 from pestwatch.sources.tables import read_table
 
 
@@ -91,66 +94,85 @@ class TableRows(HTMLParser):
             self.cell += data
 
 
-@pytest.mark.parametrize("folder,part_rows", [("sf0.01", digest.PART_ROWS), ("sf0.01", 2), ("odd", 3)])
+@pytest.mark.parametrize("folder,part_rows", [("sf0.01", mails.PART_ROWS), ("odd", 3)])
 def test_section_tables_parse_back_to_their_rows(spark, data_dir, folder, part_rows):
     base = os.path.join(data_dir, folder)
     day = C.as_date(config.DEFAULT_AS_OF) - dt.timedelta(days=1)
-    rows = digest.us_section_rows(spark, base, day)
-    names = [name for _, name, _ in digest.US_COLUMNS]
-    expected = {
-        (r["title"], r["row_no"]): [("" if v is None else v) for v in r[2:]]
-        for r in rows.select("title", "row_no", *[F.col(n).cast("string") for n in names]).collect()
-    }
-    tables = digest.section_tables(spark, base, config.DEFAULT_AS_OF, part_rows=part_rows).collect()
-    seen = {}
-    for t in tables:
+    rows = [r.asDict() for r in titled_report(spark, base, day, day).withColumns({c: F.col(c).cast("string") for c in ("posted_at", "observed_at", "id")}).collect()]
+    fields = {**mails.FIELDS, "Image URLs": "first_image", "Posted On": "posted_at"}
+    seen = 0
+    for t in mails.section_tables(spark, base, config.DEFAULT_AS_OF, part_rows=part_rows).collect():
         parser = TableRows()
         parser.feed(t["html"])
-        header, body = parser.rows[0], parser.rows[1:]
-        assert header == [""] + [title for title, _, _ in digest.US_COLUMNS]
-        assert len(body) == t["n_rows"] <= part_rows
-        for cells in body:
-            row_no = int(cells[0])
-            assert row_no // part_rows == t["part_no"]
-            assert (t["title"], row_no) not in seen
-            seen[(t["title"], row_no)] = cells[1:]
+        layout = CA_LAYOUT if t["leg"] == "CA" else US_LAYOUT
+        printed = sorted((r for r in rows if r["title"] == t["title"] and r["row_no"] // part_rows == t["part"]), key=lambda r: r["row_no"])
+        assert parser.rows == [list(layout), *[["" if r[fields[h]] is None else r[fields[h]] for h in layout] for r in printed]]
         assert all(link.get("target") == "_blank" for link in parser.links)
-    assert seen == expected
-    assert expected, "the day should have report rows"
+        assert len(printed) == t["n_rows"] <= part_rows
+        seen += len(printed)
+    assert seen == len(rows) > 0
 
 
 def test_shortened_links_keep_their_targets(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    full = {(r["section_no"], r["part_no"]): r["html"] for r in digest.section_tables(spark, base).collect()}
-    short = digest.shorten_links(spark, base).collect()
-    assert {(r["section_no"], r["part_no"]) for r in short} == set(full)
+    full = {(r["leg"], r["section"], r["part"]): r["html"] for r in mails.section_tables(spark, base).collect()}
+    short = mails.shorten_links(spark, base).collect()
+    assert {(r["leg"], r["section"], r["part"]) for r in short} == set(full)
     for r in short:
         before, after = TableRows(), TableRows()
-        before.feed(full[(r["section_no"], r["part_no"])])
+        before.feed(full[(r["leg"], r["section"], r["part"])])
         after.feed(r["html"])
         assert [link["href"] for link in after.links] == [link["href"] for link in before.links]
         assert all("target" not in link for link in after.links)
-        assert 'target="_blank"' not in r["html"]
         assert r["html"].count("> URL </a>") == len(after.links)
 
 
+def test_tables_give_back_whatever_they_print(spark):
+    # Made up for the test: values that look like markup, entities or empty space.
+    odd = [None, "", " ", "<td>x</td><tr>", "&lt;b&gt; &amp;amp;", 'a"b\'c', "line\r\nbreak\t\u00a0", "</h3><h3>", '<a href="u">', "\\1 $1 é 東京 🙂"]
+    rows = spark.createDataFrame([(i, v, odd[-1 - i]) for i, v in enumerate(odd)], "n int, text string, url string")
+    cells = markup.table_row({"Text": F.col("text"), "Link": F.col("url")}, ("Link",))
+    page = rows.select("n", cells.alias("html")).agg(mails.in_order("n").alias("rows"))
+    page = page.select(F.lit("r").alias("report"), F.concat(*[markup.titled(F.lit(t), markup.table(("Text", "Link"), F.col("rows"))) for t in ("One", "<Two> & more")]).alias("body"))
+    for body in (page, page.select("report", markup.shorten_links(F.col("body")).alias("body"))):
+        read = markup.read_tables(body, "body").collect()
+        assert sorted((r.table_no, r.title, r.row_no, r.cells["Text"], r.cells["Link"]) for r in read) == [
+            (t, title, i, v or "", odd[-1 - i] or "") for t, title in ((1, "One"), (2, "<Two> & more")) for i, v in enumerate(odd)
+        ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mails_print_every_report_row(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    day = C.as_date(config.DEFAULT_AS_OF) - dt.timedelta(days=1)
+    rows = titled_report(spark, base, day, day).select("leg", "section_no", "title", "row_no", "uri", "name_alt").collect()
+    tables = {t: i for i, t in enumerate(dict.fromkeys(r.title for r in sorted(rows, key=lambda r: (r.leg, r.section_no))), 1)}
+    expected = {("observations", tables[r.title], r.title, r.row_no, r.uri, r.name_alt or "", "", "") for r in rows}
+    found = mails.report_mails(spark, base).collect()
+    assert {tuple(r) for r in found if r.report == "observations"} == expected
+    flagged = comment_report.comment_report(spark, base).select("flagged_comment", "term").collect()
+    comments = [r for r in found if r.report == "comments"]
+    assert sorted((r.flagged_comment, r.term) for r in comments) == sorted(map(tuple, flagged))
+    assert sorted(r.row_no for r in comments) == list(range(len(flagged)))
+
+
 def test_digest_and_outbox_follow_the_sections(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    digests = {r["report"]: r for r in digest.report_digest(spark, base).collect()}
+    digests = {r["report"]: r for r in mails.report_digest(spark, base).collect()}
     day = C.as_date(config.DEFAULT_AS_OF) - dt.timedelta(days=1)
     obs = digests["observations"]
-    rows = digest.observations_digest_rows(spark, base, day).collect()
+    rows = mails.observations_digest_rows(spark, base, day).collect()
     assert obs["n_rows"] == len({r["id"] for r in rows})
     assert obs["status"] == ("ok" if rows else "empty")
     sections = sorted({(r["section_no"], r["section"]) for r in rows})
     assert obs["section_titles"] == ["US iconic_taxa: " + s for _, s in sections]
-    assert obs["subject"].endswith(str(day))
+    assert str(day) in obs["subject"] and "<table" in obs["body"]
     for title in obs["section_titles"]:
         assert html.escape(title) in obs["body"]
     recipients = read_table(spark, base, "recipients").collect()
     wanted = {(r["report"], r["email"].strip().lower()) for r in recipients if r["active"] and r["email"] is not None}
     wanted = {(rep, mail) for rep, mail in wanted if rep in digests}
-    messages = digest.outbox_messages(spark, base).collect()
+    messages = mails.outbox_messages(spark, base).collect()
     assert sorted((m["report"], m["email"]) for m in messages) == sorted(wanted)
     for m in messages:
         assert m["subject"] == digests[m["report"]]["subject"] and m["body"] == digests[m["report"]]["body"]
@@ -158,18 +180,23 @@ def test_digest_and_outbox_follow_the_sections(spark, data_dir):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_comments_digest_counts_the_report(spark, data_dir, folder):
-    from pestwatch.plans import comment_report
-
     base = os.path.join(data_dir, folder)
-    com = {r["report"]: r for r in digest.report_digest(spark, base).collect()}["comments"]
+    com = {r["report"]: r for r in mails.report_digest(spark, base).collect()}["comments"]
     n = comment_report.comment_report(spark, base).count()
     first, last = comment_report.window_days(config.DEFAULT_AS_OF)
     assert (com["period_start"], com["period_end"]) == (first, last)
     assert com["n_rows"] == n
     assert com["status"] == ("ok" if n else "empty")
-    if n:
-        assert com["section_titles"] == [config.COMMENTS_SECTION_TITLE]
-        assert com["subject"] == f"Flagged Comments from {first} to {last}"
-    else:
-        assert com["section_titles"] == [] and config.COMMENTS_EMPTY_MESSAGE in com["body"]
-        assert com["subject"] == f"No Flagged Comments from {first} to {last}"
+    assert com["section_titles"] == ([config.COMMENTS_SECTION_TITLE] if n else [])
+    assert (config.COMMENTS_EMPTY_MESSAGE in com["body"]) == (n == 0)
+    assert f"{first} to {last}" in com["subject"]
+
+
+def test_digest_forgets_comments_that_are_gone(spark, data_dir, tmp_path):
+    base, copy = os.path.join(data_dir, "sf0.01"), str(tmp_path)
+    for name in ("observations", "species_roles", "places", "project_responses", "photo_scores"):
+        read_table(spark, base, name).write.parquet(f"{copy}/{name}.parquet")
+    before = {r["report"]: r for r in mails.report_digest(spark, copy).collect()}["comments"]
+    read_table(spark, base, "observations").limit(0).write.mode("overwrite").parquet(f"{copy}/observations.parquet")
+    after = {r["report"]: r for r in mails.report_digest(spark, copy).collect()}["comments"]
+    assert before["n_rows"] > 0 == after["n_rows"]

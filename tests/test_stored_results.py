@@ -1,7 +1,6 @@
 import struct
 
 from pestwatch.operators.photos import UNDECODABLE, decode
-from pestwatch.sources.state import KeyedStore
 from pestwatch.sources.stored import snapshot
 
 
@@ -18,10 +17,3 @@ def test_png_with_a_short_header_is_undecodable():
     # A made-up file: the signature, then a header chunk of four bytes.
     broken = b"\x89PNG\r\n\x1a\n" + struct.pack(">I", 4) + b"IHDR" + bytes(8)
     assert decode(broken) == (None, UNDECODABLE)
-
-
-def test_first_batch_without_rows_is_merged(spark, tmp_path):
-    rows = spark.createDataFrame([(1, 5)], "id int, at int")
-    store = KeyedStore(spark, str(tmp_path / "store"), keys=["id"], order=["at"], buckets=2)
-    assert store.merge(rows.limit(0)).columns == ["id", "action"]
-    assert [tuple(r) for r in store.merge(rows).collect()] == [(1, "inserted")]
