@@ -1,8 +1,8 @@
 """Chat formatting that is proven by reading it back.
 
-Every turn is rendered with a small grammar of control strings. A turn whose
-plain rendering does not parse back to itself (it contains control strings, or
-something that looks like an escape) is escaped; all others stay as written.
+Every turn is rendered with a small grammar of control strings. A turn that
+contains one of them, or whose plain rendering does not parse back to itself (it
+has something that looks like an escape), is escaped; all others stay as written.
 The whole conversation is then parsed again and compared with its source.
 Everything is built-in expressions, with no Python on the executors.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 OPEN, BODY, CLOSE = "<s>[INST]", "[/INST]", "</s>"  # a turn is OPEN role BODY text CLOSE
 # Every control string begins with one of the first two; the escape character itself comes first when escaping, last when reading.
 ESCAPES = (("\\", "\\b"), ("<", "\\l"), ("[", "\\s"))
+CONTROL = r"</?s>|\[/?INST\]"
 TRAINED_ROLE = "assistant"  # the role whose texts carry the loss
 
 
@@ -61,7 +62,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce(F.col("role"), F.lit("")), F.coalesce(F.col("text"), F.lit(""))
     source = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     as_written = F.array(F.struct("role", "text"))
-    fits = parse(render(F.col("role"), F.col("text"))) == as_written
+    fits = (parse(render(F.col("role"), F.col("text"))) == as_written) & ~F.concat_ws(" ", "role", "text").rlike(CONTROL)
     written = lambda name: F.when(F.col("fits"), F.col(name)).otherwise(escape(F.col(name)))
     rendered = source.withColumn("fits", fits).withColumns({"out_role": written("role"), "out_text": written("text")}).withColumn("out", render(F.col("out_role"), F.col("out_text")))
     before = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,10 +79,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Sizes and SHA-256 digests of what ``format_conversations`` wrote, to compare corpora without their texts."""
+    """Sizes and SHA-256 digests of what ``format_conversations`` wrote, to compare corpora without their texts.
+
+    The trained text is cut out of ``formatted`` by ``loss_spans``, as a training job would read it.
+    """
     joined = lambda turns, line: F.array_join(F.transform(turns, line), "")
     everything = joined(F.col("turns"), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    trained = joined(F.filter("turns", lambda t: t["role"] == TRAINED_ROLE), lambda t: t["text"])
+    trained = joined(F.col("loss_spans"), lambda s: unescape(F.substr(F.col("formatted"), (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))))
     return formatted.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -29,11 +29,8 @@ STRIP = b".,;:!?\"'()[]"
 
 
 def gram_buckets(distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed runs of 3, 4 and 6 bytes of each word with its borders marked, as (word number, bucket) arrays.
-
-    An empty word has none; of a very long word the first and last 32 bytes count.
-    """
-    marked = [b"^%b$" % (w if len(w) <= 64 else w[:32] + w[-32:]) if w else b"" for w in distinct]
+    """Hashed runs of 3, 4 and 6 bytes of each word with its borders marked, as (word number, bucket) arrays; an empty word has none."""
+    marked = [b"^%b$" % w if w else b"" for w in distinct]
     sizes = np.array([len(m) for m in marked], np.int64)
     codes = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64) + np.uint64(1)
     word, left = np.repeat(np.arange(len(distinct)), sizes), np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))
@@ -258,19 +255,19 @@ def train(texts: list[list[bytes]], labels: np.ndarray, rounds: int = 3, steps:
     return net
 
 
-def train_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityNetwork:
-    """Fit on about ``sample`` documents per class of ``labelled`` (doc_id, text, toxic), drawn by a hash of doc_id.
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityNetwork:
+    """Fit on about ``sample`` documents per class of ``labels`` (doc_id, toxic), drawn by a hash of doc_id, with their whole texts.
 
-    Rows without a text or a label are ignored. Of a text over 5,000 words the
-    sample holds its first and last 2,500; scoring always reads whole texts.
+    Only the drawn ids meet the texts of ``docs`` (doc_id, text), so these are not shuffled. Rows without an id, a text or
+    a label are ignored; repeated ones count as often as they occur in ``docs``. Without any, every text scores near 0.
     """
-    rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
+    rows = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
     sizes = rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("of_class"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) * F.col("of_class") < 1_000_003 * sample
-    picked = rows.join(F.broadcast(sizes), "toxic").where(drawn).select("doc_id", "toxic", F.col("text").cast("binary").alias("text")).toLocalIterator()
-    held = sorted(((r.doc_id is None, r.doc_id or 0, r.toxic, clean_words(bytes(r.text))) for r in picked))
-    texts = [t if len(t) <= 5000 else t[:2500] + t[-2500:] for *_, t in held]
-    return train(texts, np.array([y for _, _, y, _ in held], np.int64))
+    ids = rows.join(F.broadcast(sizes), "toxic").where(drawn).select("doc_id", "toxic")
+    picked = docs.where("text IS NOT NULL").join(F.broadcast(ids), "doc_id").select("doc_id", "toxic", F.col("text").cast("binary").alias("text")).toLocalIterator()
+    held = sorted((r.doc_id, r.toxic, clean_words(bytes(r.text))) for r in picked)
+    return train([text for *_, text in held], np.array([toxic for _, toxic, _ in held], np.int64))
 
 
 def score_toxicity(column: Column, network: ToxicityNetwork) -> Column:
@@ -297,7 +294,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    network = train_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    network = train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), score_toxicity(F.col("text"), network).alias("score"))
     return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
