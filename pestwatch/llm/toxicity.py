@@ -265,8 +265,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     sizes = rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("of_class"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) * F.col("of_class") < 1_000_003 * sample
     ids = rows.join(F.broadcast(sizes), "toxic").where(drawn).select("doc_id", "toxic")
-    picked = docs.where("text IS NOT NULL").join(F.broadcast(ids), "doc_id").select("doc_id", "toxic", F.col("text").cast("binary").alias("text")).toLocalIterator()
-    held = sorted((r.doc_id, r.toxic, clean_words(bytes(r.text))) for r in picked)
+    picked = docs.where("text IS NOT NULL").join(F.broadcast(ids), "doc_id").select("doc_id", "toxic", F.col("text").cast("binary").alias("text")).toArrow()
+    held = sorted((doc_id, toxic, clean_words(text)) for doc_id, toxic, text in zip(*[c.to_pylist() for c in picked.columns], strict=True))
     return train([text for *_, text in held], np.array([toxic for _, toxic, _ in held], np.int64))
 
 
