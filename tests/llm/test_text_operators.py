@@ -94,6 +94,33 @@ def test_word_hashes_depend_on_the_word_alone():
     assert len(set(seen.values())) == len(seen)
 
 
+def classes_by_all_pairs(texts):
+    """The smallest position that links can reach, for each text, from a comparison of all pairs."""
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := (t or "").split()) else set() for t in texts]
+    low = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            low = [min(low[i], low[j]) if x in (low[i], low[j]) else x for x in low]
+    return low
+
+
+def test_near_duplicates_with_passages_that_many_texts_share(spark):
+    rng = random.Random(5)
+    passages = [prose(1000 + i, 60).split() for i in range(3)]
+    texts = []
+    for i in range(260):
+        passage = passages[i % 3 if i % 4 else 0]
+        start, end = rng.choice([(0, 60), (0, 60), (0, 52), (6, 60)])
+        own = prose(2000 + i, rng.randrange(30), 10**6).split()
+        cut = rng.randrange(len(own) + 1)
+        texts.append(" ".join([*own[:cut], *passage[start:end], *own[cut:]]))
+    texts += [" ".join(passages[0] + passages[1]), " ".join(passages[0] + passages[1] + passages[2][:20])]
+    rows = jaccard.near_duplicates(documents(spark, texts).select("doc_id", "text")).collect()
+    expected = classes_by_all_pairs(texts)
+    assert 20 < len(set(expected)) < 250
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(expected))
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng, texts = random.Random(4), [None, "", "one two", "One  two", "one two three"]
     for family in range(6):
