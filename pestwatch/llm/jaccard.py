@@ -10,11 +10,10 @@ similarity to all members; only the groups that qualify are opened and compared
 exactly. The shingles looked at are the first ones of each document in an order
 common to all, of which every similar pair shares a known part.
 
-Passages that many documents share would make all of these meet. So groups meet
-on rare shingles only. Two documents that have no rare shingle in common overlap
-exactly in their common ones; if they are similar, each is also similar to the
-smallest document with the common shingles of the other, and links to these
-smallest documents give the same classes.
+Passages that many documents share would make all of these meet. But documents
+without a rare shingle in common are similar only if common shingles make up most
+of each. So common shingles count for such documents alone, and all others meet
+on rare shingles.
 
 Copies with equal shingle sets count as one document throughout, and only the
 links that connect a class leave a task, never all of its pairs.
@@ -36,7 +35,7 @@ SHINGLE, PERCENT = 5, 75  # words of a shingle; least similarity of a link in pe
 EXTRA = 5  # percent of a document's shingles that are looked at beyond the least, to demand more than one in common
 GROUP_SIZE, GROUP_SHINGLES = 256, 200_000  # documents and shingles of a group, on average
 COMMON_SHINGLES = 100_000  # the most common shingles, which are looked at last; the bound affects speed only
-COMMON_COUNT = 20  # how often a shingle must be seen to count as common; affects speed only
+COMMON_COUNT = 50  # how often a shingle must be seen to count as common; affects speed only
 CANDIDATE_ROWS = 1_000_000  # of 16 bytes: the most that is broadcast to find candidate texts again
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD1342543DE82EF95)
@@ -99,10 +98,10 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def _signature(common: np.ndarray):
-    """Column function: class key, number of shingles, and the shingles that come first when common ones go last."""
+    """Column function: class key, number of shingles, whether common ones could do for a link, and the first ones when common ones go last."""
 
     def sign(texts: list[bytes]) -> dict:
-        keys, sizes, firsts = [], [], []
+        keys, sizes, covered, firsts = [], [], [], []
         for text in texts:
             s = shingle_set(text)
             last = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
@@ -110,9 +109,10 @@ def _signature(common: np.ndarray):
             firsts.append(np.concatenate([s[~last], s[last]])[: len(s) - need + -(-EXTRA * len(s) // 100)] if len(s) else s)
             keys.append(np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64) if len(s) else None)
             sizes.append(len(s))
-        return {"key": pa.array(keys, pa.int64()), "n": pa.array(sizes, pa.int64()), "first": _lists(firsts)}
+            covered.append(bool(last.sum() >= need))
+        return {"key": pa.array(keys, pa.int64()), "n": pa.array(sizes, pa.int64()), "covered": pa.array(covered, pa.bool_()), "first": _lists(firsts)}
 
-    return per_text(sign, "key long, n long, first array<long>")
+    return per_text(sign, "key long, n long, covered boolean, first array<long>")
 
 
 def _shared(batches):
@@ -221,80 +221,43 @@ def _between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _representative_links(between: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the representative of each class and that of the class it shares most shingles with."""
-    counted = between.where("component != low").groupBy("component", "low").count()
-    pairs = counted.groupBy("component").agg(F.max_by("low", F.struct("count", "low")).alias("low")).checkpoint()
+    """Links between the most typical document of each class and the typical one elsewhere that it shares most shingles with.
+
+    Edited copies of a text are often similar to the text itself, but not to each
+    other. The text is the most typical of them: others hold most of its shingles.
+    """
+    typical = between.groupBy("key").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
+    rated = between.join(typical, "key").select("shingle", "component", F.struct("share", "key", "component").alias("doc"))
+    leaders = rated.groupBy("shingle").agg(F.max("doc").alias("leader"))
+    counted = rated.join(leaders, "shingle").groupBy("component", "leader").count()
+    best = counted.where("component != leader.component").groupBy("component").agg(F.max_by("leader.key", F.struct("count", "leader.key")).alias("low"))
+    own = rated.groupBy("component").agg(F.max("doc").alias("doc")).select("component", F.col("doc.key").alias("key"))
+    pairs = best.join(own, "component").select(F.col("key").alias("component"), "low").checkpoint()
     wanted = pairs.select(F.col("component").alias("key")).union(pairs.select("low")).distinct()
     one = sets.join(broadcast_if_small(wanted, CANDIDATE_ROWS), "key", "left_semi").select("key", F.array(F.struct("key", "shingles")).alias("members"))
     opened = pairs.join(one.toDF("component", "left"), "component").join(one.toDF("low", "right"), "low").select("left", "right")
     return opened.mapInArrow(_links, "a long, b long").checkpoint()
 
 
-def _covered_by(common: np.ndarray):
-    """Rows (shingle, key, n) of the common shingles of each set that has enough of them to be similar by these alone."""
-
-    def rows(batches):
-        for batch in batches:
-            for key, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                s = np.frombuffer(packed, np.uint64)
-                held = np.intersect1d(s, common, assume_unique=True)
-                if 100 * len(held) >= PERCENT * len(s):
-                    columns = [held.view(np.int64), np.full(len(held), key), np.full(len(held), len(s))]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shingle", "key", "n"])
-
-    return rows
-
-
-def _common_links(sets: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame:
-    """Links that give the classes of all similar documents of different classes without a rare shingle in common.
+def _remaining_links(between: DataFrame, sets: DataFrame, common: DataFrame, covered: DataFrame) -> DataFrame:
+    """All other links between documents of different classes, by groups that share enough shingles.
 
-    A signature is the set of common shingles that a document shares with other
-    classes. Similar documents A and B with signatures S and T overlap in what S
-    and T share, so A is similar to the smallest document of T, B to that of S,
-    and these two to each other. Hence the smallest documents of all signatures
-    are linked, and every other document to the one that allows it the largest
-    size. Shingles that the same signatures hold are compared as one.
+    ``common`` lists the common shingles; they are looked at only in the documents (key) of ``covered``.
     """
-    between = _between_classes(sets.select("key", "shingles").mapInArrow(_covered_by(common), "shingle long, key long, n long"), classes)
-    docs = between.groupBy("key", "component", "n").agg(F.count(F.lit(1)).alias("held"), F.bit_xor(F.xxhash64("shingle")).alias("signature"))
-    docs = docs.where(F.col("held") * 100 >= F.col("n") * PERCENT).checkpoint()
-    first = docs.groupBy("signature").agg(F.min(F.struct("n", "key", "held")).alias("least"), F.min("component").alias("low"), F.max("component").alias("high"))
-    first = first.select("signature", "least.*", "low", "high").checkpoint()
-
-    held = between.select("shingle", "key").join(first.select("key", "signature"), "key").select("shingle", "signature")
-    blocks = held.join(held.groupBy("shingle").agg(F.bit_xor(F.xxhash64("signature")).alias("block")), "shingle").groupBy("signature", "block").agg(F.count(F.lit(1)).alias("size"))
-    side = F.struct("signature", "n", "key", "low", "high")
-    sized = blocks.join(first, "signature").select("block", "size", side.alias("doc")).checkpoint()
-    left, right = sized.toDF("block", "size", "a"), sized.select("block", F.col("doc").alias("b"))
-    alike = (F.col("a.n") * 100 >= F.col("b.n") * PERCENT) & (F.col("b.n") * 100 >= F.col("a.n") * PERCENT)
-    apart = (F.least("a.low", "b.low") < F.greatest("a.high", "b.high")) & (F.col("a.signature") < F.col("b.signature"))
-    shared = left.join(right, "block").where(alike & apart).groupBy("a", "b").agg(F.sum("size").alias("overlap"))
-
-    # At an overlap, the sizes of two similar sets add up to at most (100 + PERCENT) / PERCENT of it.
-    pairs = shared.where(F.col("overlap") * (100 + PERCENT) >= (F.col("a.n") + F.col("b.n")) * PERCENT).checkpoint()
-    room = lambda n: F.col("overlap") * (100 + PERCENT) - F.col(n) * PERCENT
-    reach = pairs.select("a.signature", room("b.n").alias("room"), F.col("b.key").alias("to"))
-    reach = reach.union(pairs.select("b.signature", room("a.n"), "a.key"))
-    reach = reach.union(first.where("low < high").withColumnRenamed("held", "overlap").select("signature", room("n"), "key"))
-    best = reach.groupBy("signature").agg(F.max(F.struct("room", "to")).alias("best"))
-    others = docs.join(best, "signature").where((F.col("n") * PERCENT <= F.col("best.room")) & (F.col("key") != F.col("best.to")))
-    return pairs.select("a.key", "b.key").toDF("a", "b").union(others.select("key", "best.to"))
-
-
-def _remaining_links(between: DataFrame, sets: DataFrame, common: DataFrame) -> DataFrame:
-    """All links between documents of different classes with a rare shingle in common, by groups that share enough shingles."""
-    is_common = F.col("common").isNotNull()
-    between = between.join(F.broadcast(common), F.col("shingle") == F.col("common"), "left")
-    docs = _with_enough(between).join(between.groupBy("key", "component").agg(F.count("common").alias("common")), "key")
+    marked = between.join(F.broadcast(common), "shingle", "left").join(broadcast_if_small(covered, CANDIDATE_ROWS), "key", "left")
+    between = marked.withColumn("dropped", F.col("is_common").isNotNull() & F.col("is_covered").isNull())
+    counts = between.groupBy("key", "component").agg(F.count("is_common").alias("common"), F.count_if("dropped").alias("dropped"))
+    docs = _with_enough(between).join(counts, "key")
     groups = _grouped(docs, "component").checkpoint()
-    sizes = groups.groupBy("group", "component").agg(F.struct(F.min("n").alias("low"), F.max("n").alias("high"), F.max("in_common").alias("most"), F.max("common").alias("common")).alias("size"))
-    matrix = between.where(~is_common).select("shingle", "key").join(groups.select("key", "group"), "key").select("shingle", "group").distinct().join(sizes, "group")
+    sizes = groups.groupBy("group", "component").agg(F.struct(F.min("n").alias("low"), F.max("n").alias("high"), F.max("in_common").alias("most"), F.max("common").alias("common"), F.max("dropped").alias("dropped")).alias("size"))
+    matrix = between.where("NOT dropped").select("shingle", "key").join(groups.select("key", "group"), "key").select("shingle", "group").distinct().join(sizes, "group")
     left, right = matrix.toDF("a", "shingle", "left_class", "left"), matrix.toDF("b", "other", "right_class", "right")
     least = _least_in_common("left", "right")
     alike = (F.col("left.high") * 100 >= F.col("right.low") * PERCENT) & (F.col("right.high") * 100 >= F.col("left.low") * PERCENT)
     may_link = alike & (F.least("left.most", "right.most") >= least)
-    common = left.join(right, (F.col("shingle") == F.col("other")) & (F.col("left_class") < F.col("right_class")) & may_link)
-    meeting = common.groupBy("a", "b").agg(F.count(F.lit(1)).alias("in_common"), F.first(least - F.least("left.common", "right.common")).alias("least")).where("in_common >= least").select("a", "b").checkpoint()
+    unseen = F.when(F.col("left.dropped") + F.col("right.dropped") > 0, F.least("left.common", "right.common")).otherwise(0)
+    meeting = left.join(right, (F.col("shingle") == F.col("other")) & (F.col("left_class") < F.col("right_class")) & may_link)
+    meeting = meeting.groupBy("a", "b").agg(F.count(F.lit(1)).alias("in_common"), F.first(least - unseen).alias("least")).where("in_common >= least").select("a", "b").checkpoint()
     used = groups.join(meeting.select(F.explode(F.array("a", "b")).alias("group")).distinct(), "group", "left_semi").select("key", "group")
     members = sets.join(broadcast_if_small(used, CANDIDATE_ROWS), "key").groupBy("group").agg(F.collect_list(F.struct("key", "shingles")).alias("members")).checkpoint()
     opened = meeting.join(members.toDF("a", "left"), "a").join(members.toDF("b", "right"), "b").select("left", "right")
@@ -329,9 +292,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     edges = members.where("size(members) > 1").mapInArrow(_links, "a long, b long").checkpoint()
     edges = edges.union(_representative_links(_between_classes(shared, connected_components(edges)), sets))
-    classes = connected_components(edges)
-    listed = docs.sparkSession.createDataFrame(pa.table({"common": common.view(np.int64)}))
-    edges = edges.union(_common_links(sets, classes, common)).union(_remaining_links(_between_classes(shared, classes), sets, listed))
+    listed = docs.sparkSession.createDataFrame(pa.table({"shingle": common.view(np.int64), "is_common": np.ones(len(common), bool)}))
+    covered = signed.where("covered").select("key", F.lit(True).alias("is_covered")).distinct()
+    edges = edges.union(_remaining_links(_between_classes(shared, connected_components(edges)), sets, listed, covered))
     components = connected_components(edges)
 
     classes = signed.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("low")).join(components.withColumnRenamed("node", "key"), "key", "left")
