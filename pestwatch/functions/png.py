@@ -1,6 +1,6 @@
 """Small PNG reader for photo bytes inside Spark tasks (zlib and NumPy only).
 
-It accepts non-interlaced PNGs of every colour type and bit depth, checks
+It accepts PNGs of every colour type and bit depth, interlaced or not, checks
 every chunk's CRC, and returns RGB pixels; a truncated or corrupt file
 raises ``ValueError``.
 """
@@ -15,6 +15,10 @@ import numpy as np
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of each colour type: grey, RGB, palette, grey+alpha, RGBA.
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Bit depths that each colour type allows.
+DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# First column, first row, column step and row step of the seven passes of an interlaced image.
+PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 
 
 def _chunks(data: bytes):
@@ -37,40 +41,51 @@ def _chunks(data: bytes):
 
 
 def _paeth(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    p = a + b - c
-    pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
+    pa, pb, pc = np.abs(b - c), np.abs(a - c), np.abs(a + b - 2 * c)
     return np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
 
 
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
-    rows = raw.reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prior = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        kind = int(rows[y, 0])
-        line = rows[y, 1:].astype(np.int32)
-        if kind == 0:
-            cur = line
-        elif kind == 2:
-            cur = (line + prior) & 0xFF
-        elif kind in (1, 3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for x in range(0, stride, bpp):
-                left = cur[x - bpp : x] if x >= bpp else np.zeros(bpp, dtype=np.int32)
-                up = prior[x : x + bpp]
-                if kind == 1:
-                    pred = left
-                elif kind == 3:
-                    pred = (left + up) >> 1
-                else:
-                    upleft = prior[x - bpp : x] if x >= bpp else np.zeros(bpp, dtype=np.int32)
-                    pred = _paeth(left, up, upleft)
-                cur[x : x + bpp] = (line[x : x + bpp] + pred) & 0xFF
-        else:
-            raise ValueError("unknown filter type")
-        out[y] = cur
-        prior = cur
-    return out
+def _unfilter(kinds: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Bytes of an image (rows, pixels, bytes of a pixel) from its filtered ``lines`` and the filter of each row.
+
+    Filters that need only the left or only the upper neighbour are running
+    sums. The others need both, so pixels are worked out one diagonal at a
+    time: all of a diagonal's neighbours lie on the two before it.
+    """
+    if kinds.max() > 4:
+        raise ValueError("unknown filter type")
+    height, width, size = lines.shape
+    if kinds.max() <= 2:
+        out = lines.copy()
+        out[kinds == 1] = np.cumsum(lines[kinds == 1], axis=1, dtype=np.uint8)
+        for y in np.flatnonzero(kinds[1:] == 2) + 1:
+            out[y] += out[y - 1]
+        return out
+    rows, columns = np.arange(height)[:, None], np.arange(width)
+    # Two empty diagonals and one empty row stand for the neighbours outside the image.
+    diagonals = np.zeros((height + width + 1, height + 1, size), np.int16)
+    diagonals[rows + columns + 2, rows + 1] = lines
+    filters = kinds[:, None].astype(np.intp)
+    for t in range(height + width - 1):
+        low, high = max(0, t - width + 1), min(height, t + 1)
+        left, up, corner = diagonals[t + 1, low + 1 : high + 1], diagonals[t + 1, low:high], diagonals[t, low:high]
+        guess = np.choose(filters[low:high], [np.zeros_like(left), left, up, (left + up) >> 1, _paeth(left, up, corner)])
+        here = diagonals[t + 2, low + 1 : high + 1]
+        np.bitwise_and(here + guess, 0xFF, out=here)
+    return diagonals[rows + columns + 2, rows + 1].astype(np.uint8)
+
+
+def _samples(raw: np.ndarray, width: int, height: int, depth: int, channels: int) -> np.ndarray:
+    """Sample values (height, width, channels) of one filtered image."""
+    size = max(1, depth * channels // 8)
+    lines = raw.reshape(height, -1)
+    rows = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, -1, size)).reshape(height, -1)
+    if depth == 16:
+        return rows.view(">u2").reshape(height, width, channels)
+    if depth < 8:
+        bits = np.unpackbits(rows, axis=1).reshape(height, -1, depth)[:, : width * channels]
+        rows = bits @ (1 << np.arange(depth - 1, -1, -1)).astype(np.uint8)
+    return rows.reshape(height, width, channels)
 
 
 def decode_png(data: bytes) -> np.ndarray:
@@ -94,37 +109,35 @@ def decode_png(data: bytes) -> np.ndarray:
     if header is None or not ended or not idat:
         raise ValueError("incomplete PNG")
     width, height, depth, color, _, _, interlace = header
-    if color not in CHANNELS or interlace != 0 or width == 0 or height == 0:
+    if depth not in DEPTHS.get(color, ()) or interlace > 1 or width == 0 or height == 0:
         raise ValueError("unsupported PNG layout")
     channels = CHANNELS[color]
-    bits = depth * channels
-    stride = (width * bits + 7) // 8
     try:
         raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
     except zlib.error as exc:
         raise ValueError("bad image data") from exc
-    if raw.size != height * (stride + 1):
+
+    # An image is one pass over all pixels, or seven passes that are small images of their own.
+    parts = []
+    for x, y, dx, dy in PASSES if interlace else ((0, 0, 1, 1),):
+        columns, rows = -(-(width - x) // dx), -(-(height - y) // dy)
+        if columns > 0 and rows > 0:
+            parts.append((slice(y, None, dy), slice(x, None, dx), columns, rows, rows * (1 + (columns * depth * channels + 7) // 8)))
+    if raw.size != sum(part[-1] for part in parts):
         raise ValueError("wrong image data size")
-    rows = _unfilter(raw, height, stride, max(1, bits // 8)).astype(np.uint8)
-    if depth < 8:
-        samples = np.unpackbits(rows, axis=1).reshape(height, -1, depth)[:, : width * channels]
-        weights = 1 << np.arange(depth - 1, -1, -1)
-        values = (samples * weights).sum(axis=2)
-        if color == 0:
-            values = values * (255 // ((1 << depth) - 1))
-        pix = values.reshape(height, width, channels)
-    elif depth == 16:
-        pix = (rows.reshape(height, width * channels, 2).astype(np.uint16) @ np.array([256, 1], dtype=np.uint16))
-        pix = (pix.astype(np.float64) / 257.0).round().reshape(height, width, channels)
-    else:
-        pix = rows.reshape(height, width, channels)
+    pix, start = np.empty((height, width, channels), np.uint16 if depth == 16 else np.uint8), 0
+    for down, across, columns, rows, length in parts:
+        pix[down, across] = _samples(raw[start : start + length], columns, rows, depth, channels)
+        start += length
+
     if color == 3:
         if palette is None:
             raise ValueError("palette missing")
-        idx = pix[..., 0].astype(np.int64)
-        if idx.max(initial=0) >= len(palette):
+        if pix.max() >= len(palette):
             raise ValueError("palette index out of range")
-        return palette[idx]
-    if channels in (1, 2):
-        return np.repeat(pix[..., :1], 3, axis=2).astype(np.uint8)
-    return pix[..., :3].astype(np.uint8)
+        return palette[pix[..., 0]]
+    if depth == 16:
+        pix = (pix / 257.0).round().astype(np.uint8)
+    elif depth < 8:
+        pix = pix * np.uint8(255 // ((1 << depth) - 1))
+    return np.repeat(pix[..., :1], 3, axis=2) if channels < 3 else pix[..., :3]

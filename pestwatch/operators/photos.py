@@ -8,8 +8,8 @@ preprocessing and scoring are fused, and tensors are never shuffled.
 
 from __future__ import annotations
 
-import struct
 import functools
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,20 +32,24 @@ TENSOR_SUMMARY_SCHEMA = (
 SCORE_SCHEMA = "url string, logits array<float>, model_version string, error string"
 
 
-def decode(content) -> tuple[np.ndarray | None, str | None]:
+# Turns the bytes of a photo file into RGB pixels (height, width, 3); raises ValueError or OSError for a broken file.
+Decoder = Callable[[bytes], np.ndarray]
+
+
+def decode(content, decoder: Decoder = decode_png) -> tuple[np.ndarray | None, str | None]:
     if content is None:
         return None, MISSING
     try:
-        return decode_png(bytes(content)), None
-    except (ValueError, IndexError, struct.error):
+        return decoder(bytes(content)), None
+    except (ValueError, IndexError, OSError, struct.error):
         return None, UNDECODABLE
 
 
-def decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def decode_batches(batches: Iterator[pd.DataFrame], decoder: Decoder = decode_png) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for url, content in zip(pdf["url"], pdf["content"]):
-            pix, error = decode(content)
+            pix, error = decode(content, decoder)
             if pix is None:
                 out.append((url, None, None, None, None, None, error))
             else:
@@ -56,10 +60,10 @@ def decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def decode_photos(files: DataFrame) -> DataFrame:
+def decode_photos(files: DataFrame, decoder: Decoder = decode_png) -> DataFrame:
     """Size and mean colour of each stored photo; 'missing' without content, 'undecodable' for a broken file."""
     ship_package(files.sparkSession)
-    return spread(files.select("url", "content")).mapInPandas(decode_batches, DECODED_SCHEMA)
+    return spread(files.select("url", "content")).mapInPandas(functools.partial(decode_batches, decoder=decoder), DECODED_SCHEMA)
 
 
 @functools.lru_cache(maxsize=1024)
@@ -127,11 +131,11 @@ def spread(files: DataFrame) -> DataFrame:
     return files
 
 
-def tensor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def tensor_batches(batches: Iterator[pd.DataFrame], decoder: Decoder = decode_png) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for url, content in zip(pdf["url"], pdf["content"]):
-            pix, error = decode(content)
+            pix, error = decode(content, decoder)
             if pix is None:
                 out.append((url, None, None, None, None, None, None, None, None, None, error))
                 continue
@@ -142,13 +146,13 @@ def tensor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=cols).astype({"channels": "Int32", "height": "Int32", "width": "Int32"})
 
 
-def photo_tensor_summaries(files: DataFrame) -> DataFrame:
+def photo_tensor_summaries(files: DataFrame, decoder: Decoder = decode_png) -> DataFrame:
     """Shape and per-channel statistics of every photo's model input (tensors stay in the task)."""
     ship_package(files.sparkSession)
-    return spread(files.select("url", "content")).mapInPandas(tensor_batches, TENSOR_SUMMARY_SCHEMA)
+    return spread(files.select("url", "content")).mapInPandas(functools.partial(tensor_batches, decoder=decoder), TENSOR_SUMMARY_SCHEMA)
 
 
-# Loaded models, one per loader and Python worker process.
+# Loaded models, one per version and Python worker process.
 _MODELS: dict = {}
 
 
@@ -167,31 +171,25 @@ def channel_mean_model() -> Callable[[np.ndarray], np.ndarray]:
     return predict
 
 
-def score_batches(loader: Callable[[], Callable[[np.ndarray], np.ndarray]], version: str, batch_size: int):
+def score_batches(loader: Callable[[], Callable[[np.ndarray], np.ndarray]], version: str, batch_size: int, decoder: Decoder = decode_png):
+    """Score ``batch_size`` photos at a time, so that a task never holds the tensors of more."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _MODELS.get(loader)
-        if model is None:
-            model = _MODELS[loader] = loader()
+        if version not in _MODELS:
+            _MODELS[version] = loader()
+        model = _MODELS[version]
         for pdf in batches:
-            urls, tensors, errors = [], [], {}
-            for url, content in zip(pdf["url"], pdf["content"]):
-                pix, error = decode(content)
-                urls.append(url)
-                if pix is None:
-                    errors[url] = error
-                    tensors.append(None)
-                else:
-                    tensors.append(to_tensor(pix))
-            logits: list = [[] for _ in urls]
-            good = [i for i, t in enumerate(tensors) if t is not None]
-            for start in range(0, len(good), batch_size):
-                chunk = good[start : start + batch_size]
-                out = np.asarray(model(np.stack([tensors[i] for i in chunk])), dtype=np.float32)
-                for i, row in zip(chunk, out):
-                    logits[i] = [float(v) for v in row]
-            yield pd.DataFrame(
-                {"url": urls, "logits": logits, "model_version": version, "error": [errors.get(u) for u in urls]}
-            )
+            for start in range(0, len(pdf), batch_size):
+                part = pdf.iloc[start : start + batch_size]
+                tensors, errors = [], []
+                for content in part["content"]:
+                    pix, error = decode(content, decoder)
+                    errors.append(error)
+                    if pix is not None:
+                        tensors.append(to_tensor(pix))
+                scored = iter(np.asarray(model(np.stack(tensors)), dtype=np.float32).tolist() if tensors else [])
+                logits = [next(scored) if error is None else [] for error in errors]
+                yield pd.DataFrame({"url": part["url"].to_list(), "logits": logits, "model_version": version, "error": errors})
 
     return run
 
@@ -201,12 +199,15 @@ def score_photos(
     loader: Callable[[], Callable[[np.ndarray], np.ndarray]] = channel_mean_model,
     version: str = "channel-mean-v1",
     batch_size: int = 32,
+    decoder: Decoder = decode_png,
 ) -> DataFrame:
     """Two logits per downloadable photo from the caller's model; [] and an error for a broken file.
 
     ``loader`` returns a function from a float32 batch (N, 3, 224, 224) to
-    logits (N, 2); it is called once per Python worker.
+    logits (N, 2); it is called once per Python worker and ``version``, so
+    another model needs another version. ``decoder`` reads other photo
+    formats than PNG.
     """
     ship_package(files.sparkSession)
     ok = spread(files.filter((F.col("http_status") == 200) & F.col("content").isNotNull()).select("url", "content"))
-    return ok.mapInPandas(score_batches(loader, version, batch_size), SCORE_SCHEMA)
+    return ok.mapInPandas(score_batches(loader, version, batch_size, decoder), SCORE_SCHEMA)

@@ -25,7 +25,7 @@ def label(logits: Column) -> Column:
 
 
 def margin(logits: Column) -> Column:
-    return (F.get(logits, 0) - F.get(logits, 1)).cast("double")
+    return F.get(logits, 0).cast("double") - F.get(logits, 1).cast("double")
 
 
 def photo_labels(scores: DataFrame) -> DataFrame:
