@@ -53,17 +53,21 @@ def ring_is_box(ring: Column) -> Column:
     return (n >= 4) & (n <= 5) & F.forall(idx, corner_ok)
 
 
-def point_in_ring(ring: Column, x: Column, y: Column) -> Column:
-    """Point inside the ring or on its boundary (even-odd rule plus an edge test)."""
+def ring_edges(ring: Column) -> Column:
+    """Edges of a ring as an array of (ax, ay, bx, by)."""
     n = F.size(ring)
-    idx = F.sequence(F.lit(0), n - 1)
 
     def edge(i):
         a = F.get(ring, i)
         b = F.get(ring, F.pmod(i + 1, n))
         return F.struct(F.get(a, 0).alias("ax"), F.get(a, 1).alias("ay"), F.get(b, 0).alias("bx"), F.get(b, 1).alias("by"))
 
-    edges = F.transform(idx, edge)
+    return F.transform(F.sequence(F.lit(0), n - 1), edge)
+
+
+def point_in_ring(ring: Column, x: Column, y: Column) -> Column:
+    """Point inside the ring or on its boundary (even-odd rule plus an edge test)."""
+    edges = ring_edges(ring)
 
     def on_edge(e):
         cross = (e["bx"] - e["ax"]) * (y - e["ay"]) - (e["by"] - e["ay"]) * (x - e["ax"])

@@ -2,10 +2,11 @@
 
 Spark has no spatial index, and a join on a pure range condition becomes a
 nested loop. So the small gazetteer side is expanded to the grid cells it
-covers and grouped into one sorted candidate list per cell (cells with many
-candidates are split into sub-cells with lists of their own); each point
-computes its cell and sub-cell, takes the list in equi-joins, and picks its
-answer from the list with array functions. No shuffle of the observations is
+covers and grouped into one sorted candidate list per cell. Cells with many
+candidates are split again and again until their lists are short; a place that
+covers a whole cell is noted there and goes no deeper. Each point computes its
+cell of each size, takes the lists in equi-joins, and picks its answer from
+them with array functions. No shuffle of the observations is
 needed when the cell table is broadcast, and a point never fans out into
 several rows that would have to be grouped again.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestwatch.functions import geo
-from pestwatch.session import broadcast_if_small
+from pestwatch.session import broadcast_if_small, file_stamp
 
 CELL_DEGREES = 1.0
 ADDRESS_KEYS = ("city", "town", "village", "municipality", "county", "state_district")
@@ -56,76 +57,79 @@ def place_shapes(places: DataFrame) -> DataFrame:
     return boxed.withColumn("area", area)
 
 
-# A grid cell with more candidate places than DENSE_CANDS is split into SPLIT x SPLIT sub-cells, so the list a
-# point filters stays short where the gazetteer is dense (cities with many small areas).
+# A grid cell with more candidate places than DENSE_CANDS is split into SPLIT x SPLIT cells, at most DEPTH times (cells of
+# about 1 km), so the list a point filters stays short where the gazetteer is dense.
 DENSE_CANDS = 64
 SPLIT = 10
+DEPTH = 2
+ANSWER = ("area", "place_id", "city", "province", "country")
 
 
-def _candidate() -> Column:
-    # A rectangle is decided by its bounding box, so only other shapes carry their ring into every cell they touch.
-    ring = F.when(F.col("is_box"), F.lit(None)).otherwise(F.col("ring")).alias("ring")
-    return F.struct("area", "place_id", "x0", "x1", "y0", "y1", "is_box", ring, "city", "province", "country")
+def _edge_is_near(x: Column, y: Column, half: float):
+    """Whether an edge may touch the square cell with centre (``x``, ``y``) and sides of twice ``half``."""
 
+    def near(e: Column) -> Column:
+        dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
+        boxes_meet = (F.abs(e["ax"] + e["bx"] - 2 * x) <= F.abs(dx) + 2 * half) & (F.abs(e["ay"] + e["by"] - 2 * y) <= F.abs(dy) + 2 * half)
+        return boxes_meet & (F.abs(dx * (y - e["ay"]) - dy * (x - e["ax"])) <= half * (F.abs(dx) + F.abs(dy)))
 
-def place_cells(
-    places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE_CANDS
-) -> tuple[DataFrame, DataFrame | None]:
-    """The two levels of the gazetteer's cell index.
+    return near
 
-    ``coarse`` holds (cx, cy, dense, cands): per grid cell, the places whose
-    box touches it, smallest area first, or ``dense`` and no list when there
-    are more than ``dense`` of them. ``fine`` holds (fx, fy, cands) for the
-    sub-cells of the dense cells; it is None when no cell is dense, which one
-    small aggregation over the cell sizes decides. Cell indexes come from the sub-cell index
-    (``floor(x / (cell / SPLIT))``), and a cell is ``floor(sub / SPLIT)``, so
-    both levels nest exactly on points and places alike.
+
+def place_cells(places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE_CANDS) -> list[DataFrame]:
+    """The gazetteer's cell index: (cx, cy, cover, cands) for each size of cells, largest first.
+
+    ``cover`` is the smallest place that covers the whole cell. ``cands`` are
+    the places that cover a part of it, smallest area first, or null where
+    there are more than ``dense`` of them: then the next size lists them.
+    Cell numbers of all sizes derive from those of the smallest one, for
+    points and places alike, so that the sizes nest exactly.
     """
-    shapes = place_shapes(places)
-    fine = F.lit(cell / SPLIT)
-    bounds = shapes.select(
-        "*",
-        F.floor(F.col("x0") / fine).alias("fx0"), F.floor(F.col("x1") / fine).alias("fx1"),
-        F.floor(F.col("y0") / fine).alias("fy0"), F.floor(F.col("y1") / fine).alias("fy1"),
-    )
-    n = F.lit(SPLIT)
-    coarse = bounds.select(
-        "*", F.explode(F.sequence(F.floor(F.col("fx0") / n), F.floor(F.col("fx1") / n))).alias("cx")
-    ).select("*", F.explode(F.sequence(F.floor(F.col("fy0") / n), F.floor(F.col("fy1") / n))).alias("cy"))
-    sizes = coarse.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("_n"))
-    dense_cells = sizes.filter(F.col("_n") > dense).select("cx", "cy")
-    if dense_cells.isEmpty():
-        lists = coarse.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(_candidate())).alias("cands"))
-        return lists.withColumn("dense", F.lit(False)), None
-    lists = (
-        coarse.join(dense_cells, ["cx", "cy"], "left_anti")
-        .groupBy("cx", "cy")
-        .agg(F.array_sort(F.collect_list(_candidate())).alias("cands"))
-        .withColumn("dense", F.lit(False))
-    )
-    coarse_index = lists.unionByName(
-        dense_cells.withColumn("cands", F.lit(None).cast(lists.schema["cands"].dataType)).withColumn("dense", F.lit(True))
-    )
-    in_dense = coarse.join(dense_cells, ["cx", "cy"])
-    # The sub-cells of one dense cell that a place's box touches.
-    fx_lo = F.greatest(F.col("fx0"), F.col("cx") * n)
-    fx_hi = F.least(F.col("fx1"), F.col("cx") * n + n - 1)
-    fy_lo = F.greatest(F.col("fy0"), F.col("cy") * n)
-    fy_hi = F.least(F.col("fy1"), F.col("cy") * n + n - 1)
-    fine_index = (
-        in_dense.select("*", F.explode(F.sequence(fx_lo, fx_hi)).alias("fx"))
-        .select("*", F.explode(F.sequence(fy_lo, fy_hi)).alias("fy"))
-        .groupBy("fx", "fy")
-        .agg(F.array_sort(F.collect_list(_candidate())).alias("cands"))
-    )
-    return coarse_index, fine_index
+    smallest = cell / SPLIT**DEPTH
+    number = lambda c: F.floor(F.col(c) / F.lit(smallest)).alias(f"{c}_cell")
+    inside = place_shapes(places).select("*", *map(number, ("x0", "x1", "y0", "y1")))
+    inside = inside.withColumns({"cx": F.lit(0).cast("long"), "cy": F.lit(0).cast("long")})
+    levels = []
+    for depth in range(DEPTH + 1):
+        step = SPLIT ** (DEPTH - depth)
+
+        def touched(axis: str, depth: int = depth, step: int = step) -> Column:
+            first, last = F.floor(F.col(f"{axis}0_cell") / step), F.floor(F.col(f"{axis}1_cell") / step)
+            if depth:  # only the parts of the cell that is being split
+                first, last = F.greatest(first, F.col(f"c{axis}") * SPLIT), F.least(last, F.col(f"c{axis}") * SPLIT + SPLIT - 1)
+            return F.explode(F.sequence(first, last))
+
+        cells = inside.withColumn("cx", touched("x")).withColumn("cy", touched("y"))
+        spans = {axis: (F.col(f"c{axis}") * step, F.col(f"c{axis}") * step + step - 1) for axis in ("x", "y")}
+
+        # Where no edge comes near a cell, its centre decides for all of it; a rectangle's own bounds tell the same sooner.
+        centre = [(spans[axis][0] + step / 2) * smallest for axis in ("x", "y")]
+        whole_box = F.lit(True)
+        for axis, (first, last) in spans.items():
+            whole_box &= (F.col(f"{axis}0_cell") < first) & (F.col(f"{axis}1_cell") > last)
+        near = F.exists(geo.ring_edges(F.col("ring")), _edge_is_near(*centre, 0.501 * step * smallest))  # a little more, for rounding
+        cells = cells.withColumn("part", F.when(F.col("is_box"), ~whole_box).otherwise(near))
+        cells = cells.where(F.col("part") | F.col("is_box") | F.coalesce(geo.point_in_ring(F.col("ring"), *centre), F.lit(False)))
+        counted = cells.groupBy("cx", "cy").agg(F.min(F.when(~F.col("part"), F.struct(*ANSWER))).alias("cover"), F.count_if("part").alias("n"))
+        # A rectangle is decided by its bounding box, so only other shapes carry their ring into the lists.
+        shape = ("x0", "x1", "y0", "y1", "is_box", F.when(~F.col("is_box"), F.col("ring")).alias("ring"))
+        candidate = F.struct("area", "place_id", *shape, "city", "province", "country")
+        crowded = counted.where(F.col("n") > dense).select("cx", "cy")
+        split = depth < DEPTH and not crowded.isEmpty()
+        listed = cells.where("part").join(crowded, ["cx", "cy"], "left_anti") if split else cells.where("part")
+        lists = listed.groupBy("cx", "cy").agg(F.array_sort(F.collect_list(candidate)).alias("cands"))
+        levels.append(counted.drop("n").join(lists, ["cx", "cy"], "left"))
+        if not split:
+            break
+        inside = cells.where("part").join(crowded, ["cx", "cy"]).drop("part").checkpoint()
+    return levels
 
 
 MAX_CELL_ROWS = 2_000_000
 MAX_CELL_VERTICES = 20_000_000
 
 
-# Cell indexes built in this application, by gazetteer plan, cell size and density bound.
+# Cell indexes built in this application, by gazetteer plan, cell size and density bound, each with the stamp of its files.
 _CELL_INDEX: dict = {}
 
 
@@ -138,22 +142,21 @@ def broadcast_cells(cells: DataFrame) -> DataFrame:
     return F.broadcast(cells) if small else cells
 
 
-def cell_index(
-    places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE_CANDS
-) -> tuple[DataFrame, DataFrame | None]:
-    """The gazetteer's two-level cell index, built and size-checked once per application and gazetteer.
+def cell_index(places: DataFrame, cell: float = CELL_DEGREES, dense: int = DENSE_CANDS) -> list[DataFrame]:
+    """The gazetteer's cell index, built and size-checked once per application and state of the gazetteer's files.
 
     The gazetteer is a fixed dimension shared by every job, so its derived
     index is kept in executor memory (recomputed from the gazetteer if lost).
     """
     key = (places.sparkSession.sparkContext.applicationId, places.semanticHash(), cell, dense)
-    index = _CELL_INDEX.get(key)
-    if index is None:
-        coarse, fine = place_cells(places, cell, dense)
-        index = _CELL_INDEX[key] = (
-            broadcast_cells(coarse.cache()), None if fine is None else broadcast_cells(fine.cache())
-        )
-    return index
+    stamp = file_stamp(places)
+    known, levels = _CELL_INDEX.get(key, (None, []))
+    if known != stamp:
+        for level in levels:
+            level.unpersist()
+        levels = [level.cache() for level in place_cells(places, cell, dense)]
+        _CELL_INDEX[key] = (stamp, levels)
+    return levels
 
 
 def geocode_within(
@@ -170,29 +173,26 @@ def geocode_within(
     point gives nulls; a point no place contains gives a null place_id and
     three empty strings.
     """
-    coarse, fine = cell_index(places, cell, dense)
     x, y = F.col(lon), F.col(lat)
-    sub, n = F.lit(cell / SPLIT), F.lit(SPLIT)
-    pts = (
-        rows.withColumn("_fx", F.floor(x / sub))
-        .withColumn("_fy", F.floor(y / sub))
-        .withColumn("_cx", F.floor(F.col("_fx") / n))
-        .withColumn("_cy", F.floor(F.col("_fy") / n))
-    )
-    coarse = coarse.select("cx", "cy", "dense", F.col("cands").alias("_coarse"))
-    joined = pts.join(coarse, (F.col("cx") == F.col("_cx")) & (F.col("cy") == F.col("_cy")), "left")
-    cands = F.col("_coarse")
-    if fine is not None:
-        fine = fine.select("fx", "fy", F.col("cands").alias("_fine"))
-        joined = joined.join(fine, F.col("dense") & (F.col("fx") == F.col("_fx")) & (F.col("fy") == F.col("_fy")), "left")
-        cands = F.when(F.coalesce(F.col("dense"), F.lit(False)), F.col("_fine")).otherwise(cands)
 
     def contains(p):
         in_box = (p["x0"] <= x) & (x <= p["x1"]) & (p["y0"] <= y) & (y <= p["y1"])
         return in_box & (p["is_box"] | F.coalesce(geo.point_in_ring(p["ring"], x, y), F.lit(False)))
 
-    hit = F.get(F.filter(cands, contains), 0)
-    has_point = x.isNotNull() & y.isNotNull()
+    smallest = F.lit(cell / SPLIT**DEPTH)
+    joined, lists, found = rows.withColumns({"_fx": F.floor(x / smallest), "_fy": F.floor(y / smallest)}), [], []
+    for depth, level in enumerate(cell_index(places, cell, dense)):
+        step = SPLIT ** (DEPTH - depth)
+        level = broadcast_cells(level).toDF(f"_cx{depth}", f"_cy{depth}", f"_cover{depth}", f"_cands{depth}")
+        here = (F.floor(F.col("_fx") / step) == F.col(f"_cx{depth}")) & (F.floor(F.col("_fy") / step) == F.col(f"_cy{depth}"))
+        joined = joined.join(level, here, "left")
+        lists.append(F.col(f"_cands{depth}"))
+        found.append(F.col(f"_cover{depth}"))
+    # Only one size lists the candidates of a point: that at which its cell was not split.
+    first = F.get(F.filter(F.coalesce(*lists), contains), 0)
+    found.append(F.when(first.isNotNull(), F.struct(*(first[field].alias(field) for field in ANSWER))))
+    joined = joined.withColumn("_hit", F.array_min(F.array(*found)))
+    hit, has_point = F.col("_hit"), x.isNotNull() & y.isNotNull()
 
     def text(field: str) -> Column:
         return F.when(~has_point, F.lit(None).cast("string")).otherwise(F.coalesce(hit[field], F.lit("")))

@@ -49,6 +49,18 @@ def params_hash(**params) -> str:
     return hashlib.sha256(key.encode()).hexdigest()[:16]
 
 
+def file_stamp(df: DataFrame) -> tuple:
+    """Name, size and modification time of each file that ``df`` reads: it changes when a table is rewritten in place."""
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    stamps = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(stamps)
+
+
 # Outcome of the size check per application, plan and bound.
 _SMALL: dict = {}
 

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from pestwatch.functions.geo import EARTH_RADIUS_KM
-from pestwatch.operators.geocode import DENSE_CANDS, geocode_within, nearest_place
+from pestwatch.operators.geocode import DENSE_CANDS, geocode_within, nearest_place, place_cells
 
 PLACE_SCHEMA = (
     "place_id bigint, place_type string, city string, town string, village string, municipality string, county string, "
@@ -71,6 +71,29 @@ def test_within_equals_brute_force(spark, dense):
             assert got[i] == (p[0], city, p[8] or "", p[9].strip().lower())
 
 
+def test_dense_city_has_short_lists(spark):
+    rnd = random.Random(3)
+    corners = [(rnd.randrange(900) / 1000, rnd.randrange(900) / 1000) for _ in range(600)]
+    blocks = [box(10 + x, 50 + y, 10 + x + 0.012, 50 + y + 0.012) for x, y in corners]
+    blocks += [box(5.0 - i, 45.0 - i, 15.0 + i, 55.0 + i) for i in range(100)]  # cover the whole city
+    places = spark.createDataFrame([(i, "t", f"c{i}", None, None, None, None, None, "s", "ca", b, 0.0, 0.0) for i, b in enumerate(blocks)], PLACE_SCHEMA)
+    levels = place_cells(places, dense=20)
+    assert len(levels) > 1
+    assert max(level.selectExpr("max(size(cands))").first()[0] or 0 for level in levels) <= 20
+    pts = [(i, 10 + rnd.random(), 50 + rnd.random()) for i in range(300)]
+    got = {r["id"]: r["place_id"] for r in geocode_within(spark.createDataFrame(pts, "id long, lon double, lat double"), places, dense=20).collect()}
+    for i, x, y in pts:
+        sizes = {p: (b[1][0] - b[0][0]) * (b[2][1] - b[1][1]) for p, b in enumerate(blocks) if inside(b, x, y)}
+        assert got[i] == min(sizes, key=lambda p: (sizes[p], p))
+
+
+def test_rewritten_gazetteer_is_read_again(spark, tmp_path):
+    rows, path = spark.createDataFrame([(1, 0.5, 0.5)], "id long, lon double, lat double"), str(tmp_path / "places.parquet")
+    for city in ("before", "after"):
+        spark.createDataFrame([(1, "t", city, None, None, None, None, None, "s", "ca", box(0.0, 0.0, 1.0, 1.0), 0.5, 0.5)], PLACE_SCHEMA).write.mode("overwrite").parquet(path)
+        assert geocode_within(rows, spark.read.schema(PLACE_SCHEMA).parquet(path)).first()["city"] == city
+
+
 def haversine(lat1, lon1, lat2, lon2):
     p1, p2 = math.radians(lat1), math.radians(lat2)
     h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
