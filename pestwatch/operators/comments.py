@@ -1,19 +1,20 @@
 """Comment operators: cleaning, lexicon matching and flagging.
 
 All of them work inside each observation row with array functions, so
-none needs a shuffle.
+none needs a shuffle beyond that of finding an observation's latest version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestwatch import config
 from pestwatch.functions.columns import hours_between, posted_at
 from pestwatch.functions.text import clean_text, find_terms
+from pestwatch.operators.versions import LANDING_ORDER, latest_versions
 
 
 def comment_rows(obs: DataFrame, *keep: str) -> DataFrame:
@@ -45,13 +46,6 @@ def cleaned_comments(obs: DataFrame) -> DataFrame:
     return rows.select("id", "pos", "comment_id", clean_text(F.col("body")).alias("cleaned"))
 
 
-def term_matches(obs: DataFrame, terms: Sequence[str] = config.ALERT_TERMS) -> DataFrame:
-    """(id, pos, match_no, term): every lexicon match of every cleaned comment, in order."""
-    cleaned = cleaned_comments(obs)
-    found = cleaned.select("id", "pos", F.posexplode(find_terms(F.col("cleaned"), terms)).alias("match_no", "term"))
-    return found.select("id", "pos", F.col("match_no").cast("int").alias("match_no"), "term")
-
-
 def scored_comments(terms: Sequence[str] = config.ALERT_TERMS):
     """Per comment of the row: struct(pos, comment_id, text, terms), in comment order."""
     comments = F.coalesce(F.col("comments"), F.array().cast("array<struct<id:bigint,body:string,created_at:timestamp>>"))
@@ -63,6 +57,17 @@ def scored_comments(terms: Sequence[str] = config.ALERT_TERMS):
     return F.transform(comments, lambda c, i: one(c, i))
 
 
+def latest_term_hits(landed: DataFrame, terms: Sequence[str] = config.ALERT_TERMS, *keep: Column) -> DataFrame:
+    """(id, pos, terms, *keep): the comments with a match in the latest version of each observation, with all matches in order.
+
+    Comments are searched before versions are compared, so that no comment text is shuffled.
+    """
+    hits = F.filter(scored_comments(terms), lambda s: F.size(s["terms"]) > 0)
+    found = F.transform(hits, lambda s: F.struct(s["pos"].cast("int").alias("pos"), s["terms"].alias("terms")))
+    latest = latest_versions(landed.select("id", *LANDING_ORDER, found.alias("_hits"), *keep))
+    return latest.select("*", F.inline("_hits")).drop("_hits", *LANDING_ORDER)
+
+
 def with_flags(obs: DataFrame, terms: Sequence[str] = config.ALERT_TERMS) -> DataFrame:
     """Add flagged_comments (cleaned comments with a match, in order) and flagged_terms (distinct, sorted)."""
     hits = F.filter(scored_comments(terms), lambda s: F.size(s["terms"]) > 0)

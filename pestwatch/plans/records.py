@@ -232,7 +232,9 @@ def clean_comment_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def comment_term_matches(spark: SparkSession, base: str, terms: Sequence[str] = config.ALERT_TERMS) -> DataFrame:
-    return CM.term_matches(current(spark, base), terms)
+    """Every lexicon match of every cleaned comment, in order."""
+    hits = CM.latest_term_hits(read_table(spark, base, "observations"), terms)
+    return hits.select("id", "pos", F.posexplode("terms").alias("match_no", "term"))
 
 
 def flag_comments(spark: SparkSession, base: str, terms: Sequence[str] = config.ALERT_TERMS) -> DataFrame:

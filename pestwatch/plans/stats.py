@@ -53,9 +53,10 @@ def approx_daily_observers(spark: SparkSession, base: str, rsd: float = 0.01) ->
     obs = read_table(spark, base, "observations")
     rows = obs.select(C.posted_day().alias("posted_day"), group_label().alias("group"), F.col("user.id").alias("user_id"), "id")
     rows = rows.filter(F.col("posted_day").isNotNull())
-    return rows.groupBy("posted_day", "group").agg(
-        F.approx_count_distinct("user_id", rsd).alias("n_observers"), F.count_distinct("id").alias("n_rows")
-    )
+    # Apart, since together each distinct observation would carry a sketch through the shuffle.
+    observers = rows.groupBy("posted_day", "group").agg(F.approx_count_distinct("user_id", rsd).alias("n_observers"))
+    counts = rows.groupBy("posted_day", "group").agg(F.count_distinct("id").alias("n_rows"))
+    return observers.join(counts, ["posted_day", "group"])
 
 
 def leg_rows(spark: SparkSession, base: str, extra_filter=None) -> DataFrame:
@@ -89,8 +90,6 @@ def daily_watchlist_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def term_alert_counts(spark: SparkSession, base: str, terms: Sequence[str] = config.ALERT_TERMS) -> DataFrame:
     """Per posting day and term: comments with at least one match of it, and their observations."""
-    rows = latest_versions(read_table(spark, base, "observations")).select("id", "comments", C.posted_day().alias("posted_day"))
-    hits = CM.flagged_hits(rows.filter(F.col("posted_day").isNotNull()), terms)
-    return hits.groupBy("posted_day", "term").agg(
-        F.count_distinct("id", "comment_pos").alias("n_comments"), F.count_distinct("id").alias("n_obs")
-    )
+    hits = CM.latest_term_hits(read_table(spark, base, "observations"), terms, C.posted_day().alias("posted_day"))
+    found = hits.where(F.col("posted_day").isNotNull()).select("posted_day", "id", F.explode(F.array_distinct("terms")).alias("term"))
+    return found.groupBy("posted_day", "term").agg(F.count(F.lit(1)).alias("n_comments"), F.count_distinct("id").alias("n_obs"))
