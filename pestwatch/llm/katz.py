@@ -151,7 +151,9 @@ def score_texts(docs: DataFrame, model: KatzModel, head_entries: int = HEAD_ENTR
 
     ``base_score`` is the log10 probability under single-word counts smoothed by
     one half, ``score`` that of the model. Every text has at least the token
-    that ends it. Equal texts share their scores; repeated rows stay.
+    that ends it. Equal texts share their scores; repeated rows stay. A column
+    of ``docs`` that has the name of a result is replaced by it. An empty table
+    gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -185,9 +187,13 @@ def score_texts(docs: DataFrame, model: KatzModel, head_entries: int = HEAD_ENTR
             out["pairs"].append(joined[~hit].view(np.int64) if look_up_pairs else np.zeros(0, np.int64))
         return {k: pa.array(v, pa.list_(pa.int64())) if k in ("words", "pairs") else pa.array(v) for k, v in out.items()}
 
+    results = ("text", "n_tokens", "n_known", "base_score", "score")
+    others = [c for c in docs.columns if c.lower() not in results]
+    kept = [F.col("kept")[c].alias(c) for c in others]
+    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("kept"), "text")
     scored = docs.withColumn("s", per_text(score, "n_tokens long, n_known long, base double, lm double, words array<long>, pairs array<long>")(F.col("text"))).withColumn("text_key", F.xxhash64("text")).drop("text")
     if not (look_up_words or look_up_pairs):
-        return scored.select("*", "s.n_tokens", "s.n_known", F.col("s.base").alias("base_score"), F.col("s.lm").alias("score")).drop("s", "text_key")
+        return scored.select(*kept, "s.n_tokens", "s.n_known", F.col("s.base").alias("base_score"), F.col("s.lm").alias("score"))
     scored = scored.checkpoint()
     found = None
     for name, rest in (("words", word_rest), ("pairs", pair_rest)):
@@ -200,8 +206,7 @@ def score_texts(docs: DataFrame, model: KatzModel, head_entries: int = HEAD_ENTR
     copies = scored.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"))  # each copy has sent its tokens
     share = lambda c: F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0))
     joined = scored.join(more.join(copies, "text_key"), "text_key", "left")
-    full = joined.select("*", "s.n_tokens", (F.col("s.n_known") + share("known").cast("long")).alias("n_known"), (F.col("s.base") + share("more_base")).alias("base_score"), (F.col("s.lm") + share("more_lm")).alias("score"))
-    return full.drop("s", "text_key", "known", "more_base", "more_lm", "copies")
+    return joined.select(*kept, "s.n_tokens", (F.col("s.n_known") + share("known").cast("long")).alias("n_known"), (F.col("s.base") + share("more_base")).alias("base_score"), (F.col("s.lm") + share("more_lm")).alias("score"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -251,3 +251,13 @@ def test_heaviest_window_counts_each_form_once():
         text = [set(rng.choices([b"a", b"b", b"c", *[b"x"] * 12], k=2)) for _ in range(n)]
         sums = [sum(weight.get(f, 0) for f in set().union(*text[i : i + toxicity.WINDOW])) for i in range(max(1, n - toxicity.WINDOW + 1))]
         assert sums[toxicity.heaviest_window(text, weight)] == pytest.approx(max(sums))
+
+
+def test_katz_keeps_other_columns_whatever_their_names(spark):
+    texts = spark.createDataFrame([(1, "a b a b c", "x", 7, 8), (2, None, "y", 7, 8)], "doc_id long, text string, s string, n_tokens int, known int")
+    model = katz.train_katz(texts)
+    for entries in (katz.HEAD_ENTRIES, 1):
+        scored = katz.score_texts(texts, model, entries)
+        assert scored.columns == ["doc_id", "s", "known", "n_tokens", "n_known", "base_score", "score"]
+        assert sorted(tuple(r)[:5] for r in scored.collect()) == [(1, "x", 8, 6, 6), (2, "y", 8, 1, 1)]
+    assert katz.score_texts(texts.limit(0), model).isEmpty()
