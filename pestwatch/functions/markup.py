@@ -70,7 +70,9 @@ def read_tables(bodies: DataFrame, html: str) -> DataFrame:
     tables = bodies.select(*kept, F.posexplode(F.split(html, "<h3>")).alias("table_no", "part")).where("table_no > 0")
     rows = tables.select(*kept, "table_no", unescape(F.substring_index("part", "</h3>", 1)).alias("title"), F.split("part", "<tr>").alias("rows"))
     headings = F.transform(_between(F.split(F.get("rows", F.lit(1)), "<th>"), "</th>"), unescape)
-    body = rows.select(*kept, "table_no", "title", headings.alias("headings"), F.posexplode(F.slice("rows", 3, F.size("rows"))).alias("row_no", "row"))
+    # The headings are taken before the rows are dealt out, or every row would carry all rows of its table along.
+    rows = rows.select(*kept, "table_no", "title", headings.alias("headings"), F.slice("rows", 3, F.size("rows")).alias("rows"))
+    body = rows.select(*kept, "table_no", "title", "headings", F.posexplode("rows").alias("row_no", "row"))
     target = lambda cell: F.substring_index(F.substring(cell, len(LINK) + 1, 2**31 - 1), '"', 1)
     value = lambda cell: unescape(F.when(cell.startswith(LINK), target(cell)).otherwise(cell))
     cells = F.transform(_between(F.split("row", "<td>"), "</td>"), value)

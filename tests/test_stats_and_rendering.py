@@ -141,6 +141,13 @@ def test_tables_give_back_whatever_they_print(spark):
         ]
 
 
+def test_rows_read_from_a_long_table_do_not_carry_it_along(spark):
+    rows = spark.range(6000).select("id", markup.table_row({"Text": F.format_string("%0400d", "id")}).alias("html"))
+    page = rows.agg(mails.in_order("id").alias("rows")).select(markup.titled(F.lit("Long"), markup.table(("Text",), F.col("rows"))).alias("body"))
+    read = markup.read_tables(page, "body").select("row_no", F.col("cells")["Text"].cast("long").alias("n"))
+    assert [tuple(r) for r in read.agg(F.count("*"), F.sum((F.col("row_no") == F.col("n")).cast("int"))).collect()] == [(6000, 6000)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_mails_print_every_report_row(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
