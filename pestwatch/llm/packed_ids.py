@@ -35,7 +35,7 @@ READ_BLOCKS = 1024  # blocks that a reader decodes at once
 COUNTS = np.array([1, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = PAYLOAD // COUNTS
 TRAILER = 4  # numbers at the end of a file: blocks, documents, ids, escapes
-KNOWN_WORDS = 300_000  # a worker forgets its words beyond this many, to bound its memory
+KNOWN_WORDS = 300_000  # beyond this many, a worker forgets the words that it has not met lately, to bound its memory
 
 
 def _selectors(ids: np.ndarray) -> np.ndarray:
@@ -150,10 +150,18 @@ def read_file(file, blocks: int = READ_BLOCKS) -> Iterator[tuple[list, np.ndarra
         yield [None if null else name for name, null, _ in index[done:].tolist()], index[done:, 2] - first, rest[-1]
 
 
+def fold_case(text: bytes) -> bytes:
+    """A UTF-8 text with A-Z in lower case, unless that could change its tokens.
+
+    A few lower-case letters join an accent (first byte 0xCC) that their capitals do not, and ``<|`` begins special tokens.
+    """
+    return text if b"\xcc" in text or b"<|" in text else text.lower()
+
+
 class WordIds:
-    """Token ids from a tokenizer file through its own library, which sees each word once.
+    """Token ids from a tokenizer file through its own library, which sees each word once while it is remembered.
 
-    It suits vocabularies that drop white space: no token then spans two words.
+    It suits vocabularies that ignore case and drop white space: no token then spans two words.
     """
 
     def __init__(self, config: str):
@@ -163,6 +171,7 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes], together: int = 256) -> None:
         """Encode new words, many in one text; a token belongs to the word in which it starts."""
@@ -179,9 +188,12 @@ class WordIds:
     def encode(self, texts: list[bytes], end: int) -> list[np.ndarray]:
         """Ids of UTF-8 texts, each followed by the id ``end``."""
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        cut, last = [text.split() for text in texts], np.array([end], "<u4").tobytes()
-        self.learn(list(set().union(*cut).difference(self.known)))
+            self.known, self.older = {}, self.known
+        cut, last = [fold_case(text).split() for text in texts], np.array([end], "<u4").tobytes()
+        new = set().union(*cut).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        self.learn(list(new - again))
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), last]), "<u4") for words in cut]
 
 

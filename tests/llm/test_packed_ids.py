@@ -65,3 +65,20 @@ def test_no_documents_and_unnamed_ones(spark, tmp_path):
         packed_ids.write_packed(rows, str(tmp_path / name), tokenizer_config(), 2)
         assert packed_ids.read_packed(spark, str(tmp_path / name)).count() == rows.count()
     assert packed_ids.read_packed(spark, str(tmp_path / "some")).where("doc_id IS NULL").count() == 2
+
+
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(packed_ids, "KNOWN_WORDS", 2)
+    coder, learned = packed_ids.WordIds(tokenizer_config()), []
+    learn = coder.learn
+    monkeypatch.setattr(coder, "learn", lambda words: (learned.extend(words), learn(words)))
+    for text in (b"the one two", b"The three four", b"THE five six"):
+        coder.encode([text], 2)
+    assert sorted(learned) == sorted(b"the one two three four five six".split())
+
+
+def test_case_is_folded_only_where_tokens_stay_the_same():
+    coder, library = packed_ids.WordIds(tokenizer_config()), Tokenizer.from_str(tokenizer_config())
+    for text in ("H̱ J̌ T̈ W̊ Y̊", "İ İ KK", "A <|ENDOFTEXT|> B", "DON'T Stop'S", "ÀB ΑΣ"):
+        found = coder.encode([text.encode()], 2)[0].tolist()
+        assert found == [*library.encode(text, add_special_tokens=False).ids, 2], text
