@@ -3,6 +3,7 @@
 Each text is encoded whole by both. Where both have a token that starts with a
 space at the same byte, the text is cut; as most words are one such window, its
 alignment is remembered by its token ids and found again, not computed anew.
+The new windows of many texts are aligned together.
 
 Three passes: align all texts, count for each pair of tokens the documents that
 link them, and rate every document's links by these counts. A bounded table of
@@ -36,47 +37,61 @@ KNOWN_LINKS = 1_000_000  # a worker forgets its windows beyond this many links,
 FREQUENT_PAIRS = 2_000_000  # pairs whose counts go to all tasks (18 MB)
 
 
-def align(left: list[int], right: list[int], left_sizes: list[int], right_sizes: list[int]) -> tuple[str, list[int], int]:
-    """Align two runs of tokens over the same bytes: the groups as text, every linked pair of ids, and the number of groups.
+def align(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Align two runs of tokens over the same bytes, of which sizes tell how many each token of a vocabulary has.
 
-    A group ends where both runs have a token end. Its text is the left ids, a bar and the right ids. Sizes are the bytes
-    of each token of a vocabulary.
+    Every token end, shared or not, ends one link, and a group ends where both runs have a token end. Gives the linked
+    pairs of ids with the byte where each link ends, and the bytes where tokens of the left, of the right and groups end.
     """
-    groups, pairs, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    end, other_end = left_sizes[left[0]], right_sizes[right[0]]
-    while True:
-        pairs.append(left[i] * PAIR + right[j])
-        ahead = end - other_end
-        if ahead == 0:
-            groups.append(",".join(map(str, left[first_i : i + 1])) + "|" + ",".join(map(str, right[first_j : j + 1])))
-            first_i, first_j = i + 1, j + 1
-            if first_i == len(left):
-                return ";".join(groups), pairs, len(groups)
-        if ahead <= 0:
-            i += 1
-            end += left_sizes[left[i]]
-        if ahead >= 0:
-            j += 1
-            other_end += right_sizes[right[j]]
+    left_ends, right_ends = np.cumsum(left_sizes[left]), np.cumsum(right_sizes[right])
+    ends = np.union1d(left_ends, right_ends)
+    pairs = left[np.searchsorted(left_ends, ends)] * PAIR + right[np.searchsorted(right_ends, ends)]
+    return pairs, ends, left_ends, right_ends, np.intersect1d(left_ends, right_ends, assume_unique=True)
 
 
 class Windows(dict):
-    """Numbers of known windows by their token ids (as 32-bit bytes of each side); an unknown one is aligned when asked for."""
+    """Numbers of known windows by their token ids (as 32-bit bytes of each side).
+
+    An unknown window gets a number when asked for; ``align_new`` then aligns all of these at once.
+    """
 
     def __init__(self, left_sizes: np.ndarray, right_sizes: np.ndarray):
-        self.sizes = left_sizes.tolist(), right_sizes.tolist()
+        self.sizes, self.new = (left_sizes, right_sizes), []
         self.groups, self.n_groups, self.pairs, self.ends = [], array("q"), array("q"), array("q", [0])
+        self.n_ids = max(len(left_sizes), len(right_sizes))
+        self.written = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(self.n_ids)], pa.large_string())
 
     def __missing__(self, window: tuple[bytes, bytes]) -> int:
-        left, right = (memoryview(side).cast("I").tolist() for side in window)
-        groups, pairs, n_groups = align(left, right, *self.sizes)
-        self.groups.append(groups)
-        self.n_groups.append(n_groups)
-        self.pairs.extend(pairs)
-        self.ends.append(len(self.pairs))
-        number = self[window] = len(self.groups) - 1
+        self.new.append(window)
+        number = self[window] = len(self)
         return number
 
+    def align_new(self) -> None:
+        """Note the groups of each new window as text (left ids, a bar and the right ids), their number, and all linked pairs."""
+        if not self.new:
+            return
+        left, right = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*self.new, strict=True))
+        last = np.cumsum([len(side) // 4 for side, _ in self.new]) - 1
+        pairs, ends, left_ends, right_ends, group_ends = align(left, right, *self.sizes)
+        upto = left_ends[last]  # bytes
+        self.pairs.frombytes(pairs.tobytes())
+        self.ends.frombytes((self.ends[-1] + np.searchsorted(ends, upto, "right")).tobytes())
+        n_groups = np.diff(np.searchsorted(group_ends, upto, "right"), prepend=0)
+        self.n_groups.frombytes(n_groups.tobytes())
+
+        # Each id is written with the mark that follows it; taken in the order of the text, they lie there as one string.
+        left_group, right_group = np.searchsorted(group_ends, left_ends), np.searchsorted(group_ends, right_ends)
+        order = np.empty(len(left) + len(right), np.int64)
+        order[np.arange(len(left)) + np.searchsorted(right_group, left_group)] = left + self.n_ids * (group_ends[left_group] == left_ends)
+        mark = 2 * (group_ends[right_group] == right_ends) + np.isin(right_ends, upto, assume_unique=True)
+        places = np.arange(len(right)) + np.searchsorted(left_group, right_group, "right")
+        order[places] = right + self.n_ids * mark
+        _, offsets, data = self.written.take(pa.array(order)).buffers()
+        cuts = np.append(0, places[np.searchsorted(right_ends, upto)] + 1)
+        starts = np.frombuffer(offsets, np.int64, len(order) + 1)[cuts]
+        self.groups += pa.LargeStringArray.from_buffers(len(self.new), pa.py_buffer(starts), data).to_pylist()
+        self.new = []
+
 
 class Aligner:
     """Aligns texts between a byte-level vocabulary (left, as ranks) and a word-piece model (right, which adds a leading space)."""
@@ -121,6 +136,7 @@ class Aligner:
         known = self.windows
         sides = [[r[a:b] for a, b in pairwise(cut)] for r, cut in zip(raw, cuts, strict=True)]
         number = np.fromiter(map(known.__getitem__, zip(*sides, strict=True)), np.int64, len(anchors))
+        known.align_new()
 
         text_starts = np.cumsum(counts[:, 0]) - counts[:, 0]  # in tokens of the left side
         first = np.searchsorted(np.array(cuts[0][:-1], np.int64) // 4, [*text_starts, len(tokens[0])])

@@ -76,3 +76,12 @@ def test_repeated_windows_are_aligned_once():
     assert len(side.windows) == 2
     digest = hashlib.sha256(side.align_texts([b"river bank"])["groups"][0].as_py().encode()).hexdigest()
     assert len(side.windows) == 2 and len(digest) == 64
+
+
+def test_new_windows_are_aligned_together(monkeypatch):
+    side = alignment.Aligner(alignment.vocabulary_file("byte_bpe_50k.tiktoken"), alignment.vocabulary_file("piece_bpe_32k.model"))
+    align, runs = alignment.align, []
+    monkeypatch.setattr(alignment, "align", lambda *tokens: runs.append(len(tokens[0])) or align(*tokens))
+    for texts in ([b"river bank", b"unbelievable riverbanks"], [b"bank river"], [b"an embankment", None, b""]):
+        side.align_texts([t or b"" for t in texts])
+    assert len(runs) == 2  # the second texts hold no new window
