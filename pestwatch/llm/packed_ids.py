@@ -35,6 +35,7 @@ READ_BLOCKS = 1024  # blocks that a reader decodes at once
 COUNTS = np.array([1, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = PAYLOAD // COUNTS
 TRAILER = 4  # numbers at the end of a file: blocks, documents, ids, escapes
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but the apostrophe, which can begin a token with letters
 KNOWN_WORDS = 300_000  # beyond this many, a worker forgets the words that it has not met lately, to bound its memory
 
 
@@ -167,14 +168,36 @@ class WordIds:
     def __init__(self, config: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(config)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, self.plain = Tokenizer.from_str(config), Tokenizer.from_str(config)
+        self.plain.normalizer = None  # normalizing leaves ASCII words in lower case as they are
+        for tokenizer in (self.tokenizer, self.plain):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a run of letters or of marks
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def learn(self, words: list[bytes], together: int = 256) -> None:
-        """Encode new words, many in one text; a token belongs to the word in which it starts."""
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words: those of ASCII letters, those with marks after the letters, and all others."""
+        letters, marked, others = [], [], []
+        for word in words:
+            (letters if word.isalpha() else marked if word.rstrip(MARKS).isalpha() else others).append(word)
+        self._learn_plain(letters, 1)
+        self._learn_plain(marked, 2)
+        self._learn_others(others)
+
+    def _learn_plain(self, words: list[bytes], runs: int, together: int = 256) -> None:
+        """Encode ASCII words that each have so many runs of letters or marks; the last token of a run tells where it ends."""
+        if words:
+            texts = [b" ".join(words[i : i + together]).lower().decode() for i in range(0, len(words), together)]
+            ids = np.concatenate([np.array(t.ids, "<u4") for t in self.plain.encode_batch(texts, add_special_tokens=False)])
+            raw, ends = ids.tobytes(), 4 * np.flatnonzero(self.is_last[ids])[runs - 1 :: runs] + 4
+            self.known.update(zip(words, [raw[a:b] for a, b in pairwise([0, *ends.tolist()])], strict=True))
+
+    def _learn_others(self, words: list[bytes], together: int = 256) -> None:
+        """Encode words of any kind, many in one text; a token belongs to the word in which it starts."""
         groups = [[w.decode("utf-8", "replace") for w in words[i : i + together]] for i in range(0, len(words), together)]
         encoded = self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)
         ids: list[bytes] = []

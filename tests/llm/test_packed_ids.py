@@ -82,3 +82,12 @@ def test_case_is_folded_only_where_tokens_stay_the_same():
     for text in ("H̱ J̌ T̈ W̊ Y̊", "İ İ KK", "A <|ENDOFTEXT|> B", "DON'T Stop'S", "ÀB ΑΣ"):
         found = coder.encode([text.encode()], 2)[0].tolist()
         assert found == [*library.encode(text, add_special_tokens=False).ids, 2], text
+
+
+def test_plain_words_are_not_normalized(monkeypatch):
+    coder, library, seen = packed_ids.WordIds(tokenizer_config()), Tokenizer.from_str(tokenizer_config()), []
+    learn = coder._learn_others
+    monkeypatch.setattr(coder, "_learn_others", lambda words: (seen.extend(words), learn(words)))
+    text = "Plain words, (don't) café É. end.'s it's. a--b x<| |> !?... 7. Unbelievable!!"
+    assert coder.encode([text.encode()], 2)[0].tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+    assert sorted(seen) == sorted("(don't) café É. end.'s it's. a--b |> !?... 7.".encode().split())
