@@ -37,12 +37,13 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     A row is known by its doc_id and text together, so different texts with the same doc_id are judged apart.
     """
-    own, first = fresh_name(docs.columns, "row_key"), fresh_name(docs.columns, "first_key")
+    own = [fresh_name(docs.columns, f"row_{part}") for part in ("unnamed", "id", "text")]
     named = F.coalesce(F.col("doc_id"), F.lit(0).cast(docs.schema["doc_id"].dataType))
-    keyed = docs.withColumn(own, F.struct(F.col("doc_id").isNull().alias("unnamed"), named.alias("id"), F.xxhash64("text").alias("text")))
-    classes = near_duplicates(keyed.select(F.col(own).alias("doc_id"), "text"))
-    firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias(first)).distinct()
-    return keyed.dropDuplicates([own]).join(firsts, F.col(own) == F.col(first), "left_semi").drop(own)
+    keyed = docs.withColumns(dict(zip(own, (F.col("doc_id").isNull(), named, F.xxhash64("text")), strict=True)))
+    classes = near_duplicates(keyed.select(F.struct(*own).alias("doc_id"), "text"))
+    firsts = classes.where("doc_id = component_id").select(*(F.col("doc_id")[part].alias(part) for part in own)).distinct()
+    # Both steps go by the same plain columns, so that the texts are shuffled once for the two.
+    return keyed.join(firsts, own, "left_semi").dropDuplicates(own).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

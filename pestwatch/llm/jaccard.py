@@ -29,7 +29,7 @@ from xxhash import xxh3_64_intdigest
 
 from pestwatch.llm.components import connected_components
 from pestwatch.llm.text import per_text, read_table, stored
-from pestwatch.session import broadcast_if_small, ship_package
+from pestwatch.session import broadcast_if_small, lean_jobs, ship_package
 
 SHINGLE, PERCENT = 5, 75  # words of a shingle; least similarity of a link in percent
 EXTRA = 5  # percent of a document's shingles that are looked at beyond the least, to demand more than one in common
@@ -37,6 +37,7 @@ GROUP_SIZE, GROUP_SHINGLES = 256, 200_000  # documents and shingles of a group,
 COMMON_SHINGLES = 100_000  # the most common shingles, which are looked at last; the bound affects speed only
 COMMON_COUNT = 50  # how often a shingle must be seen to count as common; affects speed only
 CANDIDATE_ROWS = 1_000_000  # of 16 bytes: the most that is broadcast to find candidate texts again
+COUNTED_AT_ONCE = 1 << 21  # shingles that a task gathers before it counts them
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -83,14 +84,22 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles that many documents share, counted over all of them; what a batch holds once is left out."""
+    """Shingles that many documents share, counted over all of them; what a task meets once among many is left out."""
+
+    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = distinct(np.concatenate([*sets, np.zeros(0, np.uint64)]))
+        return pa.RecordBatch.from_pydict({"shingle": found[n > 1].view(np.int64), "n": n[n > 1]})
 
     def count(batches):
+        sets, held = [], 0
         for batch in batches:
-            sets = [shingle_set(t or b"") for t in batch.column(0).to_pylist()]
-            found, n = distinct(np.concatenate([*sets, np.zeros(0, np.uint64)]))
-            often = n > 1
-            yield pa.RecordBatch.from_pydict({"shingle": found[often].view(np.int64), "n": n[often]})
+            for text in batch.column(0):
+                sets.append(shingle_set(text.as_py() or b""))
+                held += len(sets[-1])
+                if held >= COUNTED_AT_ONCE:
+                    yield often(sets)
+                    sets, held = [], 0
+        yield often(sets)
 
     counts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "shingle long, n long")
     top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_COUNT).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES)
@@ -264,15 +273,8 @@ def _remaining_links(between: DataFrame, sets: DataFrame, common: DataFrame, cov
     return opened.mapInArrow(_links, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
-
-    ``component_id`` is the smallest doc_id that links can reach. A text without
-    words, or null, has no shingles and stands alone; so does a row without
-    doc_id unless it links to others. Repeated rows are copies like any other.
-    An empty table gives an empty result.
-    """
-    ship_package(docs.sparkSession)
+def _signed_and_linked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Signatures of all rows of ``docs`` with their keys, and (node, component) of the keys that have links."""
     text_key: Column = F.xxhash64("text")
     common = common_shingles(docs)
     signatures = docs.select("doc_id", text_key.alias("text_key"), _signature(common)(F.col("text")).alias("s")).select("doc_id", "text_key", "s.*")
@@ -295,8 +297,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     listed = docs.sparkSession.createDataFrame(pa.table({"shingle": common.view(np.int64), "is_common": np.ones(len(common), bool)}))
     covered = signed.where("covered").select("key", F.lit(True).alias("is_covered")).distinct()
     edges = edges.union(_remaining_links(_between_classes(shared, connected_components(edges)), sets, listed, covered))
-    components = connected_components(edges)
+    return signed, connected_components(edges)
 
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id that links can reach. A text without
+    words, or null, has no shingles and stands alone; so does a row without
+    doc_id unless it links to others. Repeated rows are copies like any other.
+    An empty table gives an empty result.
+    """
+    ship_package(docs.sparkSession)
+    with lean_jobs(docs.sparkSession):
+        signed, components = _signed_and_linked(docs)
     classes = signed.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("low")).join(components.withColumnRenamed("node", "key"), "key", "left")
     classes = classes.select("key", "low", F.coalesce("component", "key").alias("component"))
     lowest = classes.groupBy("component").agg(F.min("low").alias("component_id"))

@@ -52,6 +52,7 @@ def per_text(function: Callable[[list], dict[str, list] | list], returns: str) -
     """
 
     def batch(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # of the batch before: workers live on through many jobs
         out = function([x or b"" for x in texts.to_pylist()])
         if isinstance(out, dict):
             return pa.StructArray.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in out.values()], names=list(out))

@@ -3,9 +3,11 @@
 import itertools
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -104,6 +106,12 @@ def classes_by_all_pairs(texts):
     return low
 
 
+def shuffle_files() -> set[str]:
+    """Shuffle data that the Spark session still has on disk."""
+    disk = SparkContext._active_spark_context._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {str(p) for folder in disk.localDirsString() for p in Path(folder).rglob("shuffle_*.data")}
+
+
 def test_near_duplicates_with_passages_that_many_texts_share(spark):
     rng = random.Random(5)
     passages = [prose(1000 + i, 60).split() for i in range(3)]
@@ -152,6 +160,33 @@ def test_one_text_of_each_class_stays_whatever_its_doc_id(spark):
     assert sorted(r.row_key for r in kept.collect()) == ["a", "b", "e", "f"]
 
 
+def test_near_duplicate_classes_leave_no_shuffle_files_and_no_settings(spark):
+    names = ["spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.classic.shuffleDependency.fileCleanup.enabled"]
+    before, left = [spark.conf.get(n) for n in names], shuffle_files()
+    docs = documents(spark, [prose(i // 2, 60) + " more" * (i % 2) for i in range(40)])
+    classes = jaccard.near_duplicates(docs.select("doc_id", "text"))
+    assert not shuffle_files() - left
+    assert [spark.conf.get(n) for n in names] == before
+    assert classes.select("component_id").distinct().count() == 20
+
+
+def test_texts_are_shuffled_once_to_keep_one_of_each_class(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.ngram_jaccard_join(spark, documents(spark, [prose(i, 60) for i in range(20)]), "")
+        plan = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(plan) if "Scan" in line and "lang#" in line)
+    above, level = [], depth(plan[at])
+    for line in reversed(plan[:at]):
+        if depth(line) < level:
+            level = depth(line)
+            above.append(line)
+    assert sum("Exchange" in line for line in above) == 1
+
+
 def test_leaks_are_found_with_small_edits_only(spark):
     item = prose(5, 60).split()
     edited = [*item[:30], "other", *item[31:]]
