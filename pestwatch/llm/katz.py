@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pestwatch.llm.text import per_text, read_table, stored, words
-from pestwatch.session import ship_package, work_dir
+from pestwatch.session import lean_jobs, ship_package, work_dir
 
 DISCOUNTED = 9  # counts up to this one are discounted
 HEAD_ENTRIES = 4_000_000  # of each table, 16 bytes each: the most that is sent to every task
@@ -213,6 +213,7 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document under a model of four fifths of them; the rest shows how well it generalises."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    model = train_katz(docs.where(~held_out))
-    scored = score_texts(docs.withColumn("held_out", held_out), model)
+    with lean_jobs(spark):
+        model = train_katz(docs.where(~held_out))
+        scored = score_texts(docs.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
